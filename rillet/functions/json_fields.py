@@ -40,6 +40,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..runtime import ensure_shipped
+
 # Regular expressions for the shape check.  None of them loops over a group,
 # so matching stays iterative (no deep regex recursion on long texts).
 ESCAPE = r"(?s)\\."                      # a backslash escape inside a string
@@ -100,6 +102,7 @@ def classify_text(text: str, keys: Sequence[str]) -> tuple:
 
 
 def _python_fields(keys: Sequence[str]):
+    ensure_shipped()
     schema = fields_schema(keys)
     names = schema.fieldNames()
     keys = list(keys)
