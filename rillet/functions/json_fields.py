@@ -2,7 +2,7 @@
 
 Payload columns hold JSON text that must be a JSON object under RFC 8259
 (no single quotes, unquoted keys, leading zeros, NaN, raw control
-characters, truncation or trailing text).  ``object_fields`` validates the
+characters, truncation or trailing text).  ``with_object_fields`` validates the
 text and pulls chosen top-level keys out of it, telling a JSON null apart
 from an absent key, which ``from_json`` and ``get_json_object`` cannot.
 
@@ -36,7 +36,7 @@ import json
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,6 +107,9 @@ def _python_fields(keys: Sequence[str]):
     names = schema.fieldNames()
     keys = list(keys)
 
+    # Marked nondeterministic only as a plan barrier: it keeps the optimizer
+    # from copying this call (and the checks feeding it) into pushed-down
+    # filters, which would run the Python fallback twice.
     @F.pandas_udf(schema)
     def strict_json_fields(texts: pd.Series) -> pd.DataFrame:
         rows = [classify_text(t, keys) if isinstance(t, str) else (None,) * len(names) for t in texts]
@@ -118,48 +121,68 @@ def _python_fields(keys: Sequence[str]):
                 frame[f.name] = frame[f.name].astype("Int32")
         return frame
 
-    return strict_json_fields
+    return strict_json_fields.asNondeterministic()
 
 
-def _single_object(text: Column) -> Column:
+def _single_object(text: Column, parsed: Column) -> Column:
     """True when the text is one JSON object with nothing after its closing brace.
 
-    Assumes the text starts with a valid JSON value (the strict parser
-    accepted it).  Escapes and string contents are masked out, leaving the
+    Relies on ``parsed`` (the strict parser accepted a valid JSON value at
+    the start of the text).  A valid value ending in ``}`` is an object, so
+    when the first ``}`` of the text is its last non-blank character the
+    object spans the whole text - a cheap test that settles flat objects.
+
+    Otherwise escapes and string contents are masked out, leaving the
     bracket skeleton; the object spans the whole text exactly when the
     skeleton is ``{ B }`` with ``B`` well nested, which repeatedly deleting
     innermost ``{}`` / ``[]`` pairs verifies up to ``SHAPE_DEPTH`` levels.
-    Deeper texts are simply not proven here and go to the exact path.
+    Deeper texts are not proven here and go to the exact path.
     """
+    end = F.length(F.rtrim(text, F.lit(" \t\n\r")))
+    flat = F.instr(text, "}") == end
     masked = F.regexp_replace(F.regexp_replace(text, ESCAPE, "_"), STRING_LITERAL, '""')
     skeleton = F.regexp_replace(masked, NON_BRACKETS, "")
     inner = F.substring(skeleton, F.lit(2), F.length(skeleton) - F.lit(2))
     for _ in range(SHAPE_DEPTH):
         inner = F.regexp_replace(inner, INNERMOST_PAIR, "")
-    return (F.regexp_like(masked, F.lit(OPENS_OBJECT)) & F.regexp_like(masked, F.lit(CLOSES_OBJECT))
-            & F.startswith(skeleton, F.lit("{")) & F.endswith(skeleton, F.lit("}"))
-            & (F.length(inner) == 0))
+    nested = (F.startswith(skeleton, F.lit("{")) & F.endswith(skeleton, F.lit("}"))
+              & F.regexp_like(masked, F.lit(OPENS_OBJECT)) & F.regexp_like(masked, F.lit(CLOSES_OBJECT))
+              & (F.length(inner) == 0))
+    return (F.when(parsed.isNull(), F.lit(False))
+             .when(flat, F.lit(True))
+             .otherwise(F.coalesce(nested, F.lit(False))))
 
 
 def _path(key: str) -> str:
     return "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
 
 
-def object_fields(text, keys: Sequence[str]) -> Column:
-    """Validate JSON object text and extract top-level ``keys`` (see module doc)."""
-    text = F.col(text) if isinstance(text, str) else text
-    parsed = F.try_parse_json(text)
-    fast = parsed.isNotNull() & _single_object(text)
-    needs_python = text.isNotNull() & (F.length(text) > 0) & ~fast
-    slow = _python_fields(keys)(F.when(needs_python, text))
+def with_object_fields(df: DataFrame, text: str, keys: Sequence[str], out: str = "_f") -> DataFrame:
+    """Add ``out``: validation of JSON object text in ``text`` plus top-level ``keys``.
 
-    reason = (F.when(text.isNull(), F.lit("null"))
-                .when(F.length(text) == 0, F.lit("empty"))
+    The work is split over successive projections (parse, shape check,
+    per-key values, Python fallback, final struct) so that each expensive
+    expression is evaluated once per row; Catalyst does not merge a
+    projection into the next when that would repeat a non-trivial
+    expression.
+    """
+    t = F.col(text)
+    cols = df.columns
+    staged = df.withColumn("_json_v", F.try_parse_json(t))
+    staged = staged.withColumn("_json_fast", _single_object(t, F.col("_json_v")))
+    for i, k in enumerate(keys):
+        staged = staged.withColumn(f"_json_k{i}", F.try_variant_get(F.col("_json_v"), _path(k), "variant"))
+    needs_python = t.isNotNull() & (F.length(t) > 0) & ~F.col("_json_fast")
+    staged = staged.withColumn("_json_slow", _python_fields(keys)(F.when(needs_python, t)))
+
+    fast, slow = F.col("_json_fast"), F.col("_json_slow")
+    reason = (F.when(t.isNull(), F.lit("null"))
+                .when(F.length(t) == 0, F.lit("empty"))
                 .when(fast, F.lit(None).cast("string"))
                 .otherwise(slow["reason"]))
     parts = [reason.alias("reason")]
-    for k in keys:
-        value = F.try_variant_get(parsed, _path(k), "variant")
+    for i, k in enumerate(keys):
+        value = F.col(f"_json_k{i}")
         kind = F.schema_of_variant(value)
         jvm = [value.isNotNull(),
                F.coalesce(F.is_variant_null(value), F.lit(False)),
@@ -168,22 +191,23 @@ def object_fields(text, keys: Sequence[str]) -> Column:
                F.when(kind == F.lit("BIGINT"), F.try_variant_get(value, "$", "int"))]
         for name, expr in zip(_field_names(k), jvm):
             parts.append(F.when(fast, expr).otherwise(slow[name]).alias(name))
-    return F.struct(*parts)
+    return staged.select(*[F.col(c) for c in cols], F.struct(*parts).alias(out))
 
 
-def binary_object_fields(value, keys: Sequence[str]) -> Column:
-    """``object_fields`` for message bytes, adding the reason ``not_utf8``.
+def with_binary_object_fields(df: DataFrame, value: str, keys: Sequence[str], out: str = "_f") -> DataFrame:
+    """``with_object_fields`` for message bytes, adding the reason ``not_utf8``.
 
     Zero bytes are ``empty``; bytes that are not valid UTF-8 are
     ``not_utf8``; the rest is validated as JSON text.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    text = value.cast("string")
-    utf8 = F.is_valid_utf8(text)
-    inner = object_fields(F.when(utf8, text), keys)
-    reason = (F.when(value.isNull(), F.lit("null"))
-                .when(F.length(value) == 0, F.lit("empty"))
-                .when(~utf8, F.lit("not_utf8"))
+    v = F.col(value)
+    staged = df.withColumn("_json_text", F.when(F.is_valid_utf8(v.cast("string")), v.cast("string")))
+    staged = with_object_fields(staged, "_json_text", keys, "_json_inner")
+    inner = F.col("_json_inner")
+    reason = (F.when(v.isNull(), F.lit("null"))
+                .when(F.length(v) == 0, F.lit("empty"))
+                .when(F.col("_json_text").isNull(), F.lit("not_utf8"))
                 .otherwise(inner["reason"]))
     names = fields_schema(keys).fieldNames()[1:]
-    return F.struct(reason.alias("reason"), *[inner[n].alias(n) for n in names])
+    return staged.select(*[F.col(c) for c in df.columns],
+                         F.struct(reason.alias("reason"), *[inner[n].alias(n) for n in names]).alias(out))

@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .json_fields import object_fields
+from .json_fields import with_object_fields
 
 
 def attribute_value(fields: Column, key: str, null_text: str | None = None) -> Column:
-    """One attribute's map value from an ``object_fields`` struct."""
+    """One attribute's map value from a ``with_object_fields`` struct."""
     text = fields[f"{key}_text"]
     if null_text is None:
         return text
@@ -25,16 +25,22 @@ def attribute_value(fields: Column, key: str, null_text: str | None = None) -> C
 
 
 def attribute_map(fields: Column, keys: Mapping[str, str | None]) -> Column:
-    """``map<string,string>`` of the present keys among ``keys`` (key -> null_text)."""
-    entries = F.array(*[
-        F.struct(F.lit(k).alias("key"), attribute_value(fields, k, nt).alias("value"),
-                 fields[f"{k}_present"].alias("keep"))
-        for k, nt in keys.items()])
-    kept = F.filter(entries, lambda e: e["keep"])
-    return F.map_from_entries(F.transform(kept, lambda e: F.struct(e["key"].alias("key"),
-                                                                      e["value"].alias("value"))))
-
-
-def payload_fields(text, keys) -> Column:
-    """Shorthand for ``object_fields`` over payload text."""
-    return object_fields(text, list(keys))
+    """``map<string,string>`` of the present keys among ``keys`` (key -> null_text).
+
+    Built with ``map_concat`` of one-entry maps, which stays inside
+    generated code (no lambda functions).
+    """
+    empty = F.create_map().cast("map<string,string>")
+    parts = [F.when(fields[f"{k}_present"], F.create_map(F.lit(k), attribute_value(fields, k, nt)))
+              .otherwise(empty) for k, nt in keys.items()]
+    return F.map_concat(*parts) if len(parts) > 1 else parts[0]
+
+
+def attribute(fields: Column, key: str, null_text: str | None = None) -> Column:
+    """What ``attribute_map(...)[key]`` returns, without building the map."""
+    return F.when(fields[f"{key}_present"], attribute_value(fields, key, null_text))
+
+
+def with_payload_fields(df: DataFrame, text: str, keys, out: str = "_f") -> DataFrame:
+    """Shorthand for ``with_object_fields`` over payload text."""
+    return with_object_fields(df, text, list(keys), out)

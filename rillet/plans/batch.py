@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.json_fields import binary_object_fields
-from ..functions.payloads import attribute_map, payload_fields
+from ..functions.json_fields import with_binary_object_fields
+from ..functions.payloads import attribute_map, with_payload_fields
 from ..functions.scalars import add_widened as widened_sum
 from ..functions.scalars import decimal_text, print_line
 from ..operators import aggregates as agg
@@ -159,7 +159,7 @@ def decoded_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payloads_with_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = table(spark, tables_dir, "payloads")
-    return rows.withColumn("_f", payload_fields("contentstr", PAYLOAD_KEYS))
+    return with_payload_fields(rows, "contentstr", PAYLOAD_KEYS, "_f")
 
 
 def valid_payloads(df: DataFrame) -> DataFrame:
@@ -176,6 +176,10 @@ def json_attrs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def map_get(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Look up item_id, tag and a key no payload map holds in json_attrs' content map.
+
+    A missing key gives NULL, as does a key present with a NULL value.
+    """
     content = F.col("content")
     return json_attrs(spark, tables_dir).select(
         "id",
@@ -215,7 +219,7 @@ MESSAGE_KEYS = ["a", "b"]
 
 def decode_messages(records: DataFrame) -> DataFrame:
     """Attach ``_f``: JSON-object validation of ``value`` plus fields a and b."""
-    return records.withColumn("_f", binary_object_fields("value", MESSAGE_KEYS))
+    return with_binary_object_fields(records, "value", MESSAGE_KEYS, "_f")
 
 
 def decoded_columns() -> list:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.json_fields import binary_object_fields, object_fields
+from ..functions.json_fields import with_binary_object_fields, with_object_fields
 from ..functions.scalars import print_line
 from ..operators import lookup as lk
 from ..sources import topics
@@ -65,7 +65,7 @@ PAYLOAD_KEYS = ["item_id", "tag"]
 
 
 def with_payload_fields(batch: DataFrame, col: str = "contentstr") -> DataFrame:
-    return batch.withColumn("_f", object_fields(col, PAYLOAD_KEYS))
+    return with_object_fields(batch, col, PAYLOAD_KEYS, "_f")
 
 
 def payload_columns() -> list:
@@ -153,7 +153,7 @@ RECORD_ID = ["topic", "partition", "offset"]
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    return records.withColumn("_f", binary_object_fields("value", MESSAGE_KEYS))
+    return with_binary_object_fields(records, "value", MESSAGE_KEYS, "_f")
 
 
 def dead_letter_columns() -> list:
