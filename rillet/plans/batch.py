@@ -20,7 +20,7 @@ from ..functions.scalars import decimal_text, print_line
 from ..operators import aggregates as agg
 from ..operators import lookup as lk
 from ..operators import ranking as rk
-from ..sources import files, tables, topics
+from ..sources import files, generate, tables, topics
 from ..workspace import run_dir
 from .inputs import table
 
@@ -287,3 +287,20 @@ def insert_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = table(spark, tables_dir, "coded_values").groupBy("a").agg(F.count(F.lit(1)))
     tables.insert_by_position(counts, name)
     return spark.table(name)
+
+
+# ---------------------------------------------------------------- synthetic stand-ins
+
+def generate_table(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """A seeded synthetic stand-in for random_rows: same columns, same row count."""
+    return generate.generate_like(spark, table(spark, tables_dir, "random_rows"), seed)
+
+
+def generate_nested(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """A seeded synthetic stand-in for buyer_orders (nested buyer, decimal price, NTZ times).
+
+    order_number counts up from 1; the other fields are hashes of the seed,
+    the field path and the row number.
+    """
+    return generate.generate_like(spark, table(spark, tables_dir, "buyer_orders"), seed,
+                                  sequences={"order_number": 1})

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import udfs
 from ..operators import lookup as lk
-from ..sources import files, topics
+from ..sources import files, generate, topics
 from ..streaming import jobs, sinks
 from ..workspace import run_dir
 from .inputs import SCHEMAS, table_stream
@@ -55,6 +55,20 @@ def pair_sum_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return printed_values(spark, f"{work}/printed").select(F.col("v").cast("long").alias("c"))
 
 
+def generate_stream(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """One micro-batch of synthetic integer pairs, as many as number_pairs has rows.
+
+    The generator stream runs until caught up (one batch) into a batch
+    folder, which is read back.
+    """
+    work = run_dir(spark, "generate_stream")
+    n = spark.read.parquet(f"{tables_dir.rstrip('/')}/number_pairs.parquet").count()
+    stream = generate.generate_stream(spark, SCHEMAS["number_pairs"], rows_per_batch=max(n, 1), seed=seed)
+    handle = sinks.fan_out([(sinks.BatchFolder(f"{work}/out"), lambda b: b)])
+    sinks.run_until_caught_up(stream.writeStream.foreachBatch(handle), f"{work}/checkpoint")
+    return sinks.BatchFolder(f"{work}/out").read(spark, SCHEMAS["number_pairs"]).select("a", "b")
+
+
 # ---------------------------------------------------------------- running aggregates
 
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
