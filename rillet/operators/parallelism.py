@@ -1,0 +1,19 @@
+"""Matching the number of tasks to CPU-heavy per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores before CPU-heavy per-row work, when it has fewer splits.
+
+    Large inputs already arrive in many splits (one per file block or row
+    group) and are returned untouched; a small input stored as a single
+    split would otherwise be parsed by one task.  The check reads only the
+    planned partition count, not the data.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

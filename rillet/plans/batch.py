@@ -22,6 +22,7 @@ from ..operators import lookup as lk
 from ..operators import ranking as rk
 from ..sources import files, generate, tables, topics
 from ..workspace import run_dir
+from ..operators.parallelism import spread
 from .inputs import table
 
 # Payload attributes and how a JSON null renders in the attribute map:
@@ -158,7 +159,7 @@ def decoded_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- JSON payloads
 
 def payloads_with_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = table(spark, tables_dir, "payloads")
+    rows = spread(table(spark, tables_dir, "payloads"))
     return with_payload_fields(rows, "contentstr", PAYLOAD_KEYS, "_f")
 
 
@@ -227,7 +228,8 @@ def decoded_columns() -> list:
 
 
 def source_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "topic_messages").where(F.col("topic") == F.lit(SOURCE_TOPIC))
+    records = table(spark, tables_dir, "topic_messages").where(F.col("topic") == F.lit(SOURCE_TOPIC))
+    return spread(records)
 
 
 def topic_decode(spark: SparkSession, tables_dir: str) -> DataFrame:

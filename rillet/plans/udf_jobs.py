@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import side_dictionary, udfs
 from ..functions.json_fields import compact_json
+from ..operators.parallelism import spread
 from .inputs import table
 
 
@@ -56,7 +57,7 @@ def add(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def parsed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     parse = udfs.scalar(parse_payload, "map<string,string>")
-    rows = table(spark, tables_dir, "payloads")
+    rows = spread(table(spark, tables_dir, "payloads"))
     return rows.withColumn("_r", parse(F.col("contentstr")))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.json_fields import with_binary_object_fields, with_object_fields
 from ..functions.scalars import print_line
 from ..operators import lookup as lk
+from ..operators.parallelism import spread
 from ..sources import topics
 from ..sources.files import csv_write_options
 from . import sinks
@@ -65,7 +66,7 @@ PAYLOAD_KEYS = ["item_id", "tag"]
 
 
 def with_payload_fields(batch: DataFrame, col: str = "contentstr") -> DataFrame:
-    return with_object_fields(batch, col, PAYLOAD_KEYS, "_f")
+    return with_object_fields(spread(batch), col, PAYLOAD_KEYS, "_f")
 
 
 def payload_columns() -> list:
@@ -153,7 +154,7 @@ RECORD_ID = ["topic", "partition", "offset"]
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    return with_binary_object_fields(records, "value", MESSAGE_KEYS, "_f")
+    return with_binary_object_fields(spread(records), "value", MESSAGE_KEYS, "_f")
 
 
 def dead_letter_columns() -> list:
