@@ -19,14 +19,13 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def resolve_latest(lines: DataFrame, key: str = "key", value: str = "value", order: str = "line_no") -> DataFrame:
     """One row per distinct key carrying the value and order of its latest line.
 
-    Equivalent to applying the lines as upserts in ``order``.  The maximum of
-    ``struct(order, value)`` picks the latest line inside a partial
-    aggregate, so a key repeated on many lines never gathers its lines in
-    one place.
+    Equivalent to applying the lines as upserts in ``order`` (which must not
+    tie within a key).  ``max_by`` keeps the value of the latest line, NULL
+    included, in a fixed-size hash-aggregate buffer with a partial step, so a
+    key repeated on many lines never gathers its lines in one place.
     """
-    latest = F.max(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))).alias("_latest")
-    return lines.groupBy(key).agg(latest).select(
-        key, F.col("_latest.v").alias(value), F.col("_latest.o").alias(order))
+    return lines.groupBy(key).agg(
+        F.max_by(F.col(value), F.col(order)).alias(value), F.max(F.col(order)).alias(order))
 
 
 def value_conflicts(lines: DataFrame, key: str = "key", value: str = "value") -> DataFrame:

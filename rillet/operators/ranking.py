@@ -3,7 +3,8 @@
 ``rank_within`` numbers every row of a group.  A plain window shuffles all
 rows of a key into one task, so a key that holds a large share of the table
 (one user with a third of all rows, say) would serialise the job.  Keys
-above ``hot_key_rows`` rows are therefore numbered differently: their rows
+above ``hot_key_rows`` rows (found by a partial aggregate over the key
+columns; at most ``max_hot_keys`` of them) are numbered differently: their rows
 are range-partitioned on ``(key, order)`` so one key spreads over many
 tasks, each task numbers its slice locally, and a small per-slice offset
 table (at most ``hot keys + partitions`` rows) turns local positions into
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 
 # Keys with more rows than this are numbered with range partitioning.
 DEFAULT_HOT_KEY_ROWS = 1_000_000
-# At most this many keys take the range-partitioned path; the list is
-# broadcast, so its size is bounded by construction.
+# At most this many keys take the range-partitioned path; the list comes
+# back to the driver as a filter, so its size is bounded by construction.
 DEFAULT_MAX_HOT_KEYS = 10_000
 
 _POSITION_BITS = 33  # monotonically_increasing_id: partition id << 33 | position
@@ -110,19 +111,34 @@ def rank_within(df: DataFrame, keys, order: Sequence[Column], name: str = "row_n
                 max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
     """Number each group's rows 1, 2, 3... in ``order``; every input row is kept.
 
-    ``name`` is a 64-bit integer.  NULL keys form one group.  Pass
-    ``hot_key_rows=None`` to always use the plain window.
+    ``name`` is a 64-bit integer.  NULL keys form one group.  Keys holding
+    more than ``hot_key_rows`` rows are found first (one aggregate over the
+    key columns; at most ``max_hot_keys`` of them come back to the driver)
+    and numbered with range partitioning; with none, the plan is the plain
+    window.  Pass ``hot_key_rows=None`` to skip the check.
     """
     keys = [k for k in _as_list(keys)]
     order = [_col(o) for o in _as_list(order)]
     if hot_key_rows is None:
         return _window_number(df, keys, order, name)
-    hot = hot_keys(df, keys, hot_key_rows, max_hot_keys)
-    hot_names = [f"_hot_k{i}" for i in range(len(keys))]
-    hot = hot.select(*[F.col(k).alias(h) for k, h in zip(keys, hot_names)])
-    on = _null_safe_on(df, hot, list(zip(keys, hot_names)))
-    cold_rows = df.join(F.broadcast(hot), on, "left_anti")
-    hot_rows = df.join(F.broadcast(hot), on, "left_semi")
+    hot = [tuple(r) for r in hot_keys(df, keys, hot_key_rows, max_hot_keys).collect()]
+    if not hot:
+        return _window_number(df, keys, order, name)
+    if len(keys) == 1:
+        values = [h[0] for h in hot if h[0] is not None]
+        key = F.col(keys[0])
+        is_hot = key.isin(values) if values else F.lit(False)
+        if len(values) < len(hot):
+            is_hot = is_hot | key.isNull()
+        is_hot = F.coalesce(is_hot, F.lit(False))
+        cold_rows, hot_rows = df.where(~is_hot), df.where(is_hot)
+    else:
+        hot_names = [f"_hot_k{i}" for i in range(len(keys))]
+        schema = df.select(*[F.col(k).alias(h) for k, h in zip(keys, hot_names)]).schema
+        hot_df = df.sparkSession.createDataFrame(hot, schema)
+        on = _null_safe_on(df, hot_df, list(zip(keys, hot_names)))
+        cold_rows = df.join(F.broadcast(hot_df), on, "left_anti")
+        hot_rows = df.join(F.broadcast(hot_df), on, "left_semi")
     return _window_number(cold_rows, keys, order, name).unionByName(
         _range_number(hot_rows, keys, order, name))
 

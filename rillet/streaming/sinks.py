@@ -77,11 +77,11 @@ def fan_out(outputs: Sequence[tuple[BatchFolder, Callable[[DataFrame], DataFrame
 def latest_by_key(changelog: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Current table of a changelog: per key, the values from its highest batch id.
 
-    NULL keys form one group.  The maximum of ``struct(batch_id, values)``
-    is found with partial aggregation, so a key updated in every batch costs
-    one partial record per task.
+    NULL keys form one group; a key appears at most once per batch.
+    ``max_by`` runs with partial aggregation in a fixed-size buffer, so a key
+    updated in every batch costs one partial record per task.
     """
-    latest = F.max(F.struct(F.col(BATCH_COLUMN).alias("_b"), *[F.col(v) for v in values])).alias("_l")
+    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COLUMN)).alias("_l")
     return changelog.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_l.{v}").alias(v) for v in values])
 
 
