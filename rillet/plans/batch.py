@@ -1,7 +1,7 @@
 """Batch queries over a folder of input tables.
 
 Every function takes ``(spark, tables_dir)`` and returns a DataFrame.  Jobs
-whose contract includes writing a sink write into a fresh run folder under
+that write a sink put it in a fresh run folder under
 the session's shared checkpoint folder and return the sink read back, so
 the returned rows are what a downstream reader would see.
 """

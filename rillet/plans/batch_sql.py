@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what batch queries return.
+"""Expected-result SQL (DuckDB dialect) stating what batch queries return.
 
 Each constant is a plain SQL statement over the input tables registered as
 views under their own names.  The test suite runs them in DuckDB and

@@ -10,7 +10,7 @@ import pytest
 
 from rillet.plans import batch, streams, udf_jobs
 
-from . import reference as ref
+from . import brute_force as ref
 from .conftest import assert_same_rows, norm, spark_rows
 
 WHICH = ["sf0.01", "odd"]
@@ -141,7 +141,7 @@ def test_edge_payloads(spark):
         assert got[i] == (reason, content), (i, got[i])
 
 
-def test_edge_payloads_python_reference_agrees():
+def test_edge_payloads_brute_force_agrees():
     for _i, text, reason, content in EDGE_PAYLOADS:
         r, obj = ref.parse_object(text)
         assert r == reason

@@ -1,4 +1,4 @@
-"""Batch queries against their reference SQL, on the sf0.01 tables and the odd tables."""
+"""Batch queries against their expected-result SQL, on the sf0.01 tables and the odd tables."""
 
 from __future__ import annotations
 
