@@ -136,11 +136,17 @@ def list_agg_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.list_agg(table(spark, tables_dir, "codebook"), "key", "value", "line_no", "values")
 
 
-def codebook_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Resolve the dictionary (latest line per key wins) into a keyed Parquet table."""
-    out = f"{run_dir(spark, 'codebook_resolve')}/dictionary"
-    codebook_dictionary(spark, tables_dir).write.parquet(out)
-    return spark.read.parquet(out).select("key", "value", "line_no")
+def codebook_resolve(spark: SparkSession, tables_dir: str, buckets: int = 8) -> DataFrame:
+    """Resolve the dictionary (latest line per key wins) into a table bucketed by key.
+
+    Bucketing by key lets later joins and aggregations on the key read the
+    table without another shuffle.
+    """
+    name = _table_name("codebook_resolved")
+    path = f"{run_dir(spark, 'codebook_resolve')}/{name}"
+    (codebook_dictionary(spark, tables_dir).write.bucketBy(buckets, "key").sortBy("key")
+        .option("path", path).saveAsTable(name))
+    return spark.table(name).select("key", "value", "line_no")
 
 
 def codebook_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,3 +97,14 @@ def test_resolve_latest_lets_null_override(spark):
                                    (5, "", "e"), (6, "007", "x")], "line_no BIGINT, key STRING, value STRING")
     got = {r["key"]: (r["value"], r["line_no"]) for r in lk.resolve_latest(lines).collect()}
     assert got == {"dog": ("wolf", 2), "fox": (None, 4), "": ("e", 5), "007": ("x", 6)}
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    base = scored(spark)
+    order = rk.score_order("score", ["item_id"])
+    want = spark_rows(rk.top_k_list(base, "user_id", "item_id", order, 3, "l"))
+    for n in (1, 3, 7):
+        shuffled = base.repartition(n)
+        assert spark_rows(rk.top_k_list(shuffled, "user_id", "item_id", order, 3, "l")) == want
+        assert spark_rows(rk.rank_within(shuffled, "user_id", order, hot_key_rows=3)) == spark_rows(
+            rk.rank_within(base, "user_id", order, hot_key_rows=None))
