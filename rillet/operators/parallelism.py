@@ -13,7 +13,12 @@ def spread(df: DataFrame) -> DataFrame:
     split would otherwise be parsed by one task.  The check reads only the
     planned partition count, not the data.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores)

@@ -99,9 +99,10 @@ def _relay(spark: SparkSession, tables_dir: str, job: str, dedupe: bool, offsets
     work = run_dir(spark, job)
     outputs = jobs.TopicOutputs(sink=topics.TopicSpec(topic=SINK_TOPIC, folder=f"{work}/sink_topic"),
                                 dead_letters=f"{work}/dead_letters")
-    records = topics.read_topic(spark, source_topic(tables_dir))
+    source = source_topic(tables_dir)
+    records = topics.read_topic(spark, source)
     jobs.relay(records, outputs, f"{work}/checkpoint", dedupe=dedupe,
-               offsets=f"{work}/offsets" if offsets else None, group_id=GROUP_ID)
+               offsets=f"{work}/offsets" if offsets else None, group_id=GROUP_ID, source=source)
     return work, outputs
 
 

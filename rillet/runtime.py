@@ -58,10 +58,14 @@ def ensure_shipped(spark: SparkSession | None = None) -> None:
     spark = spark or SparkSession.getActiveSession()
     if spark is None:
         return
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect sessions ship dependencies with SparkSession.addArtifacts.
+        return
+    if sc.applicationId in _SHIPPED:
         return
     folder = _zip_folder(spark)
     if folder is not None:
-        spark.sparkContext.addPyFile(build_archive(folder))
-    _SHIPPED.add(app)
+        sc.addPyFile(build_archive(folder))
+    _SHIPPED.add(sc.applicationId)

@@ -112,3 +112,41 @@ def read_published(spark: SparkSession, spec: TopicSpec) -> DataFrame:
     schema = "key binary, value binary, topic string"
     return (spark.read.schema(schema).parquet(spec.folder)
                  .select(F.col("key"), F.col("value").cast("string").alias("value")))
+
+
+def commit_group_offsets(spec: TopicSpec, offsets: list[tuple[str, int, int]]) -> bool:
+    """Commit ``(topic, partition, next_offset)`` for ``spec.group_id`` on the broker.
+
+    Spark itself never commits to a consumer group; this lets outside tools
+    that watch the group see the job's progress.  It needs the servers and
+    a Kafka client library on the driver (``confluent_kafka`` or
+    ``kafka-python``); without them nothing is committed and False is
+    returned.  ``offsets`` is one row per topic partition, so it is small.
+    """
+    if not (spec.servers and spec.group_id and offsets):
+        return False
+    try:
+        from confluent_kafka import Consumer, TopicPartition
+
+        consumer = Consumer({"bootstrap.servers": spec.servers, "group.id": spec.group_id,
+                             "enable.auto.commit": False})
+        try:
+            consumer.commit(offsets=[TopicPartition(t, p, o) for t, p, o in offsets], asynchronous=False)
+        finally:
+            consumer.close()
+        return True
+    except ImportError:
+        pass
+    try:
+        from kafka import KafkaConsumer, TopicPartition
+        from kafka.structs import OffsetAndMetadata
+
+        consumer = KafkaConsumer(bootstrap_servers=spec.servers, group_id=spec.group_id,
+                                 enable_auto_commit=False)
+        try:
+            consumer.commit({TopicPartition(t, p): OffsetAndMetadata(o, "") for t, p, o in offsets})
+        finally:
+            consumer.close()
+        return True
+    except ImportError:
+        return False

@@ -185,18 +185,20 @@ class TopicOutputs:
 
 def relay(stream: DataFrame, outputs: TopicOutputs, checkpoint: str, dedupe: bool = False,
           offsets: str | None = None, group_id: str | None = None,
-          interval: str | None = None) -> StreamingQuery:
+          interval: str | None = None, source: topics.TopicSpec | None = None) -> StreamingQuery:
     """Decode records, publish ``{"a": ...}`` to the sink topic, set undecodable ones aside.
 
     With ``dedupe`` a record redelivered with the same (topic, partition,
     offset) is published once, also across restarts (the seen ids live in
     the checkpointed state store).  With ``offsets`` every batch also
     records, per topic partition, the next offset to consume under
-    ``group_id``, so progress can be watched from outside the job.
+    ``group_id``, so progress can be watched from outside the job; when the
+    ``source`` topic lives on a broker, the same offsets are also committed
+    to its consumer group after the batch is written.
     """
     if dedupe:
         sinks.prefer_rocksdb_state(stream.sparkSession)
-    source = stream.dropDuplicates(RECORD_ID) if dedupe else stream
+    records = stream.dropDuplicates(RECORD_ID) if dedupe else stream
 
     def publish_batch(b: DataFrame) -> DataFrame:
         return b.where(F.col("_f.reason").isNull()).select(
@@ -208,9 +210,9 @@ def relay(stream: DataFrame, outputs: TopicOutputs, checkpoint: str, dedupe: boo
             *dead_letter_columns())),
     ]
     if offsets:
-        outs.append((sinks.BatchFolder(offsets), lambda b: consumed_offsets(b, group_id or "")))
+        outs.append((_OffsetsFolder(offsets, source), lambda b: consumed_offsets(b, group_id or "")))
     handle = sinks.fan_out(outs, prepare=decode_records)
-    return sinks.start(source.writeStream.foreachBatch(handle), checkpoint, interval)
+    return sinks.start(records.writeStream.foreachBatch(handle), checkpoint, interval)
 
 
 def consumed_offsets(batch: DataFrame, group_id: str) -> DataFrame:
@@ -220,6 +222,24 @@ def consumed_offsets(batch: DataFrame, group_id: str) -> DataFrame:
                  .select(F.lit(group_id).alias("group_id"), "topic", "partition", "next_offset"))
 
 
+class _OffsetsFolder(sinks.BatchFolder):
+    """Consumed offsets per batch; also committed to the source's consumer group on a broker."""
+
+    def __init__(self, path: str, source: topics.TopicSpec | None):
+        super().__init__(path)
+        self.source = source
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        super().write(df, batch_id)
+        if self.source is not None and self.source.servers:
+            rows = self.read_batch(df.sparkSession, batch_id)
+            topics.commit_group_offsets(self.source, rows)
+
+    def read_batch(self, spark: SparkSession, batch_id: int) -> list[tuple[str, int, int]]:
+        written = spark.read.parquet(f"{self.path}/{sinks.BATCH_COLUMN}={batch_id}")
+        return [(r.topic, r.partition, r.next_offset) for r in written.collect()]
+
+
 class _TopicFolder(sinks.BatchFolder):
     """Publishes a batch to a topic; folder topics get idempotent per-batch folders."""
 

@@ -125,3 +125,14 @@ def test_stream_equals_batch_for_counts(spark):
     assert spark_rows(streams.stream_top3_lists(spark, tables_dir)) == spark_rows(
         batch.top3_item_lists(spark, tables_dir))
     assert F is not None
+
+
+def test_group_offsets_need_a_broker():
+    spec = topics.TopicSpec(topic="source_topic", folder="/unused", group_id="test_group")
+    assert topics.commit_group_offsets(spec, [("source_topic", 0, 5)]) is False
+
+
+def test_consumed_offsets_are_next_offsets(spark):
+    batch = spark.createDataFrame([("t", 0, 4), ("t", 0, 7), ("t", 1, 2)], "topic STRING, partition INT, offset BIGINT")
+    got = sorted(tuple(r) for r in jobs.consumed_offsets(batch, "g").collect())
+    assert got == [("g", "t", 0, 8), ("g", "t", 1, 3)]
