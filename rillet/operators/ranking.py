@@ -125,13 +125,17 @@ def rank_within(df: DataFrame, keys, order: Sequence[Column], name: str = "row_n
     if not hot:
         return _window_number(df, keys, order, name)
     if len(keys) == 1:
+        # Plain IN / NOT IN / IS NULL predicates, so the split reaches the scan as pushed filters.
         values = [h[0] for h in hot if h[0] is not None]
         key = F.col(keys[0])
-        is_hot = key.isin(values) if values else F.lit(False)
+        listed = key.isin(values) if values else F.lit(False)
+        unlisted = ~key.isin(values) if values else F.lit(True)
         if len(values) < len(hot):
-            is_hot = is_hot | key.isNull()
-        is_hot = F.coalesce(is_hot, F.lit(False))
-        cold_rows, hot_rows = df.where(~is_hot), df.where(is_hot)
+            hot_rows = df.where(listed | key.isNull())
+            cold_rows = df.where(unlisted & key.isNotNull())
+        else:
+            hot_rows = df.where(listed)
+            cold_rows = df.where(unlisted | key.isNull())
     else:
         hot_names = [f"_hot_k{i}" for i in range(len(keys))]
         schema = df.select(*[F.col(k).alias(h) for k, h in zip(keys, hot_names)]).schema
