@@ -7,10 +7,11 @@ text and pulls chosen top-level keys out of it, telling a JSON null apart
 from an absent key, which ``from_json`` and ``get_json_object`` cannot.
 
 Most rows take a JVM-only path: ``try_parse_json`` (the strict Variant
-parser) plus a shape check on the text with string literals masked out,
-proving that the object ends where the text ends.  The rare rows that this
-cannot prove valid (trailing text, deep nesting, repeated keys when the
-Variant parser rejects them, non-objects, malformed text) are handed to an
+parser) plus a shape check on the text, proving that the object ends where
+the text ends.  The rare rows that this cannot settle (trailing text, deep
+nesting, repeated keys when the Variant parser rejects them, non-objects,
+malformed text, and requested values that are fractions, arrays or objects,
+whose Variant text would differ from their JSON spelling) are handed to an
 Arrow-batched pandas UDF running Python's strict ``json`` parser.  Only those
 rows carry text into Python; all other rows pass a NULL.
 
@@ -52,6 +53,8 @@ OPENS_OBJECT = r"^[ \t\n\r]*+\{"
 CLOSES_OBJECT = r"\}[ \t\n\r]*+$"
 # Bracket nesting inside the top-level object that the shape check can prove.
 SHAPE_DEPTH = 6
+# Value kinds whose Variant text equals their JSON spelling (absent keys aside).
+JVM_TEXT_KINDS = ("STRING", "BIGINT", "BOOLEAN", "VOID")
 
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
 
@@ -169,9 +172,18 @@ def with_object_fields(df: DataFrame, text: str, keys: Sequence[str], out: str =
     t = F.col(text)
     cols = df.columns
     staged = df.withColumn("_json_v", F.try_parse_json(t))
-    staged = staged.withColumn("_json_fast", _single_object(t, F.col("_json_v")))
+    staged = staged.withColumn("_json_shape", _single_object(t, F.col("_json_v")))
     for i, k in enumerate(keys):
         staged = staged.withColumn(f"_json_k{i}", F.try_variant_get(F.col("_json_v"), _path(k), "variant"))
+    for i, _k in enumerate(keys):
+        staged = staged.withColumn(f"_json_t{i}", F.schema_of_variant(F.col(f"_json_k{i}")))
+    # The Variant form normalises numbers with a fraction or exponent and sorts
+    # object keys, so such values take the exact path to keep their JSON spelling.
+    plain = F.col("_json_shape")
+    for i, _k in enumerate(keys):
+        kind = F.col(f"_json_t{i}")
+        plain = plain & (kind.isNull() | kind.isin(*JVM_TEXT_KINDS))
+    staged = staged.withColumn("_json_fast", F.coalesce(plain, F.lit(False)))
     needs_python = t.isNotNull() & (F.length(t) > 0) & ~F.col("_json_fast")
     staged = staged.withColumn("_json_slow", _python_fields(keys)(F.when(needs_python, t)))
 
@@ -183,7 +195,7 @@ def with_object_fields(df: DataFrame, text: str, keys: Sequence[str], out: str =
     parts = [reason.alias("reason")]
     for i, k in enumerate(keys):
         value = F.col(f"_json_k{i}")
-        kind = F.schema_of_variant(value)
+        kind = F.col(f"_json_t{i}")
         jvm = [value.isNotNull(),
                F.coalesce(F.is_variant_null(value), F.lit(False)),
                F.coalesce(kind == F.lit("STRING"), F.lit(False)),

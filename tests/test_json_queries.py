@@ -7,6 +7,8 @@ import os
 from collections import Counter
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from rillet.plans import batch, streams, udf_jobs
 
@@ -147,3 +149,63 @@ def test_edge_payloads_brute_force_agrees():
         assert r == reason
         if obj is not None:
             assert ref.content_map(obj) == content
+
+
+_scalars = st.one_of(st.none(), st.booleans(), st.integers(-2**40, 2**40),
+                     st.floats(allow_nan=False, allow_infinity=False, width=32),
+                     st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=6))
+_values = st.recursive(_scalars, lambda inner: st.one_of(
+    st.lists(inner, max_size=3),
+    st.dictionaries(st.sampled_from(["item_id", "tag", "x", "n"]), inner, max_size=3)), max_leaves=8)
+_objects = st.dictionaries(st.sampled_from(["item_id", "tag", "meta", "src"]), _values, max_size=4)
+
+
+@st.composite
+def payload_texts(draw):
+    obj = draw(_objects)
+    text = json.dumps(obj, ensure_ascii=draw(st.booleans()),
+                      separators=draw(st.sampled_from([(",", ":"), (", ", ": "), (" ,", " : ")])))
+    mutation = draw(st.sampled_from(["none", "none", "trail", "truncate", "array", "pad", "dupkey"]))
+    if mutation == "trail":
+        text += draw(st.sampled_from([" x", "}", "]", " {}", ",1", "\n{\"a\":1}"]))
+    elif mutation == "truncate" and len(text) > 1:
+        text = text[: draw(st.integers(1, len(text) - 1))]
+    elif mutation == "array":
+        text = "[" + text + "]"
+    elif mutation == "pad":
+        text = " \n" + text + "\t\r\n"
+    elif mutation == "dupkey" and text.endswith("}") and len(text) > 2:
+        text = text[:-1] + ', "tag": "dup"}'
+    return text
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(payload_texts(), min_size=1, max_size=25))
+def test_jvm_and_python_paths_agree_on_generated_payloads(spark, texts):
+    from pyspark.sql import functions as F
+
+    from rillet.functions.payloads import attribute_map, with_payload_fields
+
+    df = spark.createDataFrame(list(enumerate(texts)), "id BIGINT, contentstr STRING")
+    out = with_payload_fields(df, "contentstr", batch.PAYLOAD_KEYS, "f").select(
+        "id", F.col("f.reason").alias("reason"),
+        F.when(F.col("f.reason").isNull(), attribute_map(F.col("f"), batch.PAYLOAD_KEYS)).alias("content"))
+    got = {r["id"]: (r["reason"], r["content"]) for r in out.collect()}
+    for i, text in enumerate(texts):
+        reason, obj = ref.parse_object(text)
+        want_content = None if obj is None else ref.content_map(obj)
+        got_reason, got_content = got[i]
+        assert got_reason == reason, (text, got[i])
+        if obj is not None:
+            # Object values may list their keys in another order; compare them parsed.
+            assert {k: _canon(v) for k, v in got_content.items()} == \
+                   {k: _canon(v) for k, v in want_content.items()}, text
+
+
+def _canon(v):
+    if v is None:
+        return None
+    try:
+        return json.dumps(json.loads(v), sort_keys=True)
+    except ValueError:
+        return v
