@@ -77,9 +77,22 @@ def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
+def utf8_safe(text: str) -> str:
+    """``text`` with lone surrogates (from ``\\ud800``-style escapes) replaced by '?'.
+
+    Such strings cannot be encoded as UTF-8; the JVM path turns them into
+    '?' as well, so both paths return the same text.
+    """
+    try:
+        text.encode("utf-8")
+        return text
+    except UnicodeEncodeError:
+        return text.encode("utf-8", "replace").decode("utf-8")
+
+
 def compact_json(value) -> str:
     """Compact JSON spelling of a parsed value (no spaces, characters unescaped)."""
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return utf8_safe(json.dumps(value, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
 
 
 def classify_text(text: str, keys: Sequence[str]) -> tuple:
@@ -99,7 +112,7 @@ def classify_text(text: str, keys: Sequence[str]) -> tuple:
         v = value[k]
         is_int = isinstance(v, int) and not isinstance(v, bool)
         out += [True, v is None, isinstance(v, str),
-                None if v is None else (v if isinstance(v, str) else compact_json(v)),
+                None if v is None else (utf8_safe(v) if isinstance(v, str) else compact_json(v)),
                 v if is_int and INT32_MIN <= v <= INT32_MAX else None]
     return tuple(out)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import side_dictionary, udfs
-from ..functions.json_fields import compact_json
+from ..functions.json_fields import compact_json, utf8_safe
 from ..operators.parallelism import spread
 from .inputs import table
 
@@ -38,10 +38,10 @@ def parse_payload(text: str) -> dict:
     out: dict = {}
     if "item_id" in content:
         v = content["item_id"]
-        out["item_id"] = "None" if v is None else (v if isinstance(v, str) else compact_json(v))
+        out["item_id"] = "None" if v is None else (utf8_safe(v) if isinstance(v, str) else compact_json(v))
     if "tag" in content:
         v = content["tag"]
-        out["tag"] = None if v is None else (v if isinstance(v, str) else compact_json(v))
+        out["tag"] = None if v is None else (utf8_safe(v) if isinstance(v, str) else compact_json(v))
     return out
 
 
