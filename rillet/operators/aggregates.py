@@ -41,10 +41,7 @@ def list_agg(df: DataFrame, keys, value: str, order: str, name: str = "values",
     Repeated values stay, an empty value contributes an empty item, and a
     group whose values are all NULL gets NULL.
     """
-    agg = F.listagg(F.col(value), F.lit(sep)).withinGroup(F.col(order).asc()) \
-        if hasattr(Column, "withinGroup") else None
-    if agg is None:
-        agg = F.expr(f"listagg(`{value}`, '{_sql_text(sep)}') WITHIN GROUP (ORDER BY `{order}`)")
+    agg = F.expr(f"listagg(`{value}`, '{_sql_text(sep)}') WITHIN GROUP (ORDER BY `{order}`)")
     return df.groupBy(*_as_list(keys)).agg(agg.alias(name))
 
 
@@ -57,23 +54,30 @@ def approx_distinct(df: DataFrame, col: str, name: str = "distinct", rsd: float
     return df.agg(F.approx_count_distinct(F.col(col), rsd).cast("long").alias(name))
 
 
-def approx_distinct_by(df: DataFrame, keys, col: str, name: str = "distinct", rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL ``col`` values per group (one sketch per group)."""
-    return df.groupBy(*_as_list(keys)).agg(
-        F.approx_count_distinct(F.col(col), rsd).cast("long").alias(name))
+def approx_distinct_by(df: DataFrame, keys, col: str, name: str = "distinct", lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL ``col`` values per group, one HLL sketch per group.
+
+    The DataSketches HLL sketch keeps a short exact list for small groups and
+    grows to ``2 ** lg_k`` registers only for large ones, so millions of
+    small groups stay cheap while a huge group costs a fixed few KB
+    (relative error about ``1.04 / sqrt(2 ** lg_k)``, 0.8% at the default).
+    Sketches are merged after a partial step, so a hot key is no problem.
+    """
+    sketch = F.hll_sketch_agg(F.col(col), lg_k)
+    return df.groupBy(*_as_list(keys)).agg(F.hll_sketch_estimate(sketch).cast("long").alias(name))
 
 
 def frequent_items(df: DataFrame, col: str, support: float, name: str = "est_count",
                    max_items_tracked: int = 10_000) -> DataFrame:
     """Values occurring in at least ``support`` of the non-NULL rows, with estimated counts.
 
-    One pass with a mergeable frequent-items sketch (memory bounded by
-    ``max_items_tracked``, independent of the number of distinct values).
-    The sketch's count error is at most about ``3.5 / max_items_tracked`` of
-    the rows; values are reported when their estimate reaches
-    ``support - margin`` where the margin is half that error bound's
-    headroom, so every value above ``support`` is reported and none far
-    below it.
+    One pass with a mergeable frequent-items sketch (``approx_top_k``), whose
+    memory is bounded by ``max_items_tracked`` whatever the number of
+    distinct values.  Its count error is at most about
+    ``3.5 / max_items_tracked`` of the rows (0.035% by default).  A value is
+    reported when its estimate reaches ``support`` minus the larger of that
+    error and 5% of ``support``: every value at or above ``support`` is
+    reported, and none below 90% of it.
     """
     k = max(1, int(2 / support))
     err = 3.5 / max_items_tracked
