@@ -168,5 +168,6 @@ def top_k_list(df: DataFrame, keys, item: str, order: Sequence[Column], k: int,
     ranked = top_k(df.select(*keys, item, *[c for c in df.columns if c not in keys and c != item]),
                    keys, order, k, "_rank")
     ranked = ranked.withColumn("_item_text", F.col(item).cast("string"))
-    agg = F.expr(f"listagg(_item_text, '{sep}') WITHIN GROUP (ORDER BY _rank)")
+    quoted = sep.replace("\\", "\\\\").replace("'", "\\'")
+    agg = F.expr(f"listagg(_item_text, '{quoted}') WITHIN GROUP (ORDER BY _rank)")
     return ranked.groupBy(*keys).agg(agg.alias(name))

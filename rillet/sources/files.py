@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 # Spark turns an unquoted empty field into its ``nullValue`` setting before
 # comparing with it; when NULL is written as the empty field, reading with
 # this sentinel as ``nullValue`` keeps ``""`` (quoted) as the empty text.
-_EMPTY_FIELD_SENTINEL = "\u0000"
+_EMPTY_FIELD_SENTINEL = "\u0000rillet-null\u0000"
 
 # Candidate NULL markers for one-column CSV files, tried in this order.
 NULL_MARKERS = ("\\N", "\\N\\N", "<null>", "␀", "\u0000NULL\u0000")
