@@ -136,3 +136,22 @@ def test_consumed_offsets_are_next_offsets(spark):
     batch = spark.createDataFrame([("t", 0, 4), ("t", 0, 7), ("t", 1, 2)], "topic STRING, partition INT, offset BIGINT")
     got = sorted(tuple(r) for r in jobs.consumed_offsets(batch, "g").collect())
     assert got == [("g", "t", 0, 8), ("g", "t", 1, 3)]
+
+
+def test_sql_function_sums_print_once_across_restarts(spark):
+    from rillet.functions import udfs
+    from rillet.plans.streams import printed_values
+    from rillet.plans.udf_jobs import add
+
+    base = fresh(spark)
+    src = f"{base}/pairs"
+    schema = "a INT, b INT"
+    udfs.register(spark, "add", udfs.vectorized(add, "long"))
+    add_parquet(spark, [(2147483647, 1), (1, 2)], schema, src, "part1")
+    jobs.sql_function_sums(spark, spark.readStream.schema(schema).parquet(src), "add", f"{base}/out", f"{base}/cp")
+    add_parquet(spark, [(None, 1), (-2147483648, -1), (1, 2)], schema, src, "part2")
+    jobs.sql_function_sums(spark, spark.readStream.schema(schema).parquet(src), "add", f"{base}/out", f"{base}/cp")
+    lines = sorted(r.value for r in spark.read.text(f"{base}/out").collect())
+    assert lines == sorted(["+I(2147483648)", "+I(3)", "+I(null)", "+I(-2147483649)", "+I(3)"])
+    got = sorted((r.v for r in printed_values(spark, f"{base}/out").collect()), key=str)
+    assert got == sorted(["2147483648", "3", None, "-2147483649", "3"], key=str)
