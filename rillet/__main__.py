@@ -1,6 +1,6 @@
 """Run one named query and write its result.
 
-    spark-submit -m rillet batch.top3_item_lists /data/tables /data/out/top3
+    spark-submit --py-files rillet.zip rillet/__main__.py batch.top3_item_lists /data/tables /data/out/top3
     python -m rillet streams.stream_word_count /data/tables /data/out/word_counts --format csv
 
 The first argument is ``<module>.<function>`` inside ``rillet.plans`` (for
@@ -16,7 +16,7 @@ import importlib
 
 from pyspark.sql import SparkSession
 
-from .sources import files
+from rillet.sources import files
 
 
 def main(argv: list[str] | None = None) -> None:
