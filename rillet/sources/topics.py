@@ -92,11 +92,14 @@ def encode_json(*cols, timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSS") -> Col
 
 
 def publish(df: DataFrame, spec: TopicSpec) -> None:
-    """Append a batch of messages (``value`` and optional ``key``) to the topic."""
-    cols = [c for c in ("key", "value") if c in df.columns]
+    """Append a batch of messages (``value``, optional ``key`` and ``headers``) to the topic."""
+    cols = [c for c in ("key", "value", "headers") if c in df.columns]
     out = df.select(*cols)
     if spec.servers:
-        out.write.format("kafka").options(**spec.kafka_write_options()).save()
+        opts = spec.kafka_write_options()
+        if "headers" in cols:
+            opts.setdefault("includeHeaders", "true")
+        out.write.format("kafka").options(**opts).save()
         return
     if not spec.folder:
         raise ValueError("a topic needs broker servers or a folder")
