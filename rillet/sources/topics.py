@@ -65,7 +65,9 @@ def read_topic(spark: SparkSession, spec: TopicSpec, streaming: bool = True,
     """Records of ``spec.topic`` as a stream (or a batch), in the broker's layout."""
     if spec.servers:
         reader = spark.readStream if streaming else spark.read
-        return reader.format("kafka").options(**spec.kafka_read_options()).load()
+        records = reader.format("kafka").options(**spec.kafka_read_options()).load()
+        # Same layout as captured records: the broker's timestamp as wall-clock time in the session zone.
+        return records.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RECORD_SCHEMA.fields])
     if not spec.folder:
         raise ValueError("a topic needs broker servers or a folder of captured records")
     if streaming:
