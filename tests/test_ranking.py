@@ -108,3 +108,12 @@ def test_results_do_not_depend_on_partitioning(spark):
         assert spark_rows(rk.top_k_list(shuffled, "user_id", "item_id", order, 3, "l")) == want
         assert spark_rows(rk.rank_within(shuffled, "user_id", order, hot_key_rows=3)) == spark_rows(
             rk.rank_within(base, "user_id", order, hot_key_rows=None))
+
+
+def test_hot_key_numbering_with_two_key_columns(spark):
+    rows = [(1, None, i % 9, i % 4) for i in range(240)] + [(2, 5, i, i % 2) for i in range(30)]
+    df = spark.createDataFrame(rows, "a BIGINT, b BIGINT, item_id BIGINT, score BIGINT").repartition(4)
+    order = rk.score_order("score", ["item_id"])
+    plain = rk.rank_within(df, ["a", "b"], order, hot_key_rows=None)
+    split = rk.rank_within(df, ["a", "b"], order, hot_key_rows=50)
+    assert_same_rows(spark_rows(split), spark_rows(plain))
