@@ -40,11 +40,13 @@ def user_order():
 
 
 def row_number_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user_behavior row with its 1-based rank within its user (score desc, item asc, NULLs last)."""
     ub = table(spark, tables_dir, "user_behavior")
     return rk.rank_within(ub, "user_id", user_order(), "row_num")
 
 
 def top_k_per_group(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+    """Each user's k best-scored rows with their rank; ties never add rows."""
     ub = table(spark, tables_dir, "user_behavior")
     return rk.top_k(ub, "user_id", user_order(), k, "rank").select("user_id", "item_id", "score", "rank")
 
@@ -58,21 +60,25 @@ def top3_item_lists(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> Dat
 # ---------------------------------------------------------------- projections and filters
 
 def project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """order_number, buyer (nested struct kept whole) and order_time of every order."""
     return table(spark, tables_dir, "buyer_orders").select("order_number", "buyer", "order_time")
 
 
 def computed_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All user_behavior columns plus item_text, the decimal text of item_id."""
     ub = table(spark, tables_dir, "user_behavior")
     return ub.withColumn("item_text", decimal_text("item_id"))
 
 
 def filter_compare(spark: SparkSession, tables_dir: str, max_score: int = 10,
                    user_id: int = HOT_USER) -> DataFrame:
+    """Rows of one user with score <= max_score (NULL in either column fails)."""
     ub = table(spark, tables_dir, "user_behavior")
     return ub.where((F.col("score") <= F.lit(max_score)) & (F.col("user_id") == F.lit(user_id)))
 
 
 def filter_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose item_id is not NULL."""
     return table(spark, tables_dir, "user_behavior").where(F.col("item_id").isNotNull())
 
 
@@ -90,15 +96,18 @@ def cte_subquery(spark: SparkSession, tables_dir: str, min_count: int = 2) -> Da
 # ---------------------------------------------------------------- scalars
 
 def add_widened(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """a, b and their exact 64-bit sum c (NULL when either side is NULL)."""
     pairs = table(spark, tables_dir, "number_pairs")
     return pairs.select("a", "b", widened_sum("a", "b").alias("c"))
 
 
 def cast_string(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """a and its decimal text s."""
     return table(spark, tables_dir, "number_pairs").select("a", decimal_text("a").alias("s"))
 
 
 def print_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each random_rows row rendered as a '+I(id,data)' print line."""
     rows = table(spark, tables_dir, "random_rows")
     return rows.select(print_line("id", "data").alias("line"))
 
@@ -106,22 +115,27 @@ def print_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- counts
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per exact word value; NULL words form one group."""
     return agg.count_by(table(spark, tables_dir, "words"), "word", "count")
 
 
 def top_words(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The n most frequent non-NULL words, ranked by count then word."""
     return agg.top_counts(table(spark, tables_dir, "words"), "word", n, "count", "rank")
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct non-NULL words (HyperLogLog++)."""
     return agg.approx_distinct(table(spark, tables_dir, "words"), "word", "distinct_words")
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, support: float = 0.01) -> DataFrame:
+    """Words in at least ``support`` of the lines, with sketch-estimated counts."""
     return agg.frequent_items(table(spark, tables_dir, "words"), "word", support, "est_count")
 
 
 def approx_distinct_items_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct non-NULL items per user (one HLL sketch per user)."""
     ub = table(spark, tables_dir, "user_behavior")
     return agg.approx_distinct_by(ub, "user_id", "item_id", "est_items")
 
@@ -129,10 +143,12 @@ def approx_distinct_items_per_user(spark: SparkSession, tables_dir: str) -> Data
 # ---------------------------------------------------------------- dictionary
 
 def codebook_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The codebook resolved to one row per key (latest line wins)."""
     return lk.resolve_latest(table(spark, tables_dir, "codebook"), "key", "value", "line_no")
 
 
 def list_agg_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each key's non-NULL values joined by ',' in line order."""
     return agg.list_agg(table(spark, tables_dir, "codebook"), "key", "value", "line_no", "values")
 
 
@@ -150,34 +166,41 @@ def codebook_resolve(spark: SparkSession, tables_dir: str, buckets: int = 8) ->
 
 
 def codebook_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys whose lines disagree on the value, with line and value counts."""
     return lk.value_conflicts(table(spark, tables_dir, "codebook"), "key", "value")
 
 
 def lookup_default(spark: SparkSession, tables_dir: str, default: str = "unknown") -> DataFrame:
+    """Every coded value with its dictionary value, or ``default`` when no key matches."""
     values = table(spark, tables_dir, "coded_values")
     return lk.lookup_default(values, "a", codebook_dictionary(spark, tables_dir), default)
 
 
 def decoded_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Input rows per decoded value, the default included."""
     return agg.count_by(lookup_default(spark, tables_dir).select("decoded"), "decoded", "count")
 
 
 # ---------------------------------------------------------------- JSON payloads
 
 def payloads_with_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """payloads with ``_f``: JSON validation and the item_id / tag fields."""
     rows = spread(table(spark, tables_dir, "payloads"))
     return with_payload_fields(rows, "contentstr", PAYLOAD_KEYS, "_f")
 
 
 def valid_payloads(df: DataFrame) -> DataFrame:
+    """Rows whose payload is a JSON object."""
     return df.where(F.col("_f.reason").isNull())
 
 
 def quarantined_payloads(df: DataFrame) -> DataFrame:
+    """Rows whose payload is not a JSON object, with the reason."""
     return df.where(F.col("_f.reason").isNotNull()).select("id", "contentstr", F.col("_f.reason").alias("reason"))
 
 
 def json_attrs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid payload's item_id / tag attribute map (present keys only)."""
     valid = valid_payloads(payloads_with_fields(spark, tables_dir))
     return valid.select("id", attribute_map(F.col("_f"), PAYLOAD_KEYS).alias("content"))
 
@@ -203,6 +226,7 @@ def attr_filter(df: DataFrame, required: str, key: str, value: str) -> DataFrame
 
 
 def json_attr_filter(spark: SparkSession, tables_dir: str, value: str = "b") -> DataFrame:
+    """Ids of payloads with an item_id key and the JSON string ``value`` as tag."""
     return attr_filter(payloads_with_fields(spark, tables_dir), "item_id", "tag", value).select("id")
 
 
@@ -214,6 +238,7 @@ def payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payload_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid payloads per tag attribute (NULL for a missing or null tag)."""
     valid = valid_payloads(payloads_with_fields(spark, tables_dir))
     return agg.count_by(valid.select(F.col("_f.tag_text").alias("tag")), "tag", "count")
 
@@ -230,15 +255,18 @@ def decode_messages(records: DataFrame) -> DataFrame:
 
 
 def decoded_columns() -> list:
+    """a (string or JSON text) and b (32-bit integer literal) from ``_f``."""
     return [F.col("_f.a_text").alias("a"), F.col("_f.b_int").alias("b")]
 
 
 def source_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The source topic's records, spread over the cores when the input is small."""
     records = table(spark, tables_dir, "topic_messages").where(F.col("topic") == F.lit(SOURCE_TOPIC))
     return spread(records)
 
 
 def topic_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decodable source_topic records as (partition, offset, a, b)."""
     decoded = decode_messages(source_records(spark, tables_dir))
     return decoded.where(F.col("_f.reason").isNull()).select("partition", "offset", *decoded_columns())
 
@@ -250,6 +278,7 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
 
 
 def topic_dead_letter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write undecodable source_topic records with a reason to a dead-letter table."""
     out = f"{run_dir(spark, 'topic_dead_letter')}/dead_letters"
     dead_letters(decode_messages(source_records(spark, tables_dir))).write.parquet(out)
     return spark.read.parquet(out)
@@ -274,6 +303,7 @@ def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _table_name(prefix: str) -> str:
+    """A catalog table name that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 

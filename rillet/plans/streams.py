@@ -72,6 +72,7 @@ def generate_stream(spark: SparkSession, tables_dir: str, seed: int = 42) -> Dat
 # ---------------------------------------------------------------- running aggregates
 
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running word counts over the words table read as a stream; the final counts per word."""
     work = run_dir(spark, "stream_word_count")
     jobs.running_counts(spark, table_stream(spark, tables_dir, "words"), "word",
                         f"{work}/changelog", f"{work}/checkpoint")
@@ -80,6 +81,7 @@ def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_top3_lists(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Per-user top-k item lists maintained over a user_behavior stream; the final lists."""
     work = run_dir(spark, "stream_top3_lists")
     jobs.running_top_k_lists(spark, table_stream(spark, tables_dir, "user_behavior"), "user_id", "score",
                              "item_id", k, "last_3_views", f"{work}/changelog", f"{work}/checkpoint")
@@ -96,6 +98,7 @@ def source_topic(tables_dir: str) -> topics.TopicSpec:
 
 
 def _relay(spark: SparkSession, tables_dir: str, job: str, dedupe: bool, offsets: bool):
+    """Run the relay over the captured source topic into a fresh run folder."""
     work = run_dir(spark, job)
     outputs = jobs.TopicOutputs(sink=topics.TopicSpec(topic=SINK_TOPIC, folder=f"{work}/sink_topic"),
                                 dead_letters=f"{work}/dead_letters")
@@ -107,6 +110,7 @@ def _relay(spark: SparkSession, tables_dir: str, job: str, dedupe: bool, offsets
 
 
 def published(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages published to a folder topic (one sub-folder per micro-batch)."""
     schema = "key BINARY, value STRING, headers ARRAY<STRUCT<key: STRING, value: BINARY>>"
     return sinks.BatchFolder(folder).read(spark, schema)
 
@@ -118,6 +122,7 @@ def topic_relay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def header(name: str):
+    """Text value of the named message header."""
     hit = F.filter(F.col("headers"), lambda h: h["key"] == F.lit(name))
     return F.element_at(hit, 1)["value"].cast("string")
 

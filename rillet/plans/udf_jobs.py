@@ -22,6 +22,7 @@ from .inputs import table
 
 
 def _reject_constant(name):
+    """parse_constant hook: NaN and Infinity are not JSON."""
     raise ValueError(f"not JSON: {name}")
 
 
@@ -56,6 +57,7 @@ def add(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def parsed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """payloads with ``_r``: the user's parse result or its error."""
     parse = udfs.scalar(parse_payload, "map<string,string>")
     rows = spread(table(spark, tables_dir, "payloads"))
     return rows.withColumn("_r", parse(F.col("contentstr")))
@@ -75,6 +77,7 @@ def udf_scalar_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def udf_vectorized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """a, b and c from the user's vectorised sum."""
     add_udf = udfs.vectorized(add, "long")
     pairs = table(spark, tables_dir, "number_pairs")
     return pairs.select("a", "b", add_udf("a", "b").alias("c"))
