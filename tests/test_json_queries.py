@@ -212,3 +212,9 @@ def _canon(v):
         return json.dumps(json.loads(v), sort_keys=True)
     except ValueError:
         return v
+
+
+def test_python_fallback_runs_once_per_row(spark):
+    plan = batch.json_attr_filter(spark, tables("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert plan.count("parseJson") == 1
