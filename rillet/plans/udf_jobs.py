@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import side_dictionary, udfs
 from ..functions.json_fields import compact_json, utf8_safe
 from ..operators.parallelism import spread
+from ..workspace import run_dir
 from .inputs import table
 
 
@@ -64,16 +65,31 @@ def parsed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def udf_scalar_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Payloads parsed by the user's function; rows it rejects are left out."""
-    parsed = parsed_payloads(spark, tables_dir)
-    return parsed.where(F.col("_r.error").isNull()).select(
-        "id", F.col("_r.value").alias("content"))
+    """Payloads parsed by the user's function; rows it rejects go to a quarantine table.
+
+    The function runs once per row: the parsed rows are kept (memory and
+    disk) while the valid rows and the rejects are written to their own
+    tables in the run folder; the valid table is returned.
+    """
+    work = run_dir(spark, "udf_scalar_map")
+    parsed = parsed_payloads(spark, tables_dir).persist()
+    try:
+        parsed.where(F.col("_r.error").isNull()).select("id", F.col("_r.value").alias("content")) \
+              .write.parquet(f"{work}/parsed")
+        rejects(parsed).write.parquet(f"{work}/quarantine")
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(f"{work}/parsed")
+
+
+def rejects(parsed: DataFrame) -> DataFrame:
+    """Rows the user's function raised on, with the error text."""
+    return parsed.where(F.col("_r.error").isNotNull()).select("id", "contentstr", F.col("_r.error").alias("error"))
 
 
 def udf_scalar_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine for ``udf_scalar_map``: rows the function could not parse, with its error."""
-    parsed = parsed_payloads(spark, tables_dir)
-    return parsed.where(F.col("_r.error").isNotNull()).select("id", "contentstr", F.col("_r.error").alias("error"))
+    return rejects(parsed_payloads(spark, tables_dir))
 
 
 def udf_vectorized(spark: SparkSession, tables_dir: str) -> DataFrame:
