@@ -68,23 +68,38 @@ def approx_distinct_by(df: DataFrame, keys, col: str, name: str = "distinct", lg
 
 
 def frequent_items(df: DataFrame, col: str, support: float, name: str = "est_count",
-                   max_items_tracked: int = 10_000) -> DataFrame:
-    """Values occurring in at least ``support`` of the non-NULL rows, with estimated counts.
+                   max_items_tracked: int = 10_000, exact: bool = True) -> DataFrame:
+    """Values occurring in at least ``support`` of the non-NULL rows, with their counts.
 
-    One pass with a mergeable frequent-items sketch (``approx_top_k``), whose
+    Pass 1 runs a mergeable frequent-items sketch (``approx_top_k``), whose
     memory is bounded by ``max_items_tracked`` whatever the number of
     distinct values.  Its count error is at most about
-    ``3.5 / max_items_tracked`` of the rows (0.035% by default).  A value is
-    reported when its estimate reaches ``support`` minus the larger of that
-    error and 5% of ``support``: every value at or above ``support`` is
-    reported, and none below 90% of it.
+    ``3.5 / max_items_tracked`` of the rows (0.035% by default), so every
+    value at or above ``support`` has an estimate above
+    ``support - max(error, 5% of support)``; those candidates (at most
+    ``2 / support`` of them) are kept.
+
+    With ``exact`` (the default) pass 2 counts only the candidates - a
+    broadcast semi-join of at most ``2 / support`` values, then a grouped
+    count over at most that many groups - and keeps the values whose exact
+    count reaches ``support``.  Without it the sketch estimates are returned
+    for the candidates.
     """
     k = max(1, int(2 / support))
     err = 3.5 / max_items_tracked
     cutoff = support - max(err, support * 0.05)
-    summary = df.where(F.col(col).isNotNull()).agg(
+    values = df.where(F.col(col).isNotNull())
+    summary = values.agg(
         F.expr(f"approx_top_k(`{col}`, {k}, {max_items_tracked})").alias("_top"),
         F.count(F.lit(1)).alias("_n"))
     exploded = summary.select(F.explode("_top").alias("_t"), "_n")
-    return (exploded.where(F.col("_t.count") >= F.lit(cutoff) * F.col("_n"))
-                    .select(F.col("_t.item").alias(col), F.col("_t.count").cast("long").alias(name)))
+    candidates = (exploded.where(F.col("_t.count") >= F.lit(cutoff) * F.col("_n"))
+                          .select(F.col("_t.item").alias(col), F.col("_t.count").cast("long").alias(name), "_n"))
+    if not exact:
+        return candidates.drop("_n")
+    # At most k candidates (each value once), so the broadcast side has a fixed size
+    # bound; the sketch runs once and its candidates feed both the count and the cut.
+    counted = (values.join(F.broadcast(candidates.select(col, "_n")), col)
+                     .groupBy(col, "_n").agg(F.count(F.lit(1)).alias("_exact")))
+    return (counted.where(F.col("_exact") >= F.lit(support) * F.col("_n"))
+                   .select(col, F.col("_exact").alias(name)))
