@@ -7,6 +7,8 @@ map task, not one record per row.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,5 +103,6 @@ def frequent_items(df: DataFrame, col: str, support: float, name: str = "est_cou
     # bound; the sketch runs once and its candidates feed both the count and the cut.
     counted = (values.join(F.broadcast(candidates.select(col, "_n")), col)
                      .groupBy(col, "_n").agg(F.count(F.lit(1)).alias("_exact")))
-    return (counted.where(F.col("_exact") >= F.lit(support) * F.col("_n"))
+    share = F.lit(Decimal(repr(support))).cast("decimal(38,18)")
+    return (counted.where(F.col("_exact") >= share * F.col("_n"))
                    .select(col, F.col("_exact").alias(name)))

@@ -95,3 +95,8 @@ TABLE_LIKE = "SELECT order_number, price, buyer, order_time FROM buyer_orders"
 CSV_SINK = "SELECT id, data FROM random_rows"
 
 ADD_IN_SQL = "SELECT CAST(a AS BIGINT) + CAST(b AS BIGINT) AS c FROM number_pairs"
+
+APPROX_TOP_WORDS = """
+SELECT word, count(*) AS est_count FROM words WHERE word IS NOT NULL GROUP BY word
+HAVING count(*) >= 0.01 * (SELECT count(word) FROM words)
+"""
