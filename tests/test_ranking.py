@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rillet.operators import lookup as lk
@@ -117,3 +119,32 @@ def test_hot_key_numbering_with_two_key_columns(spark):
     plain = rk.rank_within(df, ["a", "b"], order, hot_key_rows=None)
     split = rk.rank_within(df, ["a", "b"], order, hot_key_rows=50)
     assert_same_rows(spark_rows(split), spark_rows(plain))
+
+
+def _brute_force_numbers(rows):
+    """Row numbers per user by sorting in Python: score desc NULLs last, item asc NULLs last."""
+    from collections import Counter, defaultdict
+
+    groups = defaultdict(list)
+    for u, i, s in rows:
+        groups[u].append((u, i, s))
+
+    def key(r):
+        _u, i, s = r
+        return (s is None, -(s or 0), i is None, i or 0)
+
+    out = Counter()
+    for members in groups.values():
+        for n, r in enumerate(sorted(members, key=key), start=1):
+            out[r + (n,)] += 1
+    return out
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from([None, 1, 2, 3]), st.one_of(st.none(), st.integers(0, 4)),
+                          st.one_of(st.none(), st.integers(-2, 2))), max_size=60),
+       st.integers(1, 20))
+def test_rank_within_matches_brute_force(spark, rows, threshold):
+    df = spark.createDataFrame(rows, "user_id BIGINT, item_id BIGINT, score BIGINT").repartition(3)
+    got = spark_rows(rk.rank_within(df, "user_id", rk.score_order("score", ["item_id"]), hot_key_rows=threshold))
+    assert got == _brute_force_numbers(rows)
