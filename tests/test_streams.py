@@ -155,3 +155,24 @@ def test_sql_function_sums_print_once_across_restarts(spark):
     assert lines == sorted(["+I(2147483648)", "+I(3)", "+I(null)", "+I(-2147483649)", "+I(3)"])
     got = sorted((r.v for r in printed_values(spark, f"{base}/out").collect()), key=str)
     assert got == sorted(["2147483648", "3", None, "-2147483649", "3"], key=str)
+
+
+def test_payload_ingest_resumes_without_repeats(spark):
+    base = fresh(spark)
+    src = f"{base}/json"
+    schema = "id BIGINT, contentstr STRING"
+    files.write_json_lines(spark.createDataFrame([(1, '{"item_id":1,"tag":"a"}'), (2, "42")], schema),
+                           f"{src}/part1")
+
+    def run():
+        stream = spark.readStream.schema(schema).json(f"{src}/*")
+        jobs.ingest_payloads(stream, f"{base}/table", f"{base}/quarantine", f"{base}/cp")
+        table = sinks.BatchFolder(f"{base}/table").read(spark, "id BIGINT, item_id STRING, tag STRING")
+        quarantine = sinks.BatchFolder(f"{base}/quarantine").read(spark, "id BIGINT, contentstr STRING, reason STRING")
+        return sorted(r.id for r in table.collect()), sorted(r.id for r in quarantine.collect())
+
+    assert run() == ([1], [2])
+    files.write_json_lines(spark.createDataFrame([(3, '{"tag":"b"}'), (1, '{"item_id":1,"tag":"a"}')], schema),
+                           f"{src}/part2")
+    assert run() == ([1, 1, 3], [2])
+    assert run() == ([1, 1, 3], [2])
