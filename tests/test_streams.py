@@ -176,3 +176,21 @@ def test_payload_ingest_resumes_without_repeats(spark):
                            f"{src}/part2")
     assert run() == ([1, 1, 3], [2])
     assert run() == ([1, 1, 3], [2])
+
+
+def test_ingest_records_once_per_identity_across_restarts(spark):
+    base = fresh(spark)
+    src = f"{base}/topic"
+    # made-up broker records: offset 0 delivered in both runs, one empty value, one NULL value
+    add_parquet(spark, [record(0, 0, b'{"a":"x","b":1}'), record(0, 1, b""), record(1, 0, None)],
+                topics.RECORD_SCHEMA, src, "part1")
+    spec = topics.TopicSpec(topic="source_topic", folder=src)
+    jobs.ingest_records(spark, topics.read_topic(spark, spec), f"{base}/table", f"{base}/dead", f"{base}/cp")
+    add_parquet(spark, [record(0, 0, b'{"a":"x","b":1}'), record(0, 2, b'{"a":"y","b":2147483648}')],
+                topics.RECORD_SCHEMA, src, "part2")
+    jobs.ingest_records(spark, topics.read_topic(spark, spec), f"{base}/table", f"{base}/dead", f"{base}/cp")
+    table = sinks.BatchFolder(f"{base}/table").read(
+        spark, "partition INT, offset BIGINT, timestamp TIMESTAMP_NTZ, a STRING, b INT")
+    assert sorted((r.partition, r.offset, r.a, r.b) for r in table.collect()) == [(0, 0, "x", 1), (0, 2, "y", None)]
+    dead = sinks.BatchFolder(f"{base}/dead").read(spark, "partition INT, offset BIGINT, reason STRING, value BINARY")
+    assert [(r.partition, r.offset, r.reason) for r in dead.collect()] == [(0, 1, "empty")]
