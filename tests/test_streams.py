@@ -194,3 +194,26 @@ def test_ingest_records_once_per_identity_across_restarts(spark):
     assert sorted((r.partition, r.offset, r.a, r.b) for r in table.collect()) == [(0, 0, "x", 1), (0, 2, "y", None)]
     dead = sinks.BatchFolder(f"{base}/dead").read(spark, "partition INT, offset BIGINT, reason STRING, value BINARY")
     assert [(r.partition, r.offset, r.reason) for r in dead.collect()] == [(0, 1, "empty")]
+
+
+def test_decode_and_print_resumes(spark):
+    from rillet.operators import lookup as lk
+
+    base = fresh(spark)
+    src = f"{base}/values"
+    lines = spark.createDataFrame([(1, "dog", "cat"), (2, "fox", None), (3, "dog", "wolf")],
+                                  "line_no BIGINT, key STRING, value STRING")
+    dictionary = lk.resolve_latest(lines)
+    add_parquet(spark, [("dog",), (None,)], "a STRING", src, "part1")
+
+    def run():
+        stream = spark.readStream.schema("a STRING").parquet(src)
+        jobs.decode_and_print(stream, "a", dictionary, f"{base}/printed", f"{base}/table", f"{base}/cp")
+        printed = sorted(r.value for r in spark.read.text(f"{base}/printed").collect())
+        table = sorted((r.a for r in sinks.BatchFolder(f"{base}/table").read(spark, "a STRING").collect()), key=str)
+        return printed, table
+
+    assert run() == (["+I(unknown)", "+I(wolf)"], ["unknown", "wolf"])
+    add_parquet(spark, [("fox",), ("Dog",)], "a STRING", src, "part2")
+    assert run() == (sorted(["+I(unknown)", "+I(wolf)", "+I(null)", "+I(unknown)"]),
+                     sorted(["unknown", "wolf", None, "unknown"], key=str))
