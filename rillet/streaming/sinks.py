@@ -19,8 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sources.files import csv_write_options
-
 BATCH_COLUMN = "batch_id"
 
 
@@ -48,10 +46,6 @@ def text_folder(path: str) -> BatchFolder:
     return BatchFolder(path, "text")
 
 
-def csv_folder(path: str, null_text: str = "") -> BatchFolder:
-    return BatchFolder(path, "csv", csv_write_options(null_text))
-
-
 def fan_out(outputs: Sequence[tuple[BatchFolder, Callable[[DataFrame], DataFrame]]],
             prepare: Callable[[DataFrame], DataFrame] | None = None):
     """A foreachBatch function writing one micro-batch to several folders.

@@ -41,17 +41,3 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/rillet/{job}/{uuid.uuid4().hex}"
 
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write into the shared folder.
-
-    ``SparkContext.setCheckpointDir`` is only called when the context has no
-    reliable checkpoint folder yet.
-    """
-    sc = spark.sparkContext
-    try:
-        current = sc.getCheckpointDir()
-    except Exception:
-        current = None
-    if not current:
-        sc.setCheckpointDir(f"{shared_dir(spark)}/rillet/_rdd_checkpoints")
