@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Inputs with fewer splits than this (and than the cluster's cores) are
+# spread before CPU-heavy work; larger inputs are never reshuffled.
+MAX_SPREAD_PARTITIONS = 64
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores before CPU-heavy per-row work, when it has fewer splits.
+
+def spread(df: DataFrame, max_partitions: int = MAX_SPREAD_PARTITIONS) -> DataFrame:
+    """Spread a small scan over more tasks before CPU-heavy per-row work.
 
     Large inputs already arrive in many splits (one per file block or row
-    group) and are returned untouched; a small input stored as a single
-    split would otherwise be parsed by one task.  The check reads only the
-    planned partition count, not the data.
+    group) and are returned untouched, so no large input is ever shuffled
+    for this; a small input stored as one or a few splits would otherwise be
+    parsed by that many tasks.  The target is the smaller of the cluster's
+    cores and ``max_partitions``.  The check reads only the planned
+    partition count, not the data.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -19,6 +25,7 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the input as it is.
         return df
-    if splits >= cores:
+    target = min(cores, max_partitions)
+    if splits >= target:
         return df
-    return df.repartition(cores)
+    return df.repartition(target)
