@@ -148,3 +148,13 @@ def test_rank_within_matches_brute_force(spark, rows, threshold):
     df = spark.createDataFrame(rows, "user_id BIGINT, item_id BIGINT, score BIGINT").repartition(3)
     got = spark_rows(rk.rank_within(df, "user_id", rk.score_order("score", ["item_id"]), hot_key_rows=threshold))
     assert got == _brute_force_numbers(rows)
+
+
+def test_lookup_checks_bytes_as_well_as_rows(spark):
+    values = spark.createDataFrame([("a",)], "a STRING")
+    dictionary = spark.createDataFrame([("a", "x" * 1000)], "key STRING, value STRING")
+    small = lk.lookup_default(values, "a", dictionary, "unknown", max_broadcast_bytes=10_000)
+    big = lk.lookup_default(values, "a", dictionary, "unknown", max_broadcast_bytes=100)
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" not in big._jdf.queryExecution().sparkPlan().toString()
+    assert big.first().decoded == "x" * 1000
