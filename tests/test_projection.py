@@ -34,3 +34,13 @@ def test_filter_pushes_to_the_scan(spark):
 def test_computed_column_keeps_input_columns_first(spark):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     assert batch.computed_column(spark, tables_dir).columns == ["user_id", "item_id", "score", "item_text"]
+
+
+def test_scans_read_only_needed_columns(spark):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    lookup_plan = batch.decoded_value_counts(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<a:string>" in lookup_plan
+    words_plan = batch.top_words(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(word)]" in words_plan
+    topk_plan = batch.top_k_per_group(spark, tables_dir)._jdf.queryExecution().sparkPlan().toString()
+    assert topk_plan.count("WindowGroupLimit") == 2
