@@ -23,7 +23,7 @@ from .udf_jobs import add
 SOURCE_TOPIC = "source_topic"
 SINK_TOPIC = "sink_topic"
 GROUP_ID = "test_group"
-PRINT_PATTERN = r"^\+I\((.*)\)$"
+PRINT_PATTERN = r"(?s)^\+I\((.*)\)$"
 
 
 def printed_values(spark: SparkSession, folder: str) -> DataFrame:
