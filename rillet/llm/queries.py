@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import table
 from .exact_dedup import exact_duplicates
 from .line_dedup import drop_repeated_lines
+from .piece_tokenizer import encode_and_decode
 
 
 def exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,3 +25,12 @@ def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop lines of 40 or more characters that five or more documents hold, save in the newest document."""
     found = drop_repeated_lines(table(spark, tables_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def sentencepiece(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document with the 32k piece vocabulary in TOKENIZER_DIR and decode it again."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = encode_and_decode(table(spark, tables_dir, "documents"), model)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return found.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
