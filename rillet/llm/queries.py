@@ -11,6 +11,7 @@ from .common import table
 from .exact_dedup import exact_duplicates
 from .line_dedup import drop_repeated_lines
 from .piece_tokenizer import encode_and_decode
+from .warc import archive_pages
 
 
 def exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,3 +35,10 @@ def sentencepiece(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return found.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def warc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page as a WARC record and list the captures read back from the archives."""
+    found = archive_pages(table(spark, tables_dir, "pages"))
+    return found.select(F.col("id").alias("page_id"), F.col("bytes").alias("payload_bytes"),
+                        F.col("digest").alias("payload_digest"), "record_type", "refers_to")
