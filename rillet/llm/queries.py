@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from .common import table
 from .exact_dedup import exact_duplicates
 from .line_dedup import drop_repeated_lines
+from .near_dedup import near_duplicates
 from .piece_tokenizer import encode_and_decode
 from .warc import archive_pages
 
@@ -42,3 +43,10 @@ def warc(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = archive_pages(table(spark, tables_dir, "pages"))
     return found.select(F.col("id").alias("page_id"), F.col("bytes").alias("payload_bytes"),
                         F.col("digest").alias("payload_digest"), "record_type", "refers_to")
+
+
+def near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose sets of word pairs are at least 80% alike; the smallest id of a group stays."""
+    found = near_duplicates(table(spark, tables_dir, "documents"), shingle=2, percent=80)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))
