@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import table
+from .decontaminate import find_items
 from .exact_dedup import exact_duplicates
 from .line_dedup import drop_repeated_lines
 from .near_dedup import near_duplicates
+from .passage_dedup import repeated_passages
 from .piece_tokenizer import encode_and_decode
 from .warc import archive_pages
 
@@ -50,3 +52,14 @@ def near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = near_duplicates(table(spark, tables_dir, "documents"), shingle=2, percent=80)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
                         (F.col("id") == F.col("component")).alias("kept"))
+
+
+def decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every occurrence of a benchmark item in a document, with up to 5% of its characters edited."""
+    found = find_items(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), "item_id", "edits", "start", "end")
+
+
+def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every repeated passage that goes from a document, with its place and the documents that keep it."""
+    return repeated_passages(table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
