@@ -14,6 +14,7 @@ from .line_dedup import drop_repeated_lines
 from .near_dedup import near_duplicates
 from .passage_dedup import repeated_passages
 from .piece_tokenizer import encode_and_decode
+from .suffix_dedup import drop_repeated_strings
 from .warc import archive_pages
 
 
@@ -63,3 +64,12 @@ def decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every repeated passage that goes from a document, with its place and the documents that keep it."""
     return repeated_passages(table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def suffix_array_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every byte of a 400-byte string that also starts anywhere else in the documents."""
+    found = drop_repeated_strings(table(spark, tables_dir, "documents"), length=400)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select(F.col("id").alias("doc_id"), (F.octet_length("kept") + removed).alias("n_bytes"),
+                        removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
