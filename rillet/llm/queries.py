@@ -4,20 +4,27 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import table
 from .decontaminate import find_items
 from .exact_dedup import exact_duplicates
+from .language import identify_languages, learn_languages
 from .line_dedup import drop_repeated_lines
 from .near_dedup import near_duplicates
 from .passage_dedup import repeated_passages
 from .piece_tokenizer import encode_and_decode
+from .quality import learn_quality, score_quality
 from .suffix_dedup import drop_repeated_strings
 from .warc import archive_pages
 
 
+def part_of(ident: Column, parts: int) -> Column:
+    """A stable part, 0 to parts - 1, for each id."""
+    return F.pmod(F.crc32(ident.cast("string").cast("binary")), F.lit(parts))
+
+
 def exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents with equal texts (A-Z in any case); the largest id of a group stays."""
     found = exact_duplicates(table(spark, tables_dir, "documents"), keep="last")
@@ -73,3 +80,23 @@ def suffix_array_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), (F.octet_length("kept") + removed).alias("n_bytes"),
                         removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's quality; a third of the documents is held out from learning."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    good = labels.where("quality = 1").select(F.col("doc_id").alias("id"))
+    held_out = part_of(F.col("doc_id"), 3) == 1
+    scorer = learn_quality(docs.where(~held_out), good)
+    return score_quality(docs, scorer).select(
+        F.col("id").alias("doc_id"), (part_of(F.col("id"), 3) == 1).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language from its text; a quarter of the documents is held out from learning."""
+    docs = table(spark, tables_dir, "documents")
+    network = learn_languages(docs.where(part_of(F.col("doc_id"), 4) != 2))
+    return identify_languages(docs, network).select(
+        F.col("id").alias("doc_id"), (part_of(F.col("id"), 4) == 2).alias("held_out"), F.col("lang").alias("lang_pred"),
+        "score")
