@@ -6,14 +6,12 @@ characters, truncation or trailing text).  ``with_object_fields`` validates the
 text and pulls chosen top-level keys out of it, telling a JSON null apart
 from an absent key, which ``from_json`` and ``get_json_object`` cannot.
 
-Most rows take a JVM-only path: ``try_parse_json`` (the strict Variant
-parser) plus a shape check on the text, proving that the object ends where
-the text ends.  The rare rows that this cannot settle (trailing text, deep
-nesting, repeated keys when the Variant parser rejects them, non-objects,
-malformed text, and requested values that are fractions, arrays or objects,
-whose Variant text would differ from their JSON spelling) are handed to an
-Arrow-batched pandas UDF running Python's strict ``json`` parser.  Only those
-rows carry text into Python; all other rows pass a NULL.
+Most rows take a JVM-only path through the strict Variant parser.  The rest
+(repeated keys when the parser rejects them, non-objects, malformed text, and
+requested values that are fractions, arrays or objects, whose Variant text
+would differ from their JSON spelling) are handed to an Arrow-batched pandas
+UDF running Python's strict ``json`` parser.  Only those rows carry text into
+Python; all other rows pass a NULL.
 
 For each requested key the result struct holds:
 
@@ -34,6 +32,8 @@ repeated key the last occurrence wins.
 from __future__ import annotations
 
 import json
+import re
+import uuid
 from collections.abc import Sequence
 
 import pandas as pd
@@ -43,16 +43,6 @@ from pyspark.sql import types as T
 
 from ..runtime import ensure_shipped
 
-# Regular expressions for the shape check.  None of them loops over a group,
-# so matching stays iterative (no deep regex recursion on long texts).
-ESCAPE = r"(?s)\\."                      # a backslash escape inside a string
-STRING_LITERAL = r'"[^"]*+"'              # a string once escapes are masked
-NON_BRACKETS = r"[^{}\[\]]+"
-INNERMOST_PAIR = r"\{\}|\[\]"
-OPENS_OBJECT = r"^[ \t\n\r]*+\{"
-CLOSES_OBJECT = r"\}[ \t\n\r]*+$"
-# Bracket nesting inside the top-level object that the shape check can prove.
-SHAPE_DEPTH = 6
 # Value kinds whose Variant text equals their JSON spelling (absent keys aside).
 JVM_TEXT_KINDS = ("STRING", "BIGINT", "BOOLEAN", "VOID")
 
@@ -90,16 +80,34 @@ def utf8_safe(text: str) -> str:
         return text.encode("utf-8", "replace").decode("utf-8")
 
 
+class Number(str):
+    """A JSON number with a fraction or exponent, in its own spelling after a mark."""
+
+
+_MARK = uuid.uuid4().hex  # no text contains it by chance, so marked numbers can be told from strings
+
+
+def parse_json(text: str):
+    """Strict ``json.loads`` that keeps the spelling of numbers."""
+    return json.loads(text, parse_constant=_reject_constant, parse_float=lambda n: Number(_MARK + n))
+
+
 def compact_json(value) -> str:
-    """Compact JSON spelling of a parsed value (no spaces, characters unescaped)."""
-    return utf8_safe(json.dumps(value, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
+    """Compact JSON spelling of a value from ``parse_json`` (no spaces, characters and numbers as written)."""
+    spelt = utf8_safe(json.dumps(value, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
+    return re.sub(f'"{_MARK}([^"]*)"', r"\1", spelt) if _MARK in spelt else spelt
+
+
+def value_text(value) -> str:
+    """A string as it is, any other value in compact JSON spelling."""
+    return utf8_safe(value) if isinstance(value, str) and not isinstance(value, Number) else compact_json(value)
 
 
 def classify_text(text: str, keys: Sequence[str]) -> tuple:
     """Python twin of the JVM path for one non-empty text: (reason, fields...)."""
     empty = (None,) * (5 * len(keys))
     try:
-        value = json.loads(text, parse_constant=_reject_constant)
+        value = parse_json(text)
     except (ValueError, RecursionError):
         return ("malformed",) + empty
     if not isinstance(value, dict):
@@ -111,8 +119,8 @@ def classify_text(text: str, keys: Sequence[str]) -> tuple:
             continue
         v = value[k]
         is_int = isinstance(v, int) and not isinstance(v, bool)
-        out += [True, v is None, isinstance(v, str),
-                None if v is None else (utf8_safe(v) if isinstance(v, str) else compact_json(v)),
+        out += [True, v is None, isinstance(v, str) and not isinstance(v, Number),
+                None if v is None else value_text(v),
                 v if is_int and INT32_MIN <= v <= INT32_MAX else None]
     return tuple(out)
 
@@ -140,35 +148,6 @@ def _python_fields(keys: Sequence[str]):
     return strict_json_fields.asNondeterministic()
 
 
-def _single_object(text: Column, parsed: Column) -> Column:
-    """True when the text is one JSON object with nothing after its closing brace.
-
-    Relies on ``parsed`` (the strict parser accepted a valid JSON value at
-    the start of the text).  A valid value ending in ``}`` is an object, so
-    when the first ``}`` of the text is its last non-blank character the
-    object spans the whole text - a cheap test that settles flat objects.
-
-    Otherwise escapes and string contents are masked out, leaving the
-    bracket skeleton; the object spans the whole text exactly when the
-    skeleton is ``{ B }`` with ``B`` well nested, which repeatedly deleting
-    innermost ``{}`` / ``[]`` pairs verifies up to ``SHAPE_DEPTH`` levels.
-    Deeper texts are not proven here and go to the exact path.
-    """
-    end = F.length(F.rtrim(text, F.lit(" \t\n\r")))
-    flat = F.instr(text, "}") == end
-    masked = F.regexp_replace(F.regexp_replace(text, ESCAPE, "_"), STRING_LITERAL, '""')
-    skeleton = F.regexp_replace(masked, NON_BRACKETS, "")
-    inner = F.substring(skeleton, F.lit(2), F.length(skeleton) - F.lit(2))
-    for _ in range(SHAPE_DEPTH):
-        inner = F.regexp_replace(inner, INNERMOST_PAIR, "")
-    nested = (F.startswith(skeleton, F.lit("{")) & F.endswith(skeleton, F.lit("}"))
-              & F.regexp_like(masked, F.lit(OPENS_OBJECT)) & F.regexp_like(masked, F.lit(CLOSES_OBJECT))
-              & (F.length(inner) == 0))
-    return (F.when(parsed.isNull(), F.lit(False))
-             .when(flat, F.lit(True))
-             .otherwise(F.coalesce(nested, F.lit(False))))
-
-
 def _path(key: str) -> str:
     return "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
 
@@ -184,8 +163,14 @@ def with_object_fields(df: DataFrame, text: str, keys: Sequence[str], out: str =
     """
     t = F.col(text)
     cols = df.columns
-    staged = df.withColumn("_json_v", F.try_parse_json(t))
-    staged = staged.withColumn("_json_shape", _single_object(t, F.col("_json_v")))
+    # The parser ignores what follows a complete value.  In an array whose second element is the text's
+    # own hash, that hash is found in second place only if the text is exactly one value.
+    digest = F.md5(t)
+    pair = F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"'), digest, F.lit('"]')))
+    staged = df.withColumn("_json_pair", pair)
+    staged = staged.withColumn("_json_v", F.when(F.try_variant_get("_json_pair", "$[1]", "string") == digest,
+                                                 F.try_variant_get("_json_pair", "$[0]", "variant")))
+    staged = staged.withColumn("_json_shape", F.startswith(F.schema_of_variant("_json_v"), F.lit("OBJECT")))
     for i, k in enumerate(keys):
         staged = staged.withColumn(f"_json_k{i}", F.try_variant_get(F.col("_json_v"), _path(k), "variant"))
     for i, _k in enumerate(keys):

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import csv
 import os
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -45,11 +46,13 @@ def load(path: str) -> dict:
 def ship(spark: SparkSession, archive: str) -> str:
     """Add the archive, and this package with the decoder's module, to the job.
 
-    Returns the name workers resolve the archive by.
+    Returns the name workers resolve the archive by; it is new for each call,
+    so archives with the same file name keep their own dictionaries.
     """
     ensure_shipped(spark)
-    spark.sparkContext.addArchive(archive)
-    return os.path.basename(archive)
+    name = f"dictionary-{uuid.uuid4().hex}"
+    spark.sparkContext.addArchive(f"{archive}#{name}")
+    return name
 
 
 def decoder(archive_name: str, member: str, default: str = "unknown"):

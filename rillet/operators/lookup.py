@@ -10,12 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Dictionaries up to this many entries and bytes are broadcast to every task;
-# larger ones fall back to a shuffle join (with adaptive skew splitting).
-DEFAULT_BROADCAST_ROWS = 2_000_000
-DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def resolve_latest(lines: DataFrame, key: str = "key", value: str = "value", order: str = "line_no") -> DataFrame:
@@ -39,39 +33,17 @@ def value_conflicts(lines: DataFrame, key: str = "key", value: str = "value") ->
                  .where(F.col("n_values") >= 2))
 
 
-def checked_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                      max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Mark ``small`` for broadcast only when it is proven small enough.
-
-    One aggregate over the (already reduced) side measures its rows and the
-    bytes of its text and binary values (8 bytes for any other value); only
-    those two numbers reach the driver.  Above either limit the side is
-    returned as is and Spark shuffles both sides instead.
-    """
-    sizes = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
-             if isinstance(f.dataType, (T.StringType, T.BinaryType)) else F.lit(8)
-             for f in small.schema.fields]
-    row_bytes = sizes[0]
-    for size in sizes[1:]:
-        row_bytes = row_bytes + size
-    stats = small.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes.cast("long")).alias("bytes")).first()
-    rows, size = stats["rows"], stats["bytes"] or 0
-    return F.broadcast(small) if rows <= max_rows and size <= max_bytes else small
-
-
 def lookup_default(df: DataFrame, col: str, dictionary: DataFrame, default: str = "unknown",
-                   key: str = "key", value: str = "value", out: str = "decoded",
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                   max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+                   key: str = "key", value: str = "value", out: str = "decoded") -> DataFrame:
     """Add ``out``: the dictionary value of ``col``, or ``default`` when no key matches.
 
     ``dictionary`` must hold one row per key (see ``resolve_latest``).  A
     matched key with a NULL value decodes to NULL; a NULL input never
-    matches and decodes to the default.  The row count is preserved.
+    matches and decodes to the default.  The row count is preserved.  Spark picks
+    the join by the dictionary's measured size.
     """
     side = dictionary.select(F.col(key).alias("_dict_key"), F.col(value).alias("_dict_value"),
                              F.lit(True).alias("_dict_hit"))
-    side = checked_broadcast(side, max_broadcast_rows, max_broadcast_bytes)
     joined = df.join(side, df[col] == side["_dict_key"], "left")
     decoded = F.when(F.col("_dict_hit"), F.col("_dict_value")).otherwise(F.lit(default))
     return joined.select(*[df[c] for c in df.columns], decoded.alias(out))

@@ -1,15 +1,13 @@
 """Row numbering and top-k selection within groups.
 
-``rank_within`` numbers every row of a group.  A plain window shuffles all
-rows of a key into one task, so a key that holds a large share of the table
-(one user with a third of all rows, say) would serialise the job.  Keys
-above ``hot_key_rows`` rows (found by a partial aggregate over the key
-columns; at most ``max_hot_keys`` of them) are numbered differently: their rows
-are range-partitioned on ``(key, order)`` so one key spreads over many
-tasks, each task numbers its slice locally, and a small per-slice offset
-table (at most ``hot keys + partitions`` rows) turns local positions into
-exact group row numbers.  Cold keys keep the ordinary hash-partitioned
-window.
+``rank_within`` numbers every row of a group.  A plain window would send all
+rows of a key to one task, so the rows are dealt out by key and slice: cut
+points taken once from the score and the first tie-break column give every
+row a slice from its own values, and slices follow the ranking order.  Rows
+are numbered inside their slice, and the slice's offset, a running sum of row
+counts, is added.  A cut point is a slice of its own, which the tie-break
+column divides further, so many equal scores do not pile up either.  All keys
+take this path, whatever their size.
 
 ``top_k`` and ``top_k_list`` keep at most k rows per key.  Spark plans a
 ``row_number() <= k`` filter as a ``WindowGroupLimit`` on both sides of the
@@ -20,17 +18,13 @@ input never reaches a reducer.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Keys with more rows than this are numbered with range partitioning.
-DEFAULT_HOT_KEY_ROWS = 1_000_000
-# At most this many keys take the range-partitioned path; the list comes
-# back to the driver as a filter, so its size is bounded by construction.
-DEFAULT_MAX_HOT_KEYS = 10_000
-
-_POSITION_BITS = 33  # monotonically_increasing_id: partition id << 33 | position
+# Slices per ranking column; a key with a share of 1/n of all rows is cut about CUTS/n times.
+CUTS = 32
 
 
 def _as_list(cols) -> list:
@@ -48,103 +42,37 @@ def score_order(score: str, tie_break: Sequence[str] = ()) -> list[Column]:
     return [F.col(score).desc_nulls_last()] + [F.col(t).asc_nulls_last() for t in tie_break]
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    cond = None
-    for lc, rc in pairs:
-        c = left[lc].eqNullSafe(right[rc])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def hot_keys(df: DataFrame, keys: Sequence[str], hot_key_rows: int,
-             max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """Keys holding more than ``hot_key_rows`` rows, the largest first.
-
-    Partial aggregation keeps the count cheap even for skewed keys; the
-    result never exceeds ``max_hot_keys`` rows, which is what makes it safe
-    to broadcast.
-    """
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-              .where(F.col("_rows") > F.lit(hot_key_rows))
-              .orderBy(F.col("_rows").desc())
-              .limit(max_hot_keys)
-              .select(*keys))
-
-
-def _window_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("long"))
+def _slice(column: str, cuts: list) -> Column:
+    """Position of a value among the cut points: odd at a cut point, even between two."""
+    steps = [F.when(F.col(column) > cut, 2).when(F.col(column) == cut, 1).otherwise(0) for cut in cuts]
+    return reduce(Column.__add__, steps, F.lit(0))
 
 
-def _range_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
-    """Exact group row numbers for rows of a few very large keys.
+def rank_within(df: DataFrame, keys, score: str, tie_break: Sequence[str] = (), name: str = "row_num") -> DataFrame:
+    """Number each group's rows 1, 2, 3... by ``score_order(score, tie_break)``; every input row is kept.
 
-    The rows are range partitioned and sorted on (keys, order), so each key
-    covers a contiguous run of partitions.  ``monotonically_increasing_id``
-    taken after the sort encodes (partition, position); per (partition, key)
-    we keep the first position and the row count, and a running sum of the
-    counts over earlier partitions gives each slice its offset.
+    ``name`` is a 64-bit integer.  NULL keys form one group.  ``score`` and the
+    first tie-break column must be numbers, dates or times.
     """
-    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    tagged = (df.repartitionByRange(*sort_cols)
-                .sortWithinPartitions(*sort_cols)
-                .withColumn("_mid", F.monotonically_increasing_id())
-                .withColumn("_part", F.shiftright(F.col("_mid"), _POSITION_BITS)))
-    seg_keys = [f"_seg_k{i}" for i in range(len(keys))]
-    segments = (tagged.groupBy("_part", *keys)
-                      .agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")))
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    segments = (segments.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-                        .select(F.col("_part").alias("_seg_part"),
-                                *[F.col(k).alias(s) for k, s in zip(keys, seg_keys)],
-                                "_first", "_before"))
-    on = (tagged["_part"] == segments["_seg_part"]) & _null_safe_on(tagged, segments, list(zip(keys, seg_keys)))
-    # A key range covers at most (hot keys + partitions) slices: bounded, so broadcast.
-    joined = tagged.join(F.broadcast(segments), on, "inner")
-    numbered = joined.withColumn(
-        name, (F.col("_before") + (F.col("_mid") - F.col("_first")) + F.lit(1)).cast("long"))
-    return numbered.select(*df.columns, name)
-
-
-def rank_within(df: DataFrame, keys, order: Sequence[Column], name: str = "row_num",
-                hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
-                max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """Number each group's rows 1, 2, 3... in ``order``; every input row is kept.
-
-    ``name`` is a 64-bit integer.  NULL keys form one group.  Keys holding
-    more than ``hot_key_rows`` rows are found first (one aggregate over the
-    key columns; at most ``max_hot_keys`` of them come back to the driver)
-    and numbered with range partitioning; with none, the plan is the plain
-    window.  Pass ``hot_key_rows=None`` to skip the check.
-    """
-    keys = [k for k in _as_list(keys)]
-    order = [_col(o) for o in _as_list(order)]
-    if hot_key_rows is None:
-        return _window_number(df, keys, order, name)
-    hot = [tuple(r) for r in hot_keys(df, keys, hot_key_rows, max_hot_keys).collect()]
-    if not hot:
-        return _window_number(df, keys, order, name)
-    if len(keys) == 1:
-        # Plain IN / NOT IN / IS NULL predicates, so the split reaches the scan as pushed filters.
-        values = [h[0] for h in hot if h[0] is not None]
-        key = F.col(keys[0])
-        listed = key.isin(values) if values else F.lit(False)
-        unlisted = ~key.isin(values) if values else F.lit(True)
-        if len(values) < len(hot):
-            hot_rows = df.where(listed | key.isNull())
-            cold_rows = df.where(unlisted & key.isNotNull())
-        else:
-            hot_rows = df.where(listed)
-            cold_rows = df.where(unlisted | key.isNull())
-    else:
-        hot_names = [f"_hot_k{i}" for i in range(len(keys))]
-        schema = df.select(*[F.col(k).alias(h) for k, h in zip(keys, hot_names)]).schema
-        hot_df = df.sparkSession.createDataFrame(hot, schema)
-        on = _null_safe_on(df, hot_df, list(zip(keys, hot_names)))
-        cold_rows = df.join(F.broadcast(hot_df), on, "left_anti")
-        hot_rows = df.join(F.broadcast(hot_df), on, "left_semi")
-    return _window_number(cold_rows, keys, order, name).unionByName(
-        _range_number(hot_rows, keys, order, name))
+    keys, order = _as_list(keys), score_order(score, tie_break)
+    ranked = [score, *tie_break[:1]]
+    shares = [i / CUTS for i in range(1, CUTS)]
+    found = df.agg(*(F.percentile_approx(c, shares).alias(f"c{n}") for n, c in enumerate(ranked))).first()
+    cuts = [sorted(set(values or ())) for values in found]
+    # Slices in ranking order: high scores first and NULLs last, then ties from low to high.
+    place = [F.when(F.col(score).isNull(), 1).otherwise(-_slice(score, cuts[0]))]
+    if tie_break:
+        tie = F.when(F.col(tie_break[0]).isNull(), 2 * CUTS).otherwise(_slice(tie_break[0], cuts[1]))
+        alone = F.col(score).isin(cuts[0]) | F.col(score).isNull()
+        place.append(F.when(alone, tie).otherwise(0))
+    # A struct makes NULL keys equal, and lets the join below reuse the window's partitioning.
+    sliced = df.select(*df.columns, F.struct(*keys).alias("_key"), F.struct(*place).alias("_slice"))
+    earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (sliced.groupBy("_key", "_slice").agg(F.count(F.lit(1)).alias("_rows"))
+                     .select("_key", "_slice", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")))
+    inside = F.row_number().over(Window.partitionBy("_key", "_slice").orderBy(*order))
+    return (sliced.withColumn("_inside", inside).join(offsets, ["_key", "_slice"])
+                  .select(*df.columns, (F.col("_before") + F.col("_inside")).cast("long").alias(name)))
 
 
 def top_k(df: DataFrame, keys, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:

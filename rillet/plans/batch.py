@@ -22,7 +22,6 @@ from ..operators import lookup as lk
 from ..operators import ranking as rk
 from ..sources import files, generate, tables, topics
 from ..workspace import run_dir
-from ..operators.parallelism import spread
 from .inputs import table
 
 # Payload attributes and how a JSON null renders in the attribute map:
@@ -42,7 +41,7 @@ def user_order():
 def row_number_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user_behavior row with its 1-based rank within its user (score desc, item asc, NULLs last)."""
     ub = table(spark, tables_dir, "user_behavior")
-    return rk.rank_within(ub, "user_id", user_order(), "row_num")
+    return rk.rank_within(ub, "user_id", "score", ["item_id"], "row_num")
 
 
 def top_k_per_group(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
@@ -185,7 +184,7 @@ def decoded_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payloads_with_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """payloads with ``_f``: JSON validation and the item_id / tag fields."""
-    rows = spread(table(spark, tables_dir, "payloads"))
+    rows = table(spark, tables_dir, "payloads")
     return with_payload_fields(rows, "contentstr", PAYLOAD_KEYS, "_f")
 
 
@@ -260,9 +259,8 @@ def decoded_columns() -> list:
 
 
 def source_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The source topic's records, spread over the cores when the input is small."""
-    records = table(spark, tables_dir, "topic_messages").where(F.col("topic") == F.lit(SOURCE_TOPIC))
-    return spread(records)
+    """The source topic's records."""
+    return table(spark, tables_dir, "topic_messages").where(F.col("topic") == F.lit(SOURCE_TOPIC))
 
 
 def topic_decode(spark: SparkSession, tables_dir: str) -> DataFrame:

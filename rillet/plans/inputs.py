@@ -29,12 +29,18 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """Path of a table for a file stream, which takes a single file only by a pattern."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same table read as a file stream (new files in the folder are new rows)."""
-    reader = (spark.readStream.schema(as_schema(SCHEMAS[name]))
-                   .option("pathGlobFilter", f"{name}.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+                 max_bytes_per_trigger: int = 64 << 30) -> DataFrame:
+    """The same table, a file or a folder of part files, read as a stream.
+
+    New files in the folder are new rows; a backlog is taken in batches of
+    about ``max_bytes_per_trigger``.
+    """
+    return (spark.readStream.schema(as_schema(SCHEMAS[name])).option("maxBytesPerTrigger", str(max_bytes_per_trigger))
+                 .parquet(stream_path(tables_dir, name)))
 

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from ..functions import udfs
 from ..operators import lookup as lk
-from ..sources import files, generate, topics
+from ..sources import files, topics
 from ..streaming import jobs, sinks
+from ..streaming.topk_state import current_lists
 from ..workspace import run_dir
-from .inputs import SCHEMAS, table_stream
+from .inputs import SCHEMAS, stream_path, table_stream
 from .udf_jobs import add
 
 SOURCE_TOPIC = "source_topic"
@@ -55,20 +56,6 @@ def pair_sum_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return printed_values(spark, f"{work}/printed").select(F.col("v").cast("long").alias("c"))
 
 
-def generate_stream(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """One micro-batch of synthetic integer pairs, as many as number_pairs has rows.
-
-    The generator stream runs until caught up (one batch) into a batch
-    folder, which is read back.
-    """
-    work = run_dir(spark, "generate_stream")
-    n = spark.read.parquet(f"{tables_dir.rstrip('/')}/number_pairs.parquet").count()
-    stream = generate.generate_stream(spark, SCHEMAS["number_pairs"], rows_per_batch=max(n, 1), seed=seed)
-    handle = sinks.fan_out([(sinks.BatchFolder(f"{work}/out"), lambda b: b)])
-    sinks.run_until_caught_up(stream.writeStream.foreachBatch(handle), f"{work}/checkpoint")
-    return sinks.BatchFolder(f"{work}/out").read(spark, SCHEMAS["number_pairs"]).select("a", "b")
-
-
 # ---------------------------------------------------------------- running aggregates
 
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,17 +70,17 @@ def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_top3_lists(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Per-user top-k item lists maintained over a user_behavior stream; the final lists."""
     work = run_dir(spark, "stream_top3_lists")
-    jobs.running_top_k_lists(spark, table_stream(spark, tables_dir, "user_behavior"), "user_id", "score",
-                             "item_id", k, "last_3_views", f"{work}/changelog", f"{work}/checkpoint")
-    changelog = sinks.BatchFolder(f"{work}/changelog").read(spark, "user_id BIGINT, last_3_views STRING")
-    return sinks.latest_by_key(changelog, ["user_id"], ["last_3_views"])
+    best = sinks.CurrentTable(f"{work}/best", "user_id BIGINT, score BIGINT, item_id BIGINT")
+    jobs.running_top_k(table_stream(spark, tables_dir, "user_behavior"), "user_id", "score", "item_id", k, best,
+                       f"{work}/checkpoint")
+    return current_lists(spark, best, "user_id", "score", "item_id", k, "last_3_views")
 
 
 # ---------------------------------------------------------------- topics
 
 def source_topic(tables_dir: str) -> topics.TopicSpec:
     """The captured source topic: topic_messages records in the tables folder."""
-    return topics.TopicSpec(topic=SOURCE_TOPIC, folder=tables_dir, files="topic_messages.parquet",
+    return topics.TopicSpec(topic=SOURCE_TOPIC, folder=stream_path(tables_dir, "topic_messages"),
                             group_id=GROUP_ID)
 
 
@@ -151,7 +138,7 @@ def topic_ingest_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded source_topic records, once per (partition, offset), into a table."""
     work = run_dir(spark, "topic_ingest")
     records = topics.read_topic(spark, source_topic(tables_dir))
-    jobs.ingest_records(spark, records, f"{work}/table", f"{work}/dead_letters", f"{work}/checkpoint")
+    jobs.ingest_records(records, f"{work}/table", f"{work}/dead_letters", f"{work}/checkpoint")
     schema = "partition INT, offset BIGINT, timestamp TIMESTAMP_NTZ, a STRING, b INT"
     return sinks.BatchFolder(f"{work}/table").read(spark, schema).select(
         "partition", "offset", "timestamp", "a", "b")

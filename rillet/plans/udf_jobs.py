@@ -9,22 +9,17 @@ Spark's functions cannot express.
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import side_dictionary, udfs
-from ..functions.json_fields import compact_json, utf8_safe
-from ..operators.parallelism import spread
+from ..functions.json_fields import parse_json, value_text
 from ..workspace import run_dir
 from .inputs import table
 
 
-def _reject_constant(name):
-    """parse_constant hook: NaN and Infinity are not JSON."""
-    raise ValueError(f"not JSON: {name}")
+PAYLOAD_KEYS = ("item_id", "tag")
 
 
 def parse_payload(text: str) -> dict:
@@ -34,17 +29,12 @@ def parse_payload(text: str) -> dict:
     JSON spelling.  tag: a string as is, JSON null as NULL, anything else in
     compact JSON spelling.  Raises on text that is not a JSON object.
     """
-    content = json.loads(text, parse_constant=_reject_constant)
+    content = parse_json(text)
     if not isinstance(content, dict):
         raise ValueError(f"payload is a JSON {type(content).__name__}, not an object")
-    out: dict = {}
-    if "item_id" in content:
-        v = content["item_id"]
-        out["item_id"] = "None" if v is None else (utf8_safe(v) if isinstance(v, str) else compact_json(v))
-    if "tag" in content:
-        v = content["tag"]
-        out["tag"] = None if v is None else (utf8_safe(v) if isinstance(v, str) else compact_json(v))
-    return out
+    found = {name: content[name] for name in PAYLOAD_KEYS if name in content}
+    missing = {"item_id": "None", "tag": None}  # what a JSON null becomes
+    return {name: missing[name] if value is None else value_text(value) for name, value in found.items()}
 
 
 def add(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -60,26 +50,21 @@ def add(a: pd.Series, b: pd.Series) -> pd.Series:
 def parsed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """payloads with ``_r``: the user's parse result or its error."""
     parse = udfs.scalar(parse_payload, "map<string,string>")
-    rows = spread(table(spark, tables_dir, "payloads"))
+    rows = table(spark, tables_dir, "payloads")
     return rows.withColumn("_r", parse(F.col("contentstr")))
 
 
 def udf_scalar_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads parsed by the user's function; rows it rejects go to a quarantine table.
 
-    The function runs once per row: the parsed rows are kept (memory and
-    disk) while the valid rows and the rejects are written to their own
-    tables in the run folder; the valid table is returned.
+    The function runs once per row: all rows are written once, parted by
+    outcome, and the valid part is returned.
     """
-    work = run_dir(spark, "udf_scalar_map")
-    parsed = parsed_payloads(spark, tables_dir).persist()
-    try:
-        parsed.where(F.col("_r.error").isNull()).select("id", F.col("_r.value").alias("content")) \
-              .write.parquet(f"{work}/parsed")
-        rejects(parsed).write.parquet(f"{work}/quarantine")
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(f"{work}/parsed")
+    outcome = f"{run_dir(spark, 'udf_scalar_map')}/parsed"
+    parsed = parsed_payloads(spark, tables_dir).withColumn("rejected", F.col("_r.error").isNotNull())
+    parsed.write.partitionBy("rejected").parquet(outcome)
+    written = spark.read.schema(parsed.schema).parquet(outcome)
+    return written.where(~F.col("rejected")).select("id", F.col("_r.value").alias("content"))
 
 
 def rejects(parsed: DataFrame) -> DataFrame:

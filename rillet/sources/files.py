@@ -31,8 +31,7 @@ from pyspark.sql import types as T
 # this sentinel as ``nullValue`` keeps ``""`` (quoted) as the empty text.
 _EMPTY_FIELD_SENTINEL = "\u0000rillet-null\u0000"
 
-# Candidate NULL markers for one-column CSV files, tried in this order.
-NULL_MARKERS = ("\\N", "\\N\\N", "<null>", "␀", "\u0000NULL\u0000")
+NULL_MARKER = "\\N"
 
 
 def csv_write_options(null_text: str = "") -> dict:
@@ -49,7 +48,7 @@ def csv_write_options(null_text: str = "") -> dict:
     }
 
 
-def csv_read_options(null_text: str = "", strict: bool = True) -> dict:
+def csv_read_options(null_text: str = "", strict: bool = True, multi_line: bool = True) -> dict:
     return {
         "header": "false",
         "sep": ",",
@@ -59,7 +58,8 @@ def csv_read_options(null_text: str = "", strict: bool = True) -> dict:
         "ignoreTrailingWhiteSpace": "false",
         "nullValue": null_text if null_text else _EMPTY_FIELD_SENTINEL,
         "emptyValue": "",
-        "multiLine": "true",
+        "multiLine": str(multi_line).lower(),
+        "lineSep": "\n",
         "mode": "FAILFAST" if strict else "PERMISSIVE",
         "enforceSchema": "true",
     }
@@ -71,9 +71,18 @@ def as_schema(schema) -> T.StructType:
     return T.StructType.fromDDL(schema)
 
 
-def read_csv(spark: SparkSession, schema, path: str, null_text: str = "", strict: bool = True) -> DataFrame:
-    """Headerless CSV bound by position to ``schema``."""
-    return spark.read.schema(as_schema(schema)).options(**csv_read_options(null_text, strict)).csv(path)
+def read_csv(spark: SparkSession, schema, path: str, null_text: str = "", strict: bool = True,
+             multi_line: bool | None = None) -> DataFrame:
+    """Headerless CSV bound by position to ``schema``.
+
+    With ``multi_line`` values may hold line breaks, and each file is read by
+    one task; without it large files are split.  By default it is on when the
+    schema has text columns.
+    """
+    schema = as_schema(schema)
+    if multi_line is None:
+        multi_line = any(isinstance(f.dataType, T.StringType) for f in schema.fields)
+    return spark.read.schema(schema).options(**csv_read_options(null_text, strict, multi_line)).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, null_text: str = "", mode: str = "errorifexists") -> None:
@@ -81,22 +90,15 @@ def write_csv(df: DataFrame, path: str, null_text: str = "", mode: str = "errori
     df.write.mode(mode).options(**csv_write_options(null_text)).csv(path)
 
 
-def absent_marker(df: DataFrame, cols: Sequence[str], candidates: Sequence[str] = NULL_MARKERS) -> str:
-    """The first candidate NULL marker that no value of ``cols`` equals.
+def absent_marker(df: DataFrame, cols: Sequence[str]) -> str:
+    """A NULL marker that no value of ``cols`` equals: the shortest unused run of ``\\N``.
 
-    One aggregate over the data; only booleans come back to the driver.
+    One aggregate over the data; only a number comes back to the driver.
     """
-    checks = []
-    for i, m in enumerate(candidates):
-        hit = F.lit(False)
-        for c in cols:
-            hit = hit | F.coalesce(F.col(c).cast("string") == F.lit(m), F.lit(False))
-        checks.append(F.max(hit.cast("int")).alias(f"m{i}"))
-    row = df.agg(*checks).first()
-    for i, m in enumerate(candidates):
-        if not row[f"m{i}"]:
-            return m
-    raise ValueError("every candidate NULL marker occurs in the data")
+    texts = [F.col(c).cast("string") for c in cols]
+    runs = [F.max(F.when(F.regexp_like(t, F.lit(r"\A(\\N)+\z")), F.length(t))) for t in texts]
+    longest = max((n for n in df.agg(*runs).first() if n), default=0)
+    return NULL_MARKER * (longest // len(NULL_MARKER) + 1)
 
 
 def json_read_options(strict: bool = True) -> dict:

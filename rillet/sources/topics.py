@@ -33,15 +33,11 @@ RECORD_SCHEMA = T.StructType([
 
 @dataclass
 class TopicSpec:
-    """Where a topic lives: broker servers, or a folder of captured records.
-
-    ``files`` optionally narrows a folder to file names matching a glob.
-    """
+    """Where a topic lives: broker servers, or a folder (or path pattern) of captured records."""
 
     topic: str
     servers: str | None = None
     folder: str | None = None
-    files: str | None = None
     group_id: str | None = None
     starting_offsets: str = "earliest"
     options: dict = field(default_factory=dict)
@@ -61,7 +57,7 @@ class TopicSpec:
 
 
 def read_topic(spark: SparkSession, spec: TopicSpec, streaming: bool = True,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_bytes_per_trigger: int = 64 << 30) -> DataFrame:
     """Records of ``spec.topic`` as a stream (or a batch), in the broker's layout."""
     if spec.servers:
         reader = spark.readStream if streaming else spark.read
@@ -71,13 +67,9 @@ def read_topic(spark: SparkSession, spec: TopicSpec, streaming: bool = True,
     if not spec.folder:
         raise ValueError("a topic needs broker servers or a folder of captured records")
     if streaming:
-        reader = spark.readStream.schema(RECORD_SCHEMA)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        reader = spark.readStream.schema(RECORD_SCHEMA).option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     else:
         reader = spark.read.schema(RECORD_SCHEMA)
-    if spec.files:
-        reader = reader.option("pathGlobFilter", spec.files)
     records = reader.parquet(spec.folder)
     return records.where(F.col("topic") == F.lit(spec.topic))
 
@@ -122,8 +114,8 @@ def commit_group_offsets(spec: TopicSpec, offsets: list[tuple[str, int, int]]) -
     Spark itself never commits to a consumer group; this lets outside tools
     that watch the group see the job's progress.  It needs the servers and
     a Kafka client library on the driver (``confluent_kafka`` or
-    ``kafka-python``); without them nothing is committed and False is
-    returned.  ``offsets`` is one row per topic partition, so it is small.
+    ``kafka-python``) and fails without one.  Returns False when there is
+    nothing to commit.  ``offsets`` is one row per topic partition.
     """
     if not (spec.servers and spec.group_id and offsets):
         return False
@@ -150,5 +142,5 @@ def commit_group_offsets(spec: TopicSpec, offsets: list[tuple[str, int, int]]) -
         finally:
             consumer.close()
         return True
-    except ImportError:
-        return False
+    except ImportError as missing:
+        raise RuntimeError("committing group offsets needs confluent_kafka or kafka-python on the driver") from missing

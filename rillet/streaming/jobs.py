@@ -20,11 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.json_fields import with_binary_object_fields, with_object_fields
 from ..functions.scalars import print_line
 from ..operators import lookup as lk
-from ..operators.parallelism import spread
 from ..sources import topics
 from ..sources.files import csv_write_options
 from . import sinks
-from .topk_state import stream_top_k_lists
+from .seen_offsets import once_per_record
+from .topk_state import keep_top_k
 
 
 # ---------------------------------------------------------------- files
@@ -66,7 +66,7 @@ PAYLOAD_KEYS = ["item_id", "tag"]
 
 
 def with_payload_fields(batch: DataFrame, col: str = "contentstr") -> DataFrame:
-    return with_object_fields(spread(batch), col, PAYLOAD_KEYS, "_f")
+    return with_object_fields(batch, col, PAYLOAD_KEYS, "_f")
 
 
 def payload_columns() -> list:
@@ -136,25 +136,19 @@ def running_counts(spark: SparkSession, stream: DataFrame, key: str, changelog:
     return sinks.start(writer, checkpoint, interval)
 
 
-def running_top_k_lists(spark: SparkSession, stream: DataFrame, key: str, score: str, item: str, k: int,
-                        out: str, changelog: str, checkpoint: str,
-                        interval: str | None = None) -> StreamingQuery:
-    """Per-key top-k item lists; each batch appends the keys whose list changed."""
-    sinks.prefer_rocksdb_state(spark)
-    lists = stream_top_k_lists(stream, key, score, item, k, out)
-    handle = sinks.fan_out([(sinks.BatchFolder(changelog), lambda b: b)])
-    writer = lists.writeStream.outputMode("update").foreachBatch(handle)
-    return sinks.start(writer, checkpoint, interval)
+def running_top_k(stream: DataFrame, key: str, score: str, item: str, k: int, table: sinks.CurrentTable,
+                  checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Keep each key's k best rows (key, score, item) in ``table``, which every batch brings up to date."""
+    return sinks.start(stream.writeStream.foreachBatch(keep_top_k(table, key, score, item, k)), checkpoint, interval)
 
 
 # ---------------------------------------------------------------- topics
 
 MESSAGE_KEYS = ["a", "b"]
-RECORD_ID = ["topic", "partition", "offset"]
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    return with_binary_object_fields(spread(records), "value", MESSAGE_KEYS, "_f")
+    return with_binary_object_fields(records, "value", MESSAGE_KEYS, "_f")
 
 
 def dead_letter_columns() -> list:
@@ -189,17 +183,13 @@ def relay(stream: DataFrame, outputs: TopicOutputs, checkpoint: str, dedupe: boo
     """Decode records, publish ``{"a": ...}`` to the sink topic, set undecodable ones aside.
 
     With ``dedupe`` a record redelivered with the same (topic, partition,
-    offset) is published once, also across restarts (the seen ids live in
-    the checkpointed state store).  With ``offsets`` every batch also
+    offset) is published once, also across restarts (ranges of seen offsets
+    live beside the checkpoint).  With ``offsets`` every batch also
     records, per topic partition, the next offset to consume under
     ``group_id``, so progress can be watched from outside the job; when the
     ``source`` topic lives on a broker, the same offsets are also committed
     to its consumer group after the batch is written.
     """
-    if dedupe:
-        sinks.prefer_rocksdb_state(stream.sparkSession)
-    records = stream.dropDuplicates(RECORD_ID) if dedupe else stream
-
     def publish_batch(b: DataFrame) -> DataFrame:
         return b.where(F.col("_f.reason").isNull()).select(
             F.col("key"), relay_message().alias("value"), source_headers().alias("headers"))
@@ -212,7 +202,9 @@ def relay(stream: DataFrame, outputs: TopicOutputs, checkpoint: str, dedupe: boo
     if offsets:
         outs.append((_OffsetsFolder(offsets, source), lambda b: consumed_offsets(b, group_id or "")))
     handle = sinks.fan_out(outs, prepare=decode_records)
-    return sinks.start(records.writeStream.foreachBatch(handle), checkpoint, interval)
+    if dedupe:
+        handle = once_per_record(handle, f"{checkpoint}/seen_offsets")
+    return sinks.start(stream.writeStream.foreachBatch(handle), checkpoint, interval)
 
 
 def consumed_offsets(batch: DataFrame, group_id: str) -> DataFrame:
@@ -254,14 +246,13 @@ class _TopicFolder(sinks.BatchFolder):
             super().write(df, batch_id)
 
 
-def ingest_records(spark: SparkSession, stream: DataFrame, table: str, dead_letters: str, checkpoint: str,
+def ingest_records(stream: DataFrame, table: str, dead_letters: str, checkpoint: str,
                    interval: str | None = None) -> StreamingQuery:
     """Decoded records, each (topic, partition, offset) once, into ``table``; dead letters aside."""
-    sinks.prefer_rocksdb_state(spark)
-    unique = stream.dropDuplicates(RECORD_ID)
     handle = sinks.fan_out([
         (sinks.BatchFolder(table), lambda b: b.where(F.col("_f.reason").isNull()).select(
             "partition", "offset", "timestamp", F.col("_f.a_text").alias("a"), F.col("_f.b_int").alias("b"))),
         (sinks.BatchFolder(dead_letters), lambda b: b.where(is_dead_letter()).select(*dead_letter_columns())),
     ], prepare=decode_records)
-    return sinks.start(unique.writeStream.foreachBatch(handle), checkpoint, interval)
+    handle = once_per_record(handle, f"{checkpoint}/seen_offsets")
+    return sinks.start(stream.writeStream.foreachBatch(handle), checkpoint, interval)

@@ -42,6 +42,36 @@ class BatchFolder:
         return reader.load(self.path)
 
 
+@dataclass
+class CurrentTable:
+    """A table that every micro-batch replaces as a whole.
+
+    Two folders take turns: batch n reads what batch n - 1 wrote and
+    overwrites the other one, so a replayed batch starts from the same rows.
+    """
+
+    path: str
+    schema: str
+
+    def _turn(self, batch_id: int) -> str:
+        return f"{self.path}/turn={batch_id % 2}"
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The table as the batch before ``batch_id`` left it."""
+        if batch_id == 0:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(self._turn(batch_id - 1))
+
+    def replace(self, df: DataFrame, batch_id: int) -> None:
+        df.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite").parquet(self._turn(batch_id))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as the last batch left it."""
+        both = spark.read.schema(f"{self.schema}, {BATCH_COLUMN} BIGINT").parquet(self.path).drop("turn")
+        last = both.agg(F.max(BATCH_COLUMN)).first()[0]
+        return both.where(F.col(BATCH_COLUMN) == F.lit(last)).drop(BATCH_COLUMN)
+
+
 def text_folder(path: str) -> BatchFolder:
     return BatchFolder(path, "text")
 
@@ -52,6 +82,7 @@ def fan_out(outputs: Sequence[tuple[BatchFolder, Callable[[DataFrame], DataFrame
 
     ``prepare`` runs once per batch and its result is cached while each
     output's projection is written, so the source is read once per batch.
+    The sources' limit per trigger bounds what is cached.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:

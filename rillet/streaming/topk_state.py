@@ -1,90 +1,28 @@
-"""Per-key top-k lists maintained over a stream.
+"""Per-key top-k rows maintained over a stream, in a table keyed by the caller's key.
 
-Window ranking is not available on streams, and a grouped aggregate that
-collects all rows would keep every row in state.  Instead:
-
-1. ``partial_top_k`` (``mapInPandas``, no shuffle) reduces each partition of
-   a micro-batch to at most k rows per key, so a key holding a large share
-   of the rows sends only k rows per task through the shuffle;
-2. ``merge_top_k`` (``applyInPandasWithState``) merges those candidates with
-   the k rows kept in state for the key and emits the new list when it
-   changes.
-
-State per key is at most k (score, item) pairs.  Ranking: score
-descending with NULLs last, then item ascending with NULLs last; exact
-repeats are separate rows.  The list holds the decimal texts of the ranked
-non-NULL items joined by ','; it is NULL when no ranked item is non-NULL.
+Each micro-batch is ranked together with the rows kept so far, and the best k
+rows of every key replace the table.  Ranking is Spark's own ``top_k``, which
+limits rows before and after its one shuffle, so a key with a large share of
+a batch forwards k rows per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from ..runtime import ensure_shipped
-
-STATE_SCHEMA = "scores ARRAY<BIGINT>, items ARRAY<BIGINT>"
-
-
-def _rank(frame: pd.DataFrame, key: str, score: str, item: str, k: int) -> pd.DataFrame:
-    ordered = frame.sort_values([key, score, item], ascending=[True, False, True],
-                                na_position="last", kind="mergesort")
-    return ordered.groupby(key, dropna=False, sort=False).head(k)
-
-
-def partial_top_k(df: DataFrame, key: str, score: str, item: str, k: int) -> DataFrame:
-    """At most k best rows per key from each partition (a map-side pre-reduction)."""
-    ensure_shipped(df.sparkSession)
-    schema = df.select(key, score, item).schema
-
-    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = None
-        for batch in batches:
-            batch = batch.astype({key: "Int64", score: "Int64", item: "Int64"})
-            kept = batch if kept is None or kept.empty else pd.concat([kept, batch], ignore_index=True)
-            kept = _rank(kept, key, score, item, k)
-        if kept is not None and len(kept):
-            yield kept[[key, score, item]]
-
-    return df.select(key, score, item).mapInPandas(reduce, schema)
-
-
-def list_text(items) -> str | None:
-    texts = [str(int(i)) for i in items if i is not None and not pd.isna(i)]
-    return ",".join(texts) if texts else None
-
+from pyspark.sql import DataFrame, SparkSession
 
-def merge_top_k(df: DataFrame, key: str, score: str, item: str, k: int, out: str) -> DataFrame:
-    """Fold candidate rows into each key's kept top-k; emit changed lists (update mode)."""
-    output_schema = f"{key} BIGINT, {out} STRING"
+from ..operators.ranking import score_order, top_k, top_k_list
+from .sinks import CurrentTable
 
-    def fold(key_value, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        state_existed = state.exists
-        if state_existed:
-            scores, items = state.get
-            kept = pd.DataFrame({score: pd.array(list(scores), dtype="Int64"),
-                                 item: pd.array(list(items), dtype="Int64")})
-        else:
-            kept = pd.DataFrame({score: pd.array([], dtype="Int64"), item: pd.array([], dtype="Int64")})
-        as_list = lambda s: [None if pd.isna(v) else int(v) for v in s]
-        before = (as_list(kept[score]), as_list(kept[item]))
-        for frame in frames:
-            frame = frame[[score, item]].astype({score: "Int64", item: "Int64"})
-            kept = frame if kept.empty else pd.concat([kept, frame], ignore_index=True)
-            kept = kept.sort_values([score, item], ascending=[False, True], na_position="last",
-                                    kind="mergesort").head(k).reset_index(drop=True)
-        after = (as_list(kept[score]), as_list(kept[item]))
-        state.update(after)
-        if after != before or not state_existed:
-            yield pd.DataFrame({key: pd.array([key_value[0]], dtype="Int64"),
-                                out: [list_text(kept[item].tolist())]})
 
-    return df.groupBy(key).applyInPandasWithState(
-        fold, output_schema, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+def keep_top_k(table: CurrentTable, key: str, score: str, item: str, k: int):
+    """A foreachBatch function that merges each batch into ``table`` (key, score, item)."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(key, score, item).unionByName(table.before(batch.sparkSession, batch_id))
+        table.replace(top_k(rows, key, score_order(score, [item]), k, "_rank").drop("_rank"), batch_id)
+    return handle
 
 
-def stream_top_k_lists(df: DataFrame, key: str, score: str, item: str, k: int, out: str) -> DataFrame:
-    return merge_top_k(partial_top_k(df, key, score, item, k), key, score, item, k, out)
+def current_lists(spark: SparkSession, table: CurrentTable, key: str, score: str, item: str, k: int,
+                  out: str) -> DataFrame:
+    """One row per key: its current top-k items as text."""
+    return top_k_list(table.read(spark), key, item, score_order(score, [item]), k, out)

@@ -27,7 +27,7 @@ def parse_object(text):
     if len(text) == 0:
         return "empty", None
     try:
-        value = json.loads(text, parse_constant=_no_constants)
+        value = json.loads(text, parse_constant=_no_constants, parse_float=Written)
     except ValueError:
         return "malformed", None
     if not isinstance(value, dict):
@@ -35,8 +35,28 @@ def parse_object(text):
     return None, value
 
 
+class Written(float):
+    """A number that remembers its text."""
+
+    def __new__(cls, text: str):
+        self = super().__new__(cls, text)
+        self.text = text
+        return self
+
+
 def spelled(v):
-    return v if isinstance(v, str) else json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+    """Strings as they are; other values as compact JSON, numbers as written."""
+    return v if isinstance(v, str) else _compact(v)
+
+
+def _compact(v):
+    if isinstance(v, Written):
+        return v.text
+    if isinstance(v, dict):
+        return "{" + ",".join(f"{_compact(k)}:{_compact(x)}" for k, x in v.items()) + "}"
+    if isinstance(v, list):
+        return "[" + ",".join(map(_compact, v)) + "]"
+    return json.dumps(v, ensure_ascii=False)
 
 
 def content_map(obj: dict) -> dict:
@@ -104,14 +124,14 @@ def decode_message(value: bytes | None):
     return None, a, b
 
 
-def topic_decode(tables_dir: str) -> Counter:
+def topic_decode(tables_dir: str, with_time: bool = False) -> Counter:
     out = Counter()
     for r in rows(tables_dir, "topic_messages"):
         if r["topic"] != "source_topic":
             continue
         reason, a, b = decode_message(r["value"])
         if reason is None:
-            out[(r["partition"], r["offset"], a, b)] += 1
+            out[(r["partition"], r["offset"], *([r["timestamp"]] if with_time else []), a, b)] += 1
     return out
 
 

@@ -8,6 +8,7 @@ import uuid
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql.utils import AnalysisException
 
@@ -59,11 +60,11 @@ def test_strict_csv_rejects_bad_lines(spark):
     os.makedirs(base)
     with open(os.path.join(base, "bad.csv"), "w") as fh:
         fh.write("1,2,3\n4,5\n")  # made-up line with a missing field
-    with pytest.raises((PySparkException, Exception)):
+    with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED"):
         files.read_csv(spark, "user_id BIGINT, item_id BIGINT, score BIGINT", base).collect()
     with open(os.path.join(base, "bad.csv"), "w") as fh:
         fh.write("1,2,x\n")  # made-up non-integer field
-    with pytest.raises((PySparkException, Exception)):
+    with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED"):
         files.read_csv(spark, "user_id BIGINT, item_id BIGINT, score BIGINT", base).collect()
 
 
@@ -89,3 +90,22 @@ def test_declare_create_like_and_insert_by_position(spark):
     assert spark.table(sink).columns == ["label", "total"]
     with pytest.raises(AnalysisException):
         tables.insert_by_position(spark.createDataFrame([("a",)], "x STRING"), sink)
+
+
+def test_carriage_return_in_the_first_row_round_trips(spark):
+    df = spark.createDataFrame([(1, "cr\rx"), (2, "y")], "id INT, data STRING").coalesce(1)
+    path = fresh(spark)
+    files.write_csv(df, path)
+    assert spark_rows(files.read_csv(spark, "id INT, data STRING", path)) == spark_rows(df)
+
+
+def test_number_files_are_split(spark):
+    path = fresh(spark)
+    files.write_csv(spark.range(40_000).selectExpr("id AS a", "id * 2 AS b").coalesce(1), path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        back = files.read_csv(spark, "a BIGINT, b BIGINT", path)
+        assert back.rdd.getNumPartitions() > 1
+        assert tuple(back.selectExpr("sum(a)", "sum(b)").first()) == (799980000, 1599960000)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

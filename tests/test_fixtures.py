@@ -7,22 +7,22 @@ from rillet.operators import lookup as lk
 
 
 def test_word_counts_keep_exact_text(spark):
-    words = spark.createDataFrame([("flink",), ("pyflink",), ("flink",), ("a b",), ("a",), ("A",), (None,), (None,),
+    words = spark.createDataFrame([("birch",), ("birch bark",), ("birch",), ("a b",), ("a",), ("A",), (None,), (None,),
                                    ("",), (" a",)], "word STRING")
     got = {r.word: r["count"] for r in agg.count_by(words, "word").collect()}
-    assert got == {"flink": 2, "pyflink": 1, "a b": 1, "a": 1, "A": 1, None: 2, "": 1, " a": 1}
+    assert got == {"birch": 2, "birch bark": 1, "a b": 1, "a": 1, "A": 1, None: 2, "": 1, " a": 1}
     empty = spark.createDataFrame([], "word STRING")
     assert agg.count_by(empty, "word").count() == 0
 
 
 def test_lookup_with_default(spark):
-    lines = spark.createDataFrame([(1, "dog", "cat"), (2, "fox", None), (3, "007", "x"), (4, "dog", "wolf"),
+    lines = spark.createDataFrame([(1, "elm", "oak"), (2, "fox", None), (3, "007", "x"), (4, "elm", "ash"),
                                    (5, "", "blank")], "line_no BIGINT, key STRING, value STRING")
-    values = spark.createDataFrame([("dog",), ("dog",), ("cat",), ("Dog",), (None,), ("fox",), ("007",), ("7",),
+    values = spark.createDataFrame([("elm",), ("elm",), ("oak",), ("Elm",), (None,), ("fox",), ("007",), ("7",),
                                     ("",)], "a STRING")
     out = lk.lookup_default(values, "a", lk.resolve_latest(lines), "unknown").collect()
     assert sorted(((r.a, r.decoded) for r in out), key=str) == sorted(
-        [("dog", "wolf"), ("dog", "wolf"), ("cat", "unknown"), ("Dog", "unknown"), (None, "unknown"),
+        [("elm", "ash"), ("elm", "ash"), ("oak", "unknown"), ("Elm", "unknown"), (None, "unknown"),
          ("fox", None), ("007", "x"), ("7", "unknown"), ("", "blank")], key=str)
 
 

@@ -91,8 +91,8 @@ def test_topic_dedup_relay(spark, which):
 
 @pytest.mark.parametrize("which", WHICH)
 def test_topic_ingest_table(spark, which):
-    got = spark_rows(streams.topic_ingest_table(spark, tables(which)).drop("timestamp"))
-    want = Counter({k: 1 for k in ref.topic_decode(tables(which))})
+    got = spark_rows(streams.topic_ingest_table(spark, tables(which)))
+    want = Counter({k: 1 for k in ref.topic_decode(tables(which), with_time=True)})
     assert_same_rows(got, want)
 
 
@@ -106,6 +106,9 @@ EDGE_PAYLOADS = [
     (6, '{"item_id":true,"tag":"\\u0061"}', None, {"item_id": "true", "tag": "a"}),
     (7, '{"item_id":[1, 2],"tag":5}', None, {"item_id": "[1,2]", "tag": "5"}),
     (8, '{"item_id":812.5}', None, {"item_id": "812.5"}),
+    (801, '{"item_id":1.50,"tag":[12345678901234567.89]}', None, {"item_id": "1.50", "tag": "[12345678901234567.89]"}),
+    (802, '42 }', "malformed", None), (803, '[] }', "malformed", None), (804, '"x" }', "malformed", None),
+    (805, 'true}', "malformed", None), (806, '{"tag":"a"},{}', "malformed", None),
     (9, '{}', None, {}),
     (10, '[]', "not_object", None),
     (11, '42', "not_object", None),

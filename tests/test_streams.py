@@ -6,10 +6,10 @@ import os
 import shutil
 import uuid
 
-from pyspark.sql import functions as F
-
 from rillet.sources import files, topics
 from rillet.streaming import jobs, sinks
+from rillet.streaming.seen_offsets import RANGES, unseen, with_offsets
+from rillet.streaming.topk_state import current_lists
 from rillet.workspace import run_dir
 
 from .conftest import spark_rows
@@ -50,19 +50,42 @@ def test_top_k_lists_resume(spark):
     base = fresh(spark)
     src = f"{base}/input"
     schema = "user_id BIGINT, item_id BIGINT, score BIGINT"
-    add_parquet(spark, [(1, 100, 1), (1, 101, 3), (2, 201, 4), (6, None, 9)], schema, src, "part1")
+    large = 2**53 + 1  # not exact as a double
+    add_parquet(spark, [(1, 71, 1), (1, 15, 3), (2, large, 4), (2, None, 3), (6, None, 9)], schema, src, "part1")
+    best = sinks.CurrentTable(f"{base}/best", "user_id BIGINT, score BIGINT, item_id BIGINT")
 
     def run():
         stream = spark.readStream.schema(schema).parquet(src)
-        jobs.running_top_k_lists(spark, stream, "user_id", "score", "item_id", 3, "last_3_views",
-                                 f"{base}/changelog", f"{base}/checkpoint")
-        log = sinks.BatchFolder(f"{base}/changelog").read(spark, "user_id BIGINT, last_3_views STRING")
-        return {r[0]: r[1] for r in sinks.latest_by_key(log, ["user_id"], ["last_3_views"]).collect()}
+        jobs.running_top_k(stream, "user_id", "score", "item_id", 3, best, f"{base}/checkpoint")
+        lists = current_lists(spark, best, "user_id", "score", "item_id", 3, "items").collect()
+        assert len(lists) == len({r.user_id for r in lists})
+        return {r.user_id: r["items"] for r in lists}
+
+    assert run() == {1: "15,71", 2: str(large), 6: None}
+    add_parquet(spark, [(1, 33, 7), (1, 8, 8), (1, 90, 9), (6, 7, 8), (6, 7, 7), (6, 8, 6)], schema, src, "part2")
+    assert run() == {1: "90,8,33", 2: str(large), 6: "7,7"}
+    assert run() == {1: "90,8,33", 2: str(large), 6: "7,7"}
+
+
+def test_seen_offsets_stay_ranges(spark):
+    seen = spark.createDataFrame([("t", 0, 0, 4), ("t", 0, 9, 9)], RANGES)
+    batch = spark.createDataFrame([("t", 0, n) for n in (3, 5, 5, 6, 8, 12)] + [("t", 1, 0)],
+                                  "topic STRING, partition INT, offset BIGINT")
+    assert sorted(tuple(r)[1:] for r in unseen(batch, seen).collect()) == [(0, 5), (0, 6), (0, 8), (0, 12), (1, 0)]
+    assert sorted(tuple(r)[1:] for r in with_offsets(seen, batch).collect()) == [(0, 0, 6), (0, 8, 9), (0, 12, 12), (1, 0, 0)]
 
-    assert run() == {1: "101,100", 2: "201", 6: None}
-    add_parquet(spark, [(1, 102, 7), (1, 103, 8), (1, 104, 9), (6, 7, 8), (6, 7, 7), (6, 8, 6)], schema, src,
-                "part2")
-    assert run() == {1: "104,103,102", 2: "201", 6: "7,7"}
+
+def test_tables_stored_as_folders_are_read_whole(spark):
+    from rillet.plans import batch, streams
+
+    base = fresh(spark)
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    for name in ("words", "user_behavior", "number_pairs", "topic_messages"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{base}/{name}.parquet")
+    assert spark_rows(streams.stream_word_count(spark, base)) == spark_rows(batch.word_count(spark, source))
+    assert spark_rows(streams.stream_top3_lists(spark, base)) == spark_rows(batch.top3_item_lists(spark, source))
+    assert streams.pair_sum_stream_job(spark, base).count() == spark.read.parquet(f"{source}/number_pairs.parquet").count()
+    assert streams.topic_ingest_table(spark, base).count() == streams.topic_ingest_table(spark, source).count() > 0
 
 
 def test_rows_to_csv_resume_keeps_each_row_once(spark):
@@ -124,7 +147,6 @@ def test_stream_equals_batch_for_counts(spark):
     assert spark_rows(streams.stream_word_count(spark, tables_dir)) == spark_rows(batch.word_count(spark, tables_dir))
     assert spark_rows(streams.stream_top3_lists(spark, tables_dir)) == spark_rows(
         batch.top3_item_lists(spark, tables_dir))
-    assert F is not None
 
 
 def test_group_offsets_need_a_broker():
@@ -185,10 +207,10 @@ def test_ingest_records_once_per_identity_across_restarts(spark):
     add_parquet(spark, [record(0, 0, b'{"a":"x","b":1}'), record(0, 1, b""), record(1, 0, None)],
                 topics.RECORD_SCHEMA, src, "part1")
     spec = topics.TopicSpec(topic="source_topic", folder=src)
-    jobs.ingest_records(spark, topics.read_topic(spark, spec), f"{base}/table", f"{base}/dead", f"{base}/cp")
+    jobs.ingest_records(topics.read_topic(spark, spec), f"{base}/table", f"{base}/dead", f"{base}/cp")
     add_parquet(spark, [record(0, 0, b'{"a":"x","b":1}'), record(0, 2, b'{"a":"y","b":2147483648}')],
                 topics.RECORD_SCHEMA, src, "part2")
-    jobs.ingest_records(spark, topics.read_topic(spark, spec), f"{base}/table", f"{base}/dead", f"{base}/cp")
+    jobs.ingest_records(topics.read_topic(spark, spec), f"{base}/table", f"{base}/dead", f"{base}/cp")
     table = sinks.BatchFolder(f"{base}/table").read(
         spark, "partition INT, offset BIGINT, timestamp TIMESTAMP_NTZ, a STRING, b INT")
     assert sorted((r.partition, r.offset, r.a, r.b) for r in table.collect()) == [(0, 0, "x", 1), (0, 2, "y", None)]
@@ -201,10 +223,10 @@ def test_decode_and_print_resumes(spark):
 
     base = fresh(spark)
     src = f"{base}/values"
-    lines = spark.createDataFrame([(1, "dog", "cat"), (2, "fox", None), (3, "dog", "wolf")],
+    lines = spark.createDataFrame([(1, "elm", "oak"), (2, "fox", None), (3, "elm", "ash")],
                                   "line_no BIGINT, key STRING, value STRING")
     dictionary = lk.resolve_latest(lines)
-    add_parquet(spark, [("dog",), (None,)], "a STRING", src, "part1")
+    add_parquet(spark, [("elm",), (None,)], "a STRING", src, "part1")
 
     def run():
         stream = spark.readStream.schema("a STRING").parquet(src)
@@ -213,7 +235,7 @@ def test_decode_and_print_resumes(spark):
         table = sorted((r.a for r in sinks.BatchFolder(f"{base}/table").read(spark, "a STRING").collect()), key=str)
         return printed, table
 
-    assert run() == (["+I(unknown)", "+I(wolf)"], ["unknown", "wolf"])
-    add_parquet(spark, [("fox",), ("Dog",)], "a STRING", src, "part2")
-    assert run() == (sorted(["+I(unknown)", "+I(wolf)", "+I(null)", "+I(unknown)"]),
-                     sorted(["unknown", "wolf", None, "unknown"], key=str))
+    assert run() == (["+I(ash)", "+I(unknown)"], ["ash", "unknown"])
+    add_parquet(spark, [("fox",), ("Elm",)], "a STRING", src, "part2")
+    assert run() == (sorted(["+I(unknown)", "+I(ash)", "+I(null)", "+I(unknown)"]),
+                     sorted(["unknown", "ash", None, "unknown"], key=str))

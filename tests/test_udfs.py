@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import csv
 import os
 import uuid
 import zipfile
@@ -51,11 +50,11 @@ def test_side_file_decoder_from_another_working_directory(spark, tmp_path_factor
     os.makedirs(folder)
     dictionary = os.path.join(folder, "dictionary.csv")
     with open(dictionary, "w", newline="") as fh:
-        fh.write('dog,cat\nfox,\n007,x\n"",e\ndog,wolf\nempty,""\n')
+        fh.write('elm,oak\nfox,\n007,x\n"",e\nelm,ash\nempty,""\n')
     archive = os.path.join(folder, f"dict_{uuid.uuid4().hex[:6]}.zip")
     with zipfile.ZipFile(archive, "w") as zf:
         zf.write(dictionary, "dictionary.csv")
-    values = spark.createDataFrame([("dog",), ("Dog",), (None,), ("fox",), ("007",), ("7",), ("",), ("empty",)],
+    values = spark.createDataFrame([("elm",), ("Elm",), (None,), ("fox",), ("007",), ("7",), ("",), ("empty",)],
                                    "a STRING")
     before = os.getcwd()
     os.chdir(str(tmp_path_factory.mktemp("elsewhere")))
@@ -63,5 +62,17 @@ def test_side_file_decoder_from_another_working_directory(spark, tmp_path_factor
         out = udf_jobs.decode_with_side_file(spark, values, "a", archive, "dictionary.csv").collect()
     finally:
         os.chdir(before)
-    assert [r.decoded for r in out] == ["wolf", "unknown", "unknown", None, "x", "unknown", "e", ""]
-    assert csv.QUOTE_NOTNULL  # reading NULL apart from "" needs Python 3.12+
+    assert [r.decoded for r in out] == ["ash", "unknown", "unknown", None, "x", "unknown", "e", ""]
+
+
+def test_archives_with_one_name_keep_their_own_dictionaries(spark):
+    values = spark.createDataFrame([("elm",)], "a STRING")
+    found = []
+    for value in ("oak", "ash"):
+        folder = run_dir(spark, "tests_side_file")
+        os.makedirs(folder)
+        with zipfile.ZipFile(os.path.join(folder, "same.zip"), "w") as zf:
+            zf.writestr("dictionary.csv", f"elm,{value}\n")
+        out = udf_jobs.decode_with_side_file(spark, values, "a", os.path.join(folder, "same.zip"), "dictionary.csv")
+        found.append(out.first().decoded)
+    assert found == ["oak", "ash"]
