@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.json_fields import with_binary_object_fields
@@ -263,6 +263,24 @@ def source_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "topic_messages").where(F.col("topic") == F.lit(SOURCE_TOPIC))
 
 
+def topic_offset_gaps(spark: SparkSession, tables_dir: str, block: int = 1_000_000) -> DataFrame:
+    """Every run of offsets missing inside a topic partition, as an audit for lost records.
+
+    Offsets are compared in blocks, so that one partition is spread over many
+    tasks; the gaps between blocks follow from each block's ends.
+    """
+    found = table(spark, tables_dir, "topic_messages").select("topic", "partition", "offset").distinct()
+    found = found.withColumn("block", F.expr(f"offset div {block}"))
+    inside = Window.partitionBy("topic", "partition", "block").orderBy("offset")
+    across = Window.partitionBy("topic", "partition").orderBy("block")
+    steps = found.select("topic", "partition", "offset", F.lead("offset").over(inside).alias("next"))
+    ends = found.groupBy("topic", "partition", "block").agg(F.min("offset").alias("low"), F.max("offset").alias("offset"))
+    steps = steps.unionByName(ends.select("topic", "partition", "offset", F.lead("low").over(across).alias("next")))
+    return steps.where(F.col("next") > F.col("offset") + 1).select(
+        "topic", "partition", (F.col("offset") + 1).alias("first_missing"), (F.col("next") - 1).alias("last_missing"),
+        (F.col("next") - F.col("offset") - 1).alias("missing"))
+
+
 def topic_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decodable source_topic records as (partition, offset, a, b)."""
     decoded = decode_messages(source_records(spark, tables_dir))

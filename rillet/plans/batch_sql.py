@@ -100,3 +100,16 @@ APPROX_TOP_WORDS = """
 SELECT word, count(*) AS est_count FROM words WHERE word IS NOT NULL GROUP BY word
 HAVING count(*) >= 0.01 * (SELECT count(word) FROM words)
 """
+
+TOPIC_OFFSET_GAPS = """
+    SELECT topic, partition, "offset" + 1 AS first_missing, next - 1 AS last_missing, next - "offset" - 1 AS missing
+    FROM (SELECT *, lead("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS next
+          FROM (SELECT DISTINCT topic, partition, "offset" FROM topic_messages))
+    WHERE next > "offset" + 1
+"""
+
+ORDERS_PER_HOUR = """
+    SELECT date_trunc('hour', order_time) AS hour, count(*) AS orders, CAST(sum(price) AS DECIMAL(38,2)) AS revenue
+    FROM (SELECT DISTINCT order_number, order_time, price FROM buyer_orders)
+    WHERE order_time IS NOT NULL GROUP BY 1
+"""

@@ -144,6 +144,32 @@ def topic_ingest_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         "partition", "offset", "timestamp", "a", "b")
 
 
+def topic_ingest_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records that the ingest of source_topic could not decode, once per (partition, offset)."""
+    work = run_dir(spark, "topic_ingest")
+    jobs.ingest_records(topics.read_topic(spark, source_topic(tables_dir)), f"{work}/table", f"{work}/dead_letters",
+                        f"{work}/checkpoint")
+    schema = "partition INT, offset BIGINT, reason STRING, value BINARY"
+    return sinks.BatchFolder(f"{work}/dead_letters").read(spark, schema).drop(sinks.BATCH_COLUMN)
+
+
+def topic_current_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current record of every source_topic key, kept by a stream that upserts and deletes."""
+    work = run_dir(spark, "topic_current_table")
+    table = sinks.CurrentTable(f"{work}/table", jobs.CURRENT_RECORDS)
+    jobs.keep_current_records(topics.read_topic(spark, source_topic(tables_dir)), table, f"{work}/dead_letters",
+                              f"{work}/checkpoint")
+    return table.read(spark).where(~F.col("deleted")).drop("deleted")
+
+
+def orders_per_hour_late(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue per hour of order_time, late orders counted in their own hour."""
+    work = run_dir(spark, "orders_per_hour")
+    table = sinks.CurrentTable(f"{work}/hours", "hour TIMESTAMP_NTZ, orders BIGINT, revenue DECIMAL(38,2)")
+    jobs.hourly_revenue(table_stream(spark, tables_dir, "buyer_orders"), table, f"{work}/checkpoint")
+    return table.read(spark)
+
+
 # ---------------------------------------------------------------- jobs over staged files
 
 def json_tag_filter(spark: SparkSession, json_dir: str, work: str, tag: str = "a") -> DataFrame:
@@ -163,6 +189,13 @@ def payload_ingest(spark: SparkSession, json_dir: str, work: str) -> DataFrame:
         "id", "item_id", "tag")
 
 
+def payload_rejects(spark: SparkSession, json_dir: str, work: str) -> DataFrame:
+    """The quarantine table of the payload ingest: every invalid payload with its reason."""
+    payload_ingest(spark, json_dir, work)
+    schema = "id BIGINT, contentstr STRING, reason STRING"
+    return sinks.BatchFolder(f"{work}/quarantine").read(spark, schema).drop(sinks.BATCH_COLUMN)
+
+
 def dictionary_file(spark: SparkSession, path: str) -> DataFrame:
     """A headerless ``key,value`` CSV side file resolved to one row per key (later line wins).
 

@@ -256,3 +256,52 @@ def ingest_records(stream: DataFrame, table: str, dead_letters: str, checkpoint:
     ], prepare=decode_records)
     handle = once_per_record(handle, f"{checkpoint}/seen_offsets")
     return sinks.start(stream.writeStream.foreachBatch(handle), checkpoint, interval)
+
+
+def keep_current_records(stream: DataFrame, table: sinks.CurrentTable, dead_letters: str, checkpoint: str,
+                         interval: str | None = None) -> StreamingQuery:
+    """Keep each (partition, key)'s record with the highest offset in ``table`` (see ``CURRENT_RECORDS``).
+
+    A NULL value deletes its key; the deletion stays in the table, marked, so
+    that a record with a lower offset cannot bring the key back later.
+    Undecodable values go to ``dead_letters`` and change nothing.
+    """
+    dead = sinks.BatchFolder(dead_letters)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_records(batch)
+        dead.write(decoded.where(is_dead_letter()).select(*dead_letter_columns()), batch_id)
+        rows = decoded.where(F.col("key").isNotNull() & ~F.coalesce(is_dead_letter(), F.lit(False))).select(
+            "partition", "key", "offset", "timestamp", F.col("_f.a_text").alias("a"), F.col("_f.b_int").alias("b"),
+            F.col("value").isNull().alias("deleted"))
+        latest = F.max_by(F.struct("offset", "timestamp", "a", "b", "deleted"), "offset").alias("latest")
+        both = rows.unionByName(table.before(batch.sparkSession, batch_id))
+        table.replace(both.groupBy("partition", "key").agg(latest).select("partition", "key", "latest.*"), batch_id)
+
+    return sinks.start(stream.writeStream.foreachBatch(handle), checkpoint, interval)
+
+
+CURRENT_RECORDS = ("partition INT, key BINARY, offset BIGINT, timestamp TIMESTAMP_NTZ, a STRING, b INT, "
+                   "deleted BOOLEAN")
+
+
+# ---------------------------------------------------------------- orders
+
+def hourly_revenue(stream: DataFrame, table: sinks.CurrentTable, checkpoint: str,
+                   interval: str | None = None) -> StreamingQuery:
+    """Keep orders and revenue per hour of order_time in ``table`` (hour, orders, revenue).
+
+    Copies of an order count once.  There is no watermark: an order corrects
+    its own hour however late it arrives.
+    """
+    sinks.prefer_rocksdb_state(stream.sparkSession)
+    time = F.col("order_time")
+    hour = F.make_timestamp_ntz(F.year(time), F.month(time), F.dayofmonth(time), F.hour(time), F.lit(0), F.lit(0))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(time.isNotNull()).select(hour.alias("hour"), F.lit(1).cast("long").alias("orders"),
+                                                    F.col("price").cast("decimal(38,2)").alias("revenue"))
+        both = rows.unionByName(table.before(batch.sparkSession, batch_id))
+        table.replace(both.groupBy("hour").agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")), batch_id)
+
+    return sinks.start(stream.dropDuplicates(["order_number"]).writeStream.foreachBatch(handle), checkpoint, interval)

@@ -31,6 +31,7 @@ CASES = {
     "insert_by_position": sql.INSERT_BY_POSITION,
     "table_like": sql.TABLE_LIKE,
     "csv_sink": sql.CSV_SINK,
+    "topic_offset_gaps": sql.TOPIC_OFFSET_GAPS,
     "approx_top_words": sql.APPROX_TOP_WORDS,
 }
 

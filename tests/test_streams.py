@@ -6,13 +6,16 @@ import os
 import shutil
 import uuid
 
+import pytest
+
 from rillet.sources import files, topics
 from rillet.streaming import jobs, sinks
 from rillet.streaming.seen_offsets import RANGES, unseen, with_offsets
 from rillet.streaming.topk_state import current_lists
 from rillet.workspace import run_dir
 
-from .conftest import spark_rows
+from . import brute_force
+from .conftest import assert_same_rows, duck, duck_rows, spark_rows
 
 
 def fresh(spark) -> str:
@@ -239,3 +242,47 @@ def test_decode_and_print_resumes(spark):
     add_parquet(spark, [("fox",), ("Elm",)], "a STRING", src, "part2")
     assert run() == (sorted(["+I(unknown)", "+I(ash)", "+I(null)", "+I(unknown)"]),
                      sorted(["unknown", "ash", None, "unknown"], key=str))
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_orders_per_hour_match_sql(spark, which):
+    from rillet.plans import batch_sql, streams
+
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    assert_same_rows(spark_rows(streams.orders_per_hour_late(spark, tables_dir)),
+                     duck_rows(duck(tables_dir), batch_sql.ORDERS_PER_HOUR))
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_current_records_match_brute_force(spark, which):
+    from rillet.plans import streams
+
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    current = {}
+    for r in sorted(brute_force.rows(tables_dir, "topic_messages"), key=lambda r: r["offset"]):
+        reason, a, b = brute_force.decode_message(r["value"])
+        if r["topic"] == "source_topic" and r["key"] is not None and reason in (None, "null"):
+            current[r["partition"], r["key"]] = (r["offset"], r["timestamp"], a, b) if reason is None else None
+    found = streams.topic_current_table(spark, tables_dir).collect()
+    assert {(r.partition, bytes(r.key)): tuple(r)[2:] for r in found} == {k: v for k, v in current.items() if v}
+    assert len(found) == len({(r.partition, bytes(r.key)) for r in found})
+
+
+def test_current_records_across_restarts(spark):
+    base = fresh(spark)
+    src = f"{base}/topic"
+    table = sinks.CurrentTable(f"{base}/table", jobs.CURRENT_RECORDS)
+    spec = topics.TopicSpec(topic="source_topic", folder=src)
+
+    def run():
+        jobs.keep_current_records(topics.read_topic(spark, spec), table, f"{base}/dead", f"{base}/cp")
+        return {(r.partition, r.a) for r in table.read(spark).where("NOT deleted").collect()}
+
+    # made-up broker records: the deletion at offset 5 arrives before the value at offset 4
+    add_parquet(spark, [record(0, 1, b'{"a":"x"}'), record(1, 1, b'{"a":"z"}'), record(0, 5, None)],
+                topics.RECORD_SCHEMA, src, "part1")
+    assert run() == {(1, "z")}
+    add_parquet(spark, [record(0, 4, b'{"a":"y"}'), record(1, 2, b"{bad")], topics.RECORD_SCHEMA, src, "part2")
+    assert run() == {(1, "z")}
+    add_parquet(spark, [record(0, 6, b'{"a":"back"}')], topics.RECORD_SCHEMA, src, "part3")
+    assert run() == {(0, "back"), (1, "z")}
