@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from ..runtime import ensure_shipped
 from ..workspace import run_dir
 
-# Rows gathered before an Arrow batch is handed back, in bytes of text.
-BATCH_BYTES = 8 << 20
-
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -9,9 +9,7 @@ mini-batch makes that estimate negative, the model has begun to memorise the
 sample, and the step goes the other way.
 
 ``p`` itself is estimated from a first classifier that tells good from
-unlabelled texts: in the region that good texts favour least, whatever share
-of good texts there is must be covered by unlabelled ones, and the smallest
-such ratio over all score thresholds bounds ``p``.
+unlabelled texts (see ``class_prior``).
 """
 
 from __future__ import annotations
@@ -112,10 +110,18 @@ def _train(good: np.ndarray, rest: np.ndarray, prior: float | None, rounds: int
 
 
 def class_prior(good: np.ndarray, rest: np.ndarray) -> float:
-    """Share of good texts among unlabelled ones, from scores that good texts should have more of."""
+    """Share of good texts among unlabelled ones, from scores that good texts should have more of.
+
+    Above any threshold, unlabelled texts are at least as frequent as the good
+    ones among them.  Few texts make that ratio uncertain, so the threshold
+    with the smallest upper confidence bound decides.
+    """
     edges = np.quantile(good, np.linspace(0.0, 0.8, 41))
-    ratios = [(rest >= edge).mean() / (good >= edge).mean() for edge in edges]
-    return float(np.clip(min(ratios), 0.05, 0.98))
+    good_share = np.array([(good >= edge).mean() for edge in edges])
+    rest_share = np.array([(rest >= edge).mean() for edge in edges])
+    doubt = np.sqrt(np.log(40) / 2) * (len(good) ** -0.5 + len(rest) ** -0.5)
+    best = np.argmin((rest_share + doubt) / good_share)
+    return float(np.clip(rest_share[best] / good_share[best], 0.05, 0.98))
 
 
 def fit(good: np.ndarray, rest: np.ndarray) -> Scorer:
