@@ -125,7 +125,9 @@ def class_prior(good: np.ndarray, rest: np.ndarray) -> float:
 
 
 def fit(good: np.ndarray, rest: np.ndarray) -> Scorer:
-    """Learn a scorer from the features of good and of unlabelled texts."""
+    """Learn a scorer from the features of good and of unlabelled texts, in any order."""
+    random = np.random.default_rng(3)
+    good, rest = random.permutation(good), random.permutation(rest)
     every = np.concatenate([good, rest])
     mean, scale = every.mean(axis=0), every.std(axis=0) + 1e-6
     good, rest = (np.clip((x - mean) / scale, -6, 6) for x in (good, rest))
@@ -161,8 +163,7 @@ def learn_quality(docs: DataFrame, good: DataFrame, id_col: str = "doc_id", text
     sample = map_batches(rows.join(picked, "id"), _measure, "good boolean, features array<double>").collect()
     data = np.array(sorted([float(r["good"]), *r["features"]] for r in sample))
     trusted_rows, rest = data[data[:, 0] == 1, 1:], data[data[:, 0] == 0, 1:]
-    random = np.random.default_rng(3)
-    return fit(random.permutation(trusted_rows), random.permutation(rest)) if len(trusted_rows) and len(rest) else None
+    return fit(trusted_rows, rest) if len(trusted_rows) and len(rest) else None
 
 
 def score_quality(docs: DataFrame, scorer: Scorer | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
