@@ -58,9 +58,13 @@ def pair_sum_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- running aggregates
 
-def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running word counts over the words table read as a stream; the final counts per word."""
-    work = run_dir(spark, "stream_word_count")
+def stream_word_count(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Running word counts over the words table read as a stream; the counts per word so far.
+
+    With the ``work`` folder of an earlier call it resumes there and counts
+    only what has arrived since.
+    """
+    work = work or run_dir(spark, "stream_word_count")
     jobs.running_counts(spark, table_stream(spark, tables_dir, "words"), "word",
                         f"{work}/changelog", f"{work}/checkpoint")
     changelog = sinks.BatchFolder(f"{work}/changelog").read(spark, "word STRING, count BIGINT")
