@@ -36,11 +36,6 @@ def attribute_map(fields: Column, keys: Mapping[str, str | None]) -> Column:
     return F.map_concat(*parts) if len(parts) > 1 else parts[0]
 
 
-def attribute(fields: Column, key: str, null_text: str | None = None) -> Column:
-    """What ``attribute_map(...)[key]`` returns, without building the map."""
-    return F.when(fields[f"{key}_present"], attribute_value(fields, key, null_text))
-
-
 def with_payload_fields(df: DataFrame, text: str, keys, out: str = "_f") -> DataFrame:
     """Shorthand for ``with_object_fields`` over payload text."""
     return with_object_fields(df, text, list(keys), out)
