@@ -7,9 +7,10 @@
    member, so the number of candidate pairs never exceeds the memberships.
 3. Candidates are confirmed on the full sets, and links joined to components.
 4. A member that is not similar to the centre of its star can still be
-   similar to another member.  Wherever a bucket holds more than one
-   component, the smaller component's members are therefore compared with all
-   members of the larger one, in blocks inside tasks, without writing pairs.
+   similar to another member.  Documents of buckets that hold more than one
+   component are therefore dealt out to pens, a few hundred to a pen, and pens
+   that share such a bucket are compared inside tasks.  Rows are written per
+   document and pair of pens, never per pair of documents.
 
 With 54 bands of 6 bins, two documents at a similarity of 0.8 share no
 bucket with a probability of 1e-7.
@@ -22,14 +23,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import minhash
 from .common import id_text, map_batches, staged, texts, without
 from .components import components
 
-BLOCK = 64
+PEN = 256
 
 
 def _similar(shared, first, second, percent: int):
@@ -72,26 +73,30 @@ def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.record_batch([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
 
-def _compare_block(size: int, percent: int):
-    """Links between the visitors and the members that met in one block."""
+def _compare_pens(size: int, percent: int):
+    """Links across components between the guests and the hosts of one pair of pens.
+
+    A pen that is compared with itself has hosts only.
+    """
     def run(block: pa.Table) -> pa.Table:
-        ids = np.array(block["id"].to_pylist(), np.int64)
-        visits = np.array(block["visitor"].to_pylist(), bool)
+        ids, groups = (block[c].to_numpy() for c in ("id", "component"))
+        guest = np.array(block["guest"].to_pylist(), bool)
         sets = [minhash.shingles(text, size) for text in texts(block["text"].combine_chunks())]
-        members, pairs = np.flatnonzero(~visits), []
-        counts = np.array([len(sets[m]) for m in members])
-        values = np.concatenate([sets[m] for m in members]) if len(members) else np.zeros(0, np.uint64)
-        owners = np.repeat(np.arange(len(members)), counts)
+        hosts = np.flatnonzero(~guest)
+        guests, pairs = (np.flatnonzero(guest) if guest.any() else hosts), []
+        if not len(hosts):
+            return pa.Table.from_batches([_links([])])
+        counts = np.array([len(sets[h]) for h in hosts])
+        values, owners = np.concatenate([sets[h] for h in hosts]), np.repeat(np.arange(len(hosts)), counts)
         order = np.argsort(values, kind="stable")
         values, owners = values[order], owners[order]
-        for visitor in np.flatnonzero(visits):
-            own = sets[visitor]
-            low, high = np.searchsorted(values, own), np.searchsorted(values, own, "right")
+        for n in guests:
+            low, high = np.searchsorted(values, sets[n]), np.searchsorted(values, sets[n], "right")
             hits = high - low
             at = np.repeat(low - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
-            shared = np.bincount(owners[at], minlength=len(members))
-            for m in np.flatnonzero(_similar(shared, counts, len(own), percent)):
-                pairs.append((int(ids[visitor]), int(ids[members[m]])))
+            shared = np.bincount(owners[at], minlength=len(hosts))
+            alike = _similar(shared, counts, len(sets[n]), percent) & (groups[hosts] != groups[n])
+            pairs += [(int(ids[n]), int(ids[hosts[h]])) for h in np.flatnonzero(alike)]
         return pa.Table.from_batches([_links(pairs)])
     return run
 
@@ -106,43 +111,36 @@ def _star_links(buckets: DataFrame, docs: DataFrame, size: int, percent: int) ->
     return map_batches(pairs.join(right, "b").join(left, "a"), _confirm(size, percent), "a long, b long")
 
 
-def _blocks(rows: str) -> Column:
-    return F.greatest(F.lit(1), F.ceil(F.col(rows) / BLOCK))
-
-
-def _block(rows: str) -> Column:
-    """The block of an id when ``rows`` ids are dealt out in blocks."""
-    return F.pmod(F.xxhash64("id"), _blocks(rows))
-
-
-def _each_block(rows: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), _blocks(rows) - 1))
-
-
 def _rest_links(buckets: DataFrame, docs: DataFrame, found: DataFrame, size: int, percent: int) -> DataFrame:
     """Confirmed links between different components that share a bucket."""
-    groups = (buckets.select("id").distinct().join(found, "id", "left")
-                     .select("id", F.coalesce("component", "id").alias("component")))
-    groups = staged(groups, "groups")
-    sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
-    ranked = groups.join(sizes, "component").select("id", F.struct("members", "component").alias("group"))
-    placed = staged(buckets.select("key", "id").join(ranked, "id"), "placed")
-    mixed = (placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-                   .where("low <> high").select("key"))
-    sides = placed.join(mixed, "key").select("key", "id", "group")
-    hosts = sides.select("key", F.col("group").alias("host")).distinct()
-    # A smaller group's member visits each larger group that shares a bucket with it.
-    visits = staged(sides.join(hosts, "key").where(F.col("group") < F.col("host"))
-                         .select("id", F.col("host.component").alias("component")).distinct(), "visits")
-    hosting = visits.groupBy("component").agg(F.count("*").alias("visitors")).join(sizes, "component")
-    members = (groups.join(hosting, "component")
-                     .select("component", "id", _block("members").alias("row"), "visitors")
-                     .select("component", "id", "row", _each_block("visitors").alias("column"), F.lit(False).alias("visitor")))
-    guests = (visits.join(hosting, "component")
-                    .select("component", "id", _block("visitors").alias("column"), "members")
-                    .select("component", "id", _each_block("members").alias("row"), "column", F.lit(True).alias("visitor")))
-    blocks = members.unionByName(guests).join(docs, "id")
-    return blocks.groupBy("component", "row", "column").applyInArrow(_compare_block(size, percent), "a long, b long")
+    placed = staged(buckets.select("key", "id").join(found, "id", "left")
+                           .select("key", "id", F.coalesce("component", "id").alias("component")), "placed")
+    mixed = (placed.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"),
+                                       F.max("component").alias("high")).where("low <> high").select("key", "n"))
+    placed = staged(placed.join(mixed, "key"), "mixed")
+    # A document's home is its fullest bucket.  Homes whose buckets overlap with a fuller home join that one, so
+    # that documents alike live together, and each home is divided into pens of about PEN documents.
+    fullest = F.max(F.struct("n", "key")).over(Window.partitionBy("id"))
+    homes = placed.withColumn("home", fullest)
+    fuller = staged(homes.groupBy(F.col("key").alias("of")).agg(F.max("home").alias("fuller")), "homes")
+    living = homes.select("id", "component", "home").distinct()
+    for _ in range(2):
+        living = living.join(fuller, F.col("home.key") == F.col("of")).select("id", "component", F.col("fuller").alias("home"))
+    sizes = living.groupBy("home").agg(F.ceil(F.count("*") / PEN).alias("pens"))
+    pen = F.struct("home.key", F.pmod(F.xxhash64("id"), F.col("pens")).alias("part")).alias("pen")
+    members = staged(living.join(sizes, "home").select("id", "component", pen), "pens")
+    sides = (placed.join(members.select("id", "pen"), "id").groupBy("key", "pen")
+                   .agg(F.min("component").alias("low"), F.max("component").alias("high")))
+    hosts, guests = (sides.select("key", *(F.col(c).alias(f"{side}_{c}") for c in ("pen", "low", "high")))
+                     for side in ("host", "guest"))
+    pairs = staged(hosts.join(guests, "key").where(F.col("host_pen") <= F.col("guest_pen"))
+                        .where(F.least("host_low", "guest_low") < F.greatest("host_high", "guest_high"))
+                        .select("host_pen", "guest_pen").distinct(), "pen_pairs")
+    hosting = pairs.withColumn("pen", F.col("host_pen")).withColumn("guest", F.lit(False))
+    visiting = pairs.where("host_pen <> guest_pen").withColumn("pen", F.col("guest_pen")).withColumn("guest", F.lit(True))
+    blocks = hosting.union(visiting).join(members, "pen").join(docs, "id")
+    return (blocks.select("host_pen", "guest_pen", "guest", "id", "component", "text")
+                  .groupBy("host_pen", "guest_pen").applyInArrow(_compare_pens(size, percent), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
