@@ -58,13 +58,20 @@ def edit_search(pattern: str, text: str, budget: int) -> tuple[int, int] | None:
     return best
 
 
+def _whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word of ``text`` goes on across ``start`` or ``end``."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+
+
 class Items:
     """Pieces of a block of benchmark items and the automaton that finds them."""
 
-    def __init__(self, items: list[tuple[int, str]], error_percent: int):
+    def __init__(self, items: list[tuple[int, str]], error_percent: int, min_chars: int):
         import ahocorasick
 
-        self.items = [(ident, text, len(text) * error_percent // 100) for ident, text in items]
+        self.min_chars = min_chars
+        self.items = [(ident, text, len(text) * error_percent // 100) if len(text) >= min_chars else (ident, text.strip(), 0)
+                      for ident, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, budget) in enumerate(self.items):
             edges = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -88,7 +95,7 @@ class Items:
             ident, item, budget = self.items[n]
             covered = -1
             for start in sorted(places):
-                if start < covered:
+                if start < covered or len(item) < self.min_chars and not _whole_words(text, start, start + len(item)):
                     continue
                 hit = self._verify(item, text, start, budget)
                 if hit:
@@ -120,12 +127,13 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     A match may differ in letter case, in the kind of blanks, and by edits up
     to ``error_percent`` of the item's length.  Items shorter than
-    ``min_chars`` are everyday phrases rather than leaks and are not searched,
-    nor are items or documents without an id.  NULL texts match nothing.
+    ``min_chars`` match only as whole words and without edits, since a few
+    edits make them other phrases.  Items and documents without an id are not
+    searched.  NULL and blank texts match nothing.
     Repeated rows are reported each; empty tables give no rows.
     """
     spark = docs.sparkSession
-    items = id_text(benchmark, item_col, item_text_col).where(F.char_length("text") >= min_chars).distinct()
+    items = id_text(benchmark, item_col, item_text_col).where(F.col("text").rlike(r"[^\s\x0b\u00a0]")).distinct()
     rows = id_text(docs, id_col, text_col)
     total = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
     blocks = total // BLOCK_CHARS + 1
@@ -133,7 +141,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     found = []
     for n in range(blocks):
         block = items.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == n).orderBy("id", "text").collect()
-        shared = spark.sparkContext.broadcast(([(i, plain(t)) for i, t in block], error_percent))
+        shared = spark.sparkContext.broadcast(([(i, plain(t)) for i, t in block], error_percent, min_chars))
         found.append(map_batches(rows, _search(shared), schema))
     return reduce(DataFrame.unionByName, found)
 

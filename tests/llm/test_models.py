@@ -82,6 +82,14 @@ def test_benchmark_items_with_edits(spark):
     assert find_items(table(spark, rows), benchmark.limit(0)).isEmpty()
 
 
+def test_short_benchmark_items_match_as_whole_words(spark):
+    rows = [(1, "So: what is\tTWO plus two? Four."), (2, "what is two plus twos"), (3, "somewhat is two plus two"),
+            (4, "what is two plus tow"), (5, "twos, then what is two plus two"), (6, None)]
+    benchmark = spark.createDataFrame([(1, " What is two plus two "), (2, " \t"), (3, "")], "item_id BIGINT, text STRING")
+    found = find_items(table(spark, rows), benchmark).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, 0, 4, 24), (5, 1, 0, 11, 31)]
+
+
 def test_network_slopes_match_differences():
     rng = np.random.default_rng(0)
     shapes = [(256, 3 * language.UNITS), (language.UNITS, 3 * language.UNITS)] * 2 + [(2 * language.UNITS, 3), (3,)]
