@@ -35,7 +35,7 @@ def stream_path(tables_dir: str, name: str) -> str:
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
-                 max_bytes_per_trigger: int = 64 << 30) -> DataFrame:
+                 max_bytes_per_trigger: int = 2 << 30) -> DataFrame:
     """The same table, a file or a folder of part files, read as a stream.
 
     New files in the folder are new rows; a backlog is taken in batches of

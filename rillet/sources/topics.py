@@ -57,7 +57,7 @@ class TopicSpec:
 
 
 def read_topic(spark: SparkSession, spec: TopicSpec, streaming: bool = True,
-               max_bytes_per_trigger: int = 64 << 30) -> DataFrame:
+               max_bytes_per_trigger: int = 2 << 30) -> DataFrame:
     """Records of ``spec.topic`` as a stream (or a batch), in the broker's layout."""
     if spec.servers:
         reader = spark.readStream if streaming else spark.read

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 import shutil
 import uuid
 
 import pytest
 
+from rillet.plans.inputs import table_stream
 from rillet.sources import files, topics
 from rillet.streaming import jobs, sinks
 from rillet.streaming.seen_offsets import RANGES, unseen, with_offsets
@@ -78,6 +80,20 @@ def test_seen_offsets_stay_ranges(spark):
     assert sorted(tuple(r)[1:] for r in with_offsets(seen, batch).collect()) == [(0, 0, 6), (0, 8, 9), (0, 12, 12), (1, 0, 0)]
 
 
+def test_backlog_is_taken_in_several_batches(spark):
+    base = fresh(spark)
+    spec = topics.TopicSpec(topic="source_topic", folder=f"{base}/in")
+    for n in range(4):
+        add_parquet(spark, [record(0, 2 * n + k, b"v%d" % n) for k in (0, 1)], topics.RECORD_SCHEMA, spec.folder, f"{n}.parquet")
+    batches = []
+    stream = topics.read_topic(spark, spec, max_bytes_per_trigger=1)
+    stream.writeStream.foreachBatch(lambda batch, _: batches.append(sorted(r.offset for r in batch.collect()))).option(
+        "checkpointLocation", f"{base}/cp").trigger(availableNow=True).start().awaitTermination()
+    assert sorted(batches) == [[0, 1], [2, 3], [4, 5], [6, 7]]
+    for read in (topics.read_topic, table_stream):
+        assert inspect.signature(read).parameters["max_bytes_per_trigger"].default <= 4 << 30
+
+
 def test_tables_stored_as_folders_are_read_whole(spark):
     from rillet.plans import batch, streams
 
