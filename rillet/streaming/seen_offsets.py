@@ -27,14 +27,25 @@ def unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
     return joined.where(~F.coalesce(known, F.lit(False))).select(*batch.columns)
 
 
-def with_offsets(seen: DataFrame, batch: DataFrame) -> DataFrame:
-    """The ``seen`` ranges extended by the batch's offsets; ranges that touch become one."""
-    offsets = batch.select("topic", "partition", F.col("offset").alias("first"), F.col("offset").alias("last")).distinct()
-    earlier = Window.partitionBy("topic", "partition").orderBy("first", "last")
+def with_offsets(seen: DataFrame, batch: DataFrame, block: int = 1_000_000) -> DataFrame:
+    """The ``seen`` ranges extended by the batch's offsets; ranges that touch become one.
+
+    Offsets become ranges in blocks first, so that one partition is spread over
+    many tasks and only its ranges meet in one.
+    """
+    offsets = batch.select("topic", "partition", F.expr(f"offset div {block}").alias("block"),
+                           F.col("offset").alias("first"), F.col("offset").alias("last")).distinct()
+    inside = _joined(offsets, "topic", "partition", "block").drop("block")
+    return _joined(seen.unionByName(inside), "topic", "partition")
+
+
+def _joined(ranges: DataFrame, *keys: str) -> DataFrame:
+    """The ranges of each key, those that touch or overlap made one."""
+    earlier = Window.partitionBy(*keys).orderBy("first", "last")
     reach = F.max("last").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    starts = seen.unionByName(offsets).withColumn("_new", (F.col("first") > F.coalesce(reach + 1, F.lit(-2**63))).cast("int"))
+    starts = ranges.withColumn("_new", (F.col("first") > F.coalesce(reach + 1, F.lit(-2**63))).cast("int"))
     return (starts.withColumn("_range", F.sum("_new").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
-                  .groupBy("topic", "partition", "_range").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+                  .groupBy(*keys, "_range").agg(F.min("first").alias("first"), F.max("last").alias("last"))
                   .drop("_range"))
 
 

@@ -80,6 +80,13 @@ def test_seen_offsets_stay_ranges(spark):
     assert sorted(tuple(r)[1:] for r in with_offsets(seen, batch).collect()) == [(0, 0, 6), (0, 8, 9), (0, 12, 12), (1, 0, 0)]
 
 
+def test_seen_offsets_join_across_blocks(spark):
+    seen = spark.createDataFrame([("t", 0, 3, 11), ("t", 0, 30, 30)], RANGES)
+    batch = spark.createDataFrame([("t", 0, n) for n in [*range(12, 29), 31, 40, 41]], "topic STRING, partition INT, offset BIGINT")
+    found = with_offsets(seen, batch, block=5).collect()
+    assert sorted(tuple(r)[1:] for r in found) == [(0, 3, 28), (0, 30, 31), (0, 40, 41)]
+
+
 def test_backlog_is_taken_in_several_batches(spark):
     base = fresh(spark)
     spec = topics.TopicSpec(topic="source_topic", folder=f"{base}/in")
