@@ -1,12 +1,16 @@
-"""Removing passages that repeat across or within documents, by hashing normalised units.
-
-A document is cut into units: its lines, and within a line its sentences, so
-that a passage is found wherever in a paragraph it stands.  Each unit is
-normalised (A-Z lower-cased, everything but letters and digits dropped) and
-hashed.  Digests are grouped over all documents; the earliest ranked
-occurrence, by (id, position), stays and the others go.  A repeated sentence
-alone is no passage: only runs of neighbouring repeated units that reach
-``min_words`` words together are removed.
+"""Removing passages that repeat across or within documents, by hashing runs of normalised words.
+
+Words are lower-cased and everything but letters and digits is dropped.  A
+passage repeats if ``min_words`` words in a row also stand elsewhere.  The
+earliest occurrence, by (id, position), stays and the others go, from their
+first shared word to the last.
+
+To find them without comparing every run of words, a run is named by its
+anchor: the shorter word group in it with the smallest hash.  The anchor
+depends on the run's words alone, so equal runs have equal anchors wherever
+they stand.  Neighbouring runs with one anchor form a stretch, and most
+repeats are settled by whole stretches.  Only where an anchor occurs in
+different stretches, as at the ends of a passage, are single runs compared.
 """
 
 from __future__ import annotations
@@ -15,48 +19,141 @@ import re
 from collections.abc import Iterator
 from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .anchors import mix
 from .common import id_text, map_batches, staged
 
-UNIT = re.compile(r"[^\n.!?]*(?:[.!?]+(?!\s)[^\n.!?]*)*[.!?]*\s*")
-NOISE = re.compile(r"[\W_]+")
-UNIT_WORDS = 8
-NAMES = ["id", "at", "start", "end", "words", "digest"]
-UNITS = "id long, at int, start long, end long, words int, digest binary"
+UNIT = re.compile(r"([^\W_]+)([^\w\s]*\s*)")
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BASE = 0x9E3779B97F4A7C15
+STRETCHES = "id long, at int, stop int, start long, end long, anchor long, digest long"
+NAMES = ["id", "at", "stop", "start", "end", "anchor", "digest"]
+KINDS = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
 
 
-def units(text: str) -> Iterator[tuple[int, int, list[str]]]:
-    """(start, end, words) of each unit; a sentence of few words joins the next one on its line."""
-    start, words = 0, []
-    for part in UNIT.finditer(text):
-        words += NOISE.sub(" ", part[0].lower()).split()
-        if len(words) >= UNIT_WORDS or "\n" in part[0] or part.end() == len(text):
-            if words:
-                yield start, part.end(), words
-            start, words = part.end(), []
+class _Hashes(dict):
+    """Hashes of words in any letter case, remembered while they are few."""
 
+    def __missing__(self, word: str) -> int:
+        if len(self) >= 1 << 18:
+            self.clear()
+        self[word] = found = int.from_bytes(blake2b(word.lower().encode(), digest_size=8).digest(), "little")
+        return found
 
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each unit's place (in characters), words and digest."""
-    for batch in batches:
-        out: list[tuple] = []
-        for ident, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            for at, (start, end, words) in enumerate(units(text)):
-                digest = blake2b(" ".join(words).encode(), digest_size=16).digest()
-                out.append((ident, at, start, end, len(words), digest))
-            if len(out) > 50_000:
+
+_HASHES = _Hashes()
+
+
+def _split(text: str) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Starts, ends and words of the text's units."""
+    parts = UNIT.split(text)
+    reach = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
+    return reach[:-1:3], reach[2::3], parts[1::3]
+
+
+def units(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, word) of each word with the marks and blanks that follow it."""
+    return zip(*_split(text), strict=True)
+
+
+def _groups(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of every ``size`` words in a row, joined from groups of 1, 2, 4, ... words."""
+    out, covered, width = np.zeros(len(words) - size + 1, np.uint64), 0, 1
+    while True:
+        power = np.uint64(pow(BASE, width, 1 << 64))
+        if size & width:
+            out = out * power + words[covered:covered + len(out)]
+            covered += width
+        if 2 * width > size:
+            return mix(out)
+        words = words[:-width] * power + words[width:]
+        width *= 2
+
+
+def _least(values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of every ``size`` values in a row."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        values = np.minimum(values[:-step], values[step:])
+        width += step
+    return values
+
+
+def stretches(text: str, min_words: int, inside: list[int] | None = None) -> list[np.ndarray]:
+    """Columns at, stop (in words), start, end (in characters), anchor and digest of the text's stretches.
+
+    With ``inside``, every single run of the stretches that begin at these words instead.
+    """
+    starts, ends, words = _split(text)
+    if len(words) < min_words:
+        return [np.zeros(0, np.int64)] * 6
+    size = max(1, min_words // 3)
+    hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    groups, runs = _groups(hashes, size), _groups(hashes, min_words)
+    # The last of equal smallest hashes is the anchor: low bits count down with the position.
+    low = np.uint64(0xFFFFFFFF)
+    ranked = (groups | low) - np.arange(len(groups), dtype=np.uint64)
+    least = _least(ranked, min_words - size + 1)
+    place = (low - (least & low)).astype(np.int64)
+    first = np.flatnonzero(np.diff(place, prepend=-1))
+    last = np.append(first[1:], len(runs)) - 1
+    if inside is not None:
+        first = last = np.flatnonzero(np.repeat(np.isin(first, inside), last - first + 1))
+    stop = last + min_words
+    digest = mix(runs[first] * np.uint64(BASE) + runs[last])
+    return [first, stop, starts[first], ends[stop - 1],
+            groups[place[first]].view(np.int64), digest.view(np.int64)]
+
+
+def _stretches(min_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out, rows = [], 0
+            insides = batch["inside"].to_pylist() if "inside" in batch.schema.names else [None] * len(batch)
+            for ident, text, inside in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), insides, strict=True):
+                columns = stretches(text, min_words, inside)
+                out.append([np.full(len(columns[0]), ident, np.int64), *columns])
+                rows += len(columns[0])
+                if rows > 50_000:
+                    yield _record(out)
+                    out, rows = [], 0
+            if out:
                 yield _record(out)
-                out = []
-        yield _record(out)
+    return run
+
+
+def _record(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
+    columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
+    return pa.record_batch([pa.array(c).cast(k) for c, k in zip(columns, KINDS, strict=True)], names=NAMES)
+
+
+def _settled(df: DataFrame, job: str) -> DataFrame:
+    """``staged``, with the shuffle files that led there deleted once the table is written."""
+    conf = df.sparkSession.conf
+    before = conf.get(CLEANUP, "false")
+    conf.set(CLEANUP, "true")
+    try:
+        return staged(df, job)
+    finally:
+        conf.set(CLEANUP, before)
+
+
+def _with_first(found: DataFrame) -> DataFrame:
+    """``found`` with the earliest place of the same words as ``keep``, NULL if there is only one."""
+    first = (found.groupBy("anchor", "digest").agg(F.min(F.struct("id", "at")).alias("keep"), F.count("*").alias("n"))
+                  .where("n > 1").drop("n"))
+    return found.join(first, ["anchor", "digest"], "left")
 
 
-def _record(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-    columns = zip(*rows, strict=True) if rows else [[]] * 6
-    return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=NAMES)
+def _stays(min_words: int) -> Column:
+    """Whether a place is the earliest one of its words or overlaps it."""
+    near = (F.col("id") == F.col("keep.id")) & (F.col("at") - F.col("keep.at") < min_words)
+    return F.col("keep").isNull() | near
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -64,21 +161,32 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """One row per removed passage: (id, start, end, words, keep_ids).
 
     ``start`` and ``end`` are character offsets in the original text, and
-    ``keep_ids`` the documents that keep the passage's units.  NULL and empty
-    texts have no units.  Documents without an id are left out.  Rows that
-    repeat an id and text count as one document; empty tables give no rows.
+    ``keep_ids`` the documents where the passage's words stand first.  NULL
+    and empty texts have no words.  Documents without an id are left out.
+    Rows that repeat an id and text count as one document; empty tables give
+    no rows.
     """
-    found = staged(map_batches(id_text(docs, id_col, text_col), _units, UNITS), "units")
-    first = F.min(F.struct("id", "at"))
-    kept = found.groupBy("digest").agg(first.alias("keep"), F.count("*").alias("n")).where("n > 1").drop("n")
-    gone = (found.join(kept, "digest").where((F.col("id") != F.col("keep.id")) | (F.col("at") != F.col("keep.at")))
-                 .dropDuplicates(["id", "at"]))
-    order = Window.partitionBy("id").orderBy("at")
-    runs = gone.withColumn("run", F.col("at") - F.row_number().over(order))
-    passages = runs.groupBy("id", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-        F.sort_array(F.collect_set("keep.id")).alias("keep_ids"))
-    return passages.where(F.col("words") >= min_words).drop("run")
+    rows = id_text(docs, id_col, text_col)
+    found = staged(map_batches(rows, _stretches(min_words), STRETCHES), "stretches")
+    often = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    shared = _settled(found.join(often, "anchor"), "shared_stretches")
+    varied = (shared.groupBy("anchor").agg((F.min("digest") != F.max("digest")).alias("varied"))
+                    .where("varied"))
+    whole = _settled(_with_first(shared).join(varied, "anchor", "left"), "whole_stretches")
+    inside = (whole.where(F.col("varied") & _stays(min_words))
+                   .groupBy("id").agg(F.collect_set("at").alias("inside")))
+    single = _settled(map_batches(rows.join(inside, "id"), _stretches(min_words), STRETCHES), "single_runs")
+    columns = ["id", "at", "stop", "start", "end", F.col("keep.id").alias("keep_id")]
+    gone = (whole.where(~_stays(min_words)).select(*columns)
+                 .unionByName(_with_first(single).where(~_stays(min_words)).select(*columns)))
+    earlier = Window.partitionBy("id").orderBy("at", "stop")
+    reach = F.max("stop").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    passages = (gone.withColumn("new", F.coalesce(F.col("at") > reach, F.lit(True)).cast("int"))
+                    .withColumn("run", F.sum("new").over(earlier.rowsBetween(Window.unboundedPreceding, 0))))
+    return passages.groupBy("id", "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"),
+        (F.max("stop") - F.min("at")).cast("long").alias("words"),
+        F.sort_array(F.collect_set("keep_id")).alias("keep_ids")).drop("run")
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

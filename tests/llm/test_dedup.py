@@ -144,6 +144,33 @@ def test_repeated_passages(spark):
     assert left[32] == texts[32] and len(left[31]) < len(texts[31]) - 300
 
 
+def test_passages_go_whole_wherever_they_stand(spark):
+    """Against brute force: passages of 51 to 60 words after different lead-ins, cut sentences, overlaps and loops."""
+    size, rows = 25, odd_texts()
+    for n in range(10):
+        words = prose(600 + n, 51 + n).replace(".", "").split()
+        passage = ". ".join(" ".join(words[k:k + 6]) for k in range(0, len(words), 6))
+        rows += [(100 + 3 * n + k, f"{prose(700 + 3 * n + k, 30 + 4 * k + n)} {passage} {prose(800 + 3 * n + k, 40)}")
+                 for k in range(3)]
+    loop = " ".join(prose(900, 9).split())
+    rows += [(200, prose(901, 25)), (201, f"x {prose(901, 25)} y"), (202, f"x {prose(902, 24)} y"), (203, prose(902, 24)),
+             (204, " ".join([loop] * 12)), (205, f"{loop} {loop} {loop} z"), (206, " ".join(["la"] * 90))]
+    first, want = {}, defaultdict(set)
+    for ident, text in sorted(dict(with_ids(rows)).items()):
+        words = [word.lower() for *_, word in units(text)]
+        for at in range(len(words) - size + 1):
+            keep = first.setdefault(tuple(words[at:at + size]), (ident, at))
+            if keep[0] != ident or at - keep[1] >= size:
+                want[ident].update(range(at, at + size))
+    texts, found = dict(with_ids(rows)), defaultdict(set)
+    for r in repeated_passages(table(spark, rows), min_words=size).collect():
+        inside = {n for n, (start, end, _) in enumerate(units(texts[r.id])) if r.start <= start and end <= r.end}
+        assert len(inside) == r.words and not inside & found[r.id]
+        found[r.id] |= inside
+    assert found == want
+    assert all(len(want[100 + 3 * n + k]) > 50 for n in range(10) for k in (1, 2)) and 203 not in want
+
+
 @pytest.mark.parametrize("group_rows", [20_000, 1])
 def test_repeated_strings(spark, group_rows):
     shared, length = prose(12, 150), 400
