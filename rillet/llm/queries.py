@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import table
+from ..workspace import run_dir
+from .common import map_batches, table
 from .decontaminate import find_items
 from .exact_dedup import exact_duplicates
+from .filter_audit import TEXT_FILTERS, audit_filters, text_failures
 from .language import identify_languages, learn_languages
 from .line_dedup import drop_repeated_lines
 from .near_dedup import near_duplicates
 from .passage_dedup import repeated_passages
+from .periodic_runs import collapse_runs
 from .piece_tokenizer import encode_and_decode
 from .quality import learn_quality, score_quality
 from .suffix_dedup import drop_repeated_strings
+from .token_files import read_token_files, write_token_files
 from .warc import archive_pages
 
 
@@ -100,3 +108,40 @@ def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identify_languages(docs, network).select(
         F.col("id").alias("doc_id"), (part_of(F.col("id"), 4) == 2).alias("held_out"), F.col("lang").alias("lang_pred"),
         "score")
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove per language, at every step of every order."""
+    cells = text_failures(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+    return audit_filters(cells, TEXT_FILTERS)
+
+
+def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """CRC-32 of each row's ids as little-endian 32-bit integers."""
+    for batch in batches:
+        ids, ends = batch["ids"].values.to_numpy(), batch["ids"].offsets.to_pylist()
+        data = memoryview(ids.astype("<u4")).cast("B")
+        sums = [zlib.crc32(data[4 * a:4 * b]) for a, b in zip(ends, ends[1:], strict=False)]
+        yield pa.record_batch([batch["id"], batch["start"], batch["n_tokens"], pa.array(sums, pa.int64())],
+                              names=["doc_id", "start", "n_tokens", "ids_crc32"])
+
+
+def token_files(spark: SparkSession, tables_dir: str, end_id: int = 2) -> DataFrame:
+    """Write every document's byte-level token ids to ORC files in id order, and check what is read back."""
+    path = run_dir(spark, "token_files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_token_files(table(spark, tables_dir, "documents"), tokenizer, path, end_id)
+    return map_batches(read_token_files(spark, path), _checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its number of runs, the run with the most periods, and digests of all runs and of the text without repeats."""
+    best = F.aggregate("runs", F.element_at("runs", 1), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    found = collapse_runs(docs).select("*", F.when(F.size("runs") > 0, best).alias("best"))
+    return found.select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", F.transform(lines, lambda line: F.concat(line, F.lit("\n")))), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
