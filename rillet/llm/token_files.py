@@ -6,6 +6,9 @@ largest id of every stripe and row group, and here a Bloom filter on ids as
 well.  So readers take stripes in parallel, and a search for some ids skips
 all row groups that cannot hold them.
 
+Byte-level vocabularies split a text before every space that a word follows, so
+such words can be encoded one at a time and remembered.
+
 A document's place in the whole sequence of tokens is its place in the part
 that one task wrote, plus the tokens of all earlier parts.  The parts' sums
 are a table of their own with one row per written part.
@@ -13,7 +16,10 @@ are a table of their own with one row per written part.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,15 +31,48 @@ from pyspark.sql import functions as F
 from .common import id_text, map_batches
 
 ENCODED = "id long, part_start long, n_tokens long, ids array<int>"
-ROW_GROUP = 1000  # documents per row group, the unit that a search can skip
+ROW_GROUP = 1000                    # documents per row group, the unit that a search can skip
+BEFORE_WORD = re.compile(r"(?= \S)")
+LONGEST_WORD, MOST_WORDS = 32, 1 << 19  # remembered words: at most some 120 MB per worker
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(shared):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-    from tokenizers import Tokenizer
+class WordEncoder(dict):
+    """A tokenizer's ids, packed as 32-bit integers, with the ids of short words remembered."""
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.by_word = splits_at_spaces(json.loads(definition))
+
+    def __missing__(self, word: str) -> bytes:
+        packed = array("i", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(word) <= LONGEST_WORD:
+            if len(self) >= MOST_WORDS:
+                self.clear()
+            self[word] = packed
+        return packed
 
-    return Tokenizer.from_str(shared.value)
+    def packed(self, text: str) -> bytes:
+        words = BEFORE_WORD.split(text) if self.by_word else [text]
+        return b"".join([self[word] for word in words])
+
+
+def splits_at_spaces(definition: dict) -> bool:
+    """Whether encoding a text equals encoding its parts, cut before each space that a word follows."""
+    split = definition.get("pre_tokenizer") or {}
+    marks = definition.get("added_tokens") or []
+    return (definition.get("normalizer") is None and split.get("type") == "ByteLevel" and split.get("use_regex", True)
+            and not split.get("add_prefix_space", True)
+            and not any(mark["lstrip"] or mark["rstrip"] or mark["single_word"] or " " in mark["content"] for mark in marks))
+
+
+@lru_cache(maxsize=1)
+def _encoder(shared) -> WordEncoder:
+    """The encoder of a broadcast tokenizer, built once per worker."""
+    return WordEncoder(shared.value)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, id_col: str = "doc_id",
@@ -48,12 +87,12 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, before = _tokenizer(shared), 0
+        encoder, end, before = _encoder(shared), np.int32(end_id).tobytes(), 0
         for batch in batches:
-            found = tokenizer.encode_batch_fast(batch["text"].to_pylist(), add_special_tokens=False)
-            ids = [np.array([*encoding.ids, end_id], np.int32) for encoding in found]
-            ends = np.cumsum([0, *map(len, ids)])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*ids, []]), pa.int32()))
+            packed = [encoder.packed(text) + end for text in batch["text"].to_pylist()]
+            ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)])
+            ids = np.frombuffer(b"".join(packed), np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.record_batch([batch["id"], pa.array(before + ends[:-1]), pa.array(np.diff(ends)), lists],
                                   names=["id", "part_start", "n_tokens", "ids"])
             before += int(ends[-1])
