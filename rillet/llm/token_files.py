@@ -19,7 +19,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,6 +31,7 @@ from .common import id_text, map_batches
 
 ENCODED = "id long, part_start long, n_tokens long, ids array<int>"
 ROW_GROUP = 1000                    # documents per row group, the unit that a search can skip
+TEXTS = 256                         # texts encoded together
 BEFORE_WORD = re.compile(r"(?= \S)")
 LONGEST_WORD, MOST_WORDS = 32, 1 << 19  # remembered words: at most some 120 MB per worker
 
@@ -46,18 +46,32 @@ class WordEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.by_word = splits_at_spaces(json.loads(definition))
+        # Byte-level tokens are spelt with one character per byte.
+        self.width = np.array([len(self.tokenizer.id_to_token(n) or "") for n in range(self.tokenizer.get_vocab_size())])
 
     def __missing__(self, word: str) -> bytes:
-        packed = array("i", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        if len(word) <= LONGEST_WORD:
-            if len(self) >= MOST_WORDS:
-                self.clear()
-            self[word] = packed
-        return packed
-
-    def packed(self, text: str) -> bytes:
-        words = BEFORE_WORD.split(text) if self.by_word else [text]
-        return b"".join([self[word] for word in words])
+        return self._encoded(word).tobytes()
+
+    def _encoded(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words that start with a space as one text, and cut its ids where each word ends."""
+        ids = self._encoded("".join(words))
+        ends = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum([len(word.encode()) for word in words])) + 1
+        packed, start = ids.tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist(), strict=True):
+            self[word], start = packed[start:end], end
+
+    def packed(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text; short words that are new are encoded together."""
+        cut = [BEFORE_WORD.split(text) for text in texts] if self.by_word else [[text] for text in texts]
+        words = set().union(*cut)
+        if len(self) + len(words) > MOST_WORDS:
+            self.clear()
+        if new := [word for word in words if len(word) <= LONGEST_WORD and word not in self and BEFORE_WORD.match(word)]:
+            self._learn(new)
+        return [b"".join(map(self.__getitem__, words)) for words in cut]
 
 
 def splits_at_spaces(definition: dict) -> bool:
@@ -89,7 +103,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end, before = _encoder(shared), np.int32(end_id).tobytes(), 0
         for batch in batches:
-            packed = [encoder.packed(text) + end for text in batch["text"].to_pylist()]
+            found = batch["text"].to_pylist()
+            packed = [ids + end for n in range(0, len(found), TEXTS) for ids in encoder.packed(found[n:n + TEXTS])]
             ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)])
             ids = np.frombuffer(b"".join(packed), np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
