@@ -33,7 +33,7 @@ from __future__ import annotations
 
 import json
 import re
-import uuid
+import sys
 from collections.abc import Sequence
 
 import pandas as pd
@@ -47,6 +47,7 @@ from ..runtime import ensure_shipped
 JVM_TEXT_KINDS = ("STRING", "BIGINT", "BOOLEAN", "VOID")
 
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
+INT32_TEXT = re.compile(r"-?[0-9]{1,10}")
 
 
 def _field_names(key: str) -> list[str]:
@@ -81,21 +82,53 @@ def utf8_safe(text: str) -> str:
 
 
 class Number(str):
-    """A JSON number with a fraction or exponent, in its own spelling after a mark."""
+    """A JSON number in its own spelling, so of any length."""
 
 
-_MARK = uuid.uuid4().hex  # no text contains it by chance, so marked numbers can be told from strings
+def _decoder() -> json.JSONDecoder:
+    return json.JSONDecoder(parse_constant=_reject_constant, parse_float=Number,
+                            parse_int=lambda n: Number("0" if n == "-0" else n))
+
+
+def _parse_deep(text: str):
+    """Parse nesting too deep for the built-in scanner with the library's Python one, whose depth is a setting."""
+    decoder, limit = _decoder(), sys.getrecursionlimit()
+    decoder.scan_once = json.scanner.py_make_scanner(decoder)
+    sys.setrecursionlimit(limit + 4 * (text.count("[") + text.count("{")))
+    try:
+        return decoder.decode(text)
+    finally:
+        sys.setrecursionlimit(limit)
 
 
 def parse_json(text: str):
-    """Strict ``json.loads`` that keeps the spelling of numbers."""
-    return json.loads(text, parse_constant=_reject_constant, parse_float=lambda n: Number(_MARK + n))
+    """Strict parsing of JSON text of any length and depth, keeping the spelling of numbers."""
+    try:
+        return _decoder().decode(text)
+    except RecursionError:
+        return _parse_deep(text)
 
 
 def compact_json(value) -> str:
     """Compact JSON spelling of a value from ``parse_json`` (no spaces, characters and numbers as written)."""
-    spelt = utf8_safe(json.dumps(value, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
-    return re.sub(f'"{_MARK}([^"]*)"', r"\1", spelt) if _MARK in spelt else spelt
+    parts, todo = [], [value]
+    while todo:  # a stack of what is still to be written; tuples are finished text
+        item = todo.pop()
+        if isinstance(item, tuple):
+            parts.append(item[0])
+        elif isinstance(item, Number):
+            parts.append(str(item))
+        elif isinstance(item, (dict, list)):
+            names = [json.dumps(name, ensure_ascii=False) + ":" for name in item] if isinstance(item, dict) else None
+            inner = list(item.values()) if names else item
+            todo.append(("}" if isinstance(item, dict) else "]",))
+            for n in range(len(inner) - 1, -1, -1):
+                todo.append(inner[n])
+                todo.append(((("," if n else "") + (names[n] if names else "")),))
+            todo.append(("{" if isinstance(item, dict) else "[",))
+        else:
+            parts.append(json.dumps(item, ensure_ascii=False))
+    return utf8_safe("".join(parts))
 
 
 def value_text(value) -> str:
@@ -108,7 +141,7 @@ def classify_text(text: str, keys: Sequence[str]) -> tuple:
     empty = (None,) * (5 * len(keys))
     try:
         value = parse_json(text)
-    except (ValueError, RecursionError):
+    except ValueError:
         return ("malformed",) + empty
     if not isinstance(value, dict):
         return ("not_object",) + empty
@@ -118,10 +151,10 @@ def classify_text(text: str, keys: Sequence[str]) -> tuple:
             out += [False, False, False, None, None]
             continue
         v = value[k]
-        is_int = isinstance(v, int) and not isinstance(v, bool)
+        number = int(v) if isinstance(v, Number) and INT32_TEXT.fullmatch(v) else None
         out += [True, v is None, isinstance(v, str) and not isinstance(v, Number),
                 None if v is None else value_text(v),
-                v if is_int and INT32_MIN <= v <= INT32_MAX else None]
+                number if number is not None and INT32_MIN <= number <= INT32_MAX else None]
     return tuple(out)
 
 
@@ -152,6 +185,18 @@ def _path(key: str) -> str:
     return "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
 
 
+def _parsed(df: DataFrame, text: str) -> DataFrame:
+    """Add ``_json_v``, the text's value if it is exactly one JSON value, and ``_json_shape``, whether it is an object."""
+    # The parser ignores what follows a complete value.  In an array whose second element is the text's
+    # own hash, that hash is found in second place only if the text is exactly one value.
+    digest = F.md5(F.col(text))
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(',"'), digest, F.lit('"]')))
+    staged = df.withColumn("_json_pair", pair)
+    staged = staged.withColumn("_json_v", F.when(F.try_variant_get("_json_pair", "$[1]", "string") == digest,
+                                                 F.try_variant_get("_json_pair", "$[0]", "variant")))
+    return staged.withColumn("_json_shape", F.startswith(F.schema_of_variant("_json_v"), F.lit("OBJECT")))
+
+
 def with_object_fields(df: DataFrame, text: str, keys: Sequence[str], out: str = "_f") -> DataFrame:
     """Add ``out``: validation of JSON object text in ``text`` plus top-level ``keys``.
 
@@ -163,14 +208,7 @@ def with_object_fields(df: DataFrame, text: str, keys: Sequence[str], out: str =
     """
     t = F.col(text)
     cols = df.columns
-    # The parser ignores what follows a complete value.  In an array whose second element is the text's
-    # own hash, that hash is found in second place only if the text is exactly one value.
-    digest = F.md5(t)
-    pair = F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"'), digest, F.lit('"]')))
-    staged = df.withColumn("_json_pair", pair)
-    staged = staged.withColumn("_json_v", F.when(F.try_variant_get("_json_pair", "$[1]", "string") == digest,
-                                                 F.try_variant_get("_json_pair", "$[0]", "variant")))
-    staged = staged.withColumn("_json_shape", F.startswith(F.schema_of_variant("_json_v"), F.lit("OBJECT")))
+    staged = _parsed(df, text)
     for i, k in enumerate(keys):
         staged = staged.withColumn(f"_json_k{i}", F.try_variant_get(F.col("_json_v"), _path(k), "variant"))
     for i, _k in enumerate(keys):
@@ -221,3 +259,42 @@ def with_binary_object_fields(df: DataFrame, value: str, keys: Sequence[str], ou
     names = fields_schema(keys).fieldNames()[1:]
     return staged.select(*[F.col(c) for c in df.columns],
                          F.struct(reason.alias("reason"), *[inner[n].alias(n) for n in names]).alias(out))
+
+
+FIELD_TYPES = "array<struct<field: string, type: string>>"
+
+
+def field_types(text: str) -> list[tuple[str, str]] | None:
+    """Top-level fields of a JSON object with their types; None for any other text."""
+    try:
+        value = parse_json(text)
+    except ValueError:
+        return None
+    if not isinstance(value, dict):
+        return None
+    kinds = {Number: "number", str: "string", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+    return list({utf8_safe(name): (utf8_safe(name), kinds[type(v)]) for name, v in value.items()}.values())
+
+
+def with_field_types(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: every top-level field of the JSON object in ``text`` with its type, NULL if it is no object.
+
+    Types are string, number, boolean, null, array and object.  A repeated
+    field counts once, with its last value.  Objects are read on the JVM; only
+    text that its parser rejects goes to Python.
+    """
+    ensure_shipped()
+
+    @F.pandas_udf(FIELD_TYPES)
+    def python_types(texts: pd.Series) -> pd.Series:
+        return pd.Series([field_types(t) if isinstance(t, str) else None for t in texts], dtype=object)
+
+    staged = _parsed(df, text).withColumn("_json_object", F.when(F.col("_json_shape"), F.col("_json_v").cast("map<string,variant>")))
+    rest = F.when(F.col("_json_v").isNull() & (F.length(text) > 0), F.col(text))
+    staged = staged.withColumn("_json_slow", python_types.asNondeterministic()(rest))
+    kind = F.schema_of_variant
+    type_of = lambda v: (F.when(v.isNull() | (kind(v) == "VOID"), "null").when(kind(v) == "STRING", "string")
+                          .when(kind(v) == "BOOLEAN", "boolean").when(F.startswith(kind(v), F.lit("ARRAY")), "array")
+                          .when(F.startswith(kind(v), F.lit("OBJECT")), "object").otherwise("number"))
+    fast = F.transform(F.map_entries("_json_object"), lambda e: F.struct(e["key"].alias("field"), type_of(e["value"]).alias("type")))
+    return staged.select(*[F.col(c) for c in df.columns], F.coalesce(fast, F.col("_json_slow")).alias(out))

@@ -1,13 +1,13 @@
 """Row numbering and top-k selection within groups.
 
-``rank_within`` numbers every row of a group.  A plain window would send all
-rows of a key to one task, so the rows are dealt out by key and slice: cut
-points taken once from the score and the first tie-break column give every
-row a slice from its own values, and slices follow the ranking order.  Rows
-are numbered inside their slice, and the slice's offset, a running sum of row
-counts, is added.  A cut point is a slice of its own, which the tie-break
-column divides further, so many equal scores do not pile up either.  All keys
-take this path, whatever their size.
+``rank_within`` numbers every row of a group.  A plain window sends all rows
+of a key to one task, so a key that holds more than 1/SLICES of all rows is
+sliced: cut points taken from such keys' scores and first tie-break column give
+each of its rows a slice from its own values, found by binary search, and
+slices follow the ranking order.  Rows are numbered inside their slice, and
+the rows in earlier slices are added.  A cut point is a slice of its own, which
+the tie-break column divides further, so many equal scores do not pile up
+either.  There are fewer than SLICES such keys, whatever the size of the table.
 
 ``top_k`` and ``top_k_list`` keep at most k rows per key.  Spark plans a
 ``row_number() <= k`` filter as a ``WindowGroupLimit`` on both sides of the
@@ -23,8 +23,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Slices per ranking column; a key with a share of 1/n of all rows is cut about CUTS/n times.
-CUTS = 32
+# Slices per ranking column; a key with a share of 1/n of all rows is cut about SLICES/n times.
+SLICES = 128
 
 
 def _as_list(cols) -> list:
@@ -43,9 +43,13 @@ def score_order(score: str, tie_break: Sequence[str] = ()) -> list[Column]:
 
 
 def _slice(column: str, cuts: list) -> Column:
-    """Position of a value among the cut points: odd at a cut point, even between two."""
-    steps = [F.when(F.col(column) > cut, 2).when(F.col(column) == cut, 1).otherwise(0) for cut in cuts]
-    return reduce(Column.__add__, steps, F.lit(0))
+    """Position of a value among the sorted cut points: odd at a cut point, even between two."""
+    if not cuts:
+        return F.lit(0)
+    points, steps = F.array(*map(F.lit, cuts)), [SLICES >> n for n in range(1, SLICES.bit_length())]
+    reached = F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda at, step: F.when(
+        F.get(points, at + step - 1) <= F.col(column), at + step).otherwise(at))
+    return 2 * reached - F.coalesce(F.array_contains(points, F.col(column)).cast("int"), F.lit(0))
 
 
 def rank_within(df: DataFrame, keys, score: str, tie_break: Sequence[str] = (), name: str = "row_num") -> DataFrame:
@@ -55,24 +59,25 @@ def rank_within(df: DataFrame, keys, score: str, tie_break: Sequence[str] = (),
     first tie-break column must be numbers, dates or times.
     """
     keys, order = _as_list(keys), score_order(score, tie_break)
-    ranked = [score, *tie_break[:1]]
-    shares = [i / CUTS for i in range(1, CUTS)]
-    found = df.agg(*(F.percentile_approx(c, shares).alias(f"c{n}") for n, c in enumerate(ranked))).first()
+    keyed = df.select(*df.columns, F.struct(*keys).alias("_key"))  # a struct makes NULL keys equal
+    large = keyed.groupBy("_key").agg((F.count(F.lit(1)) * SLICES > df.count()).alias("_large")).where("_large")
+    marked = keyed.join(F.broadcast(large), "_key", "left")
+    shares = [i / SLICES for i in range(1, SLICES)]
+    found = marked.where("_large").agg(*(F.percentile_approx(c, shares) for c in [score, *tie_break[:1]])).first()
     cuts = [sorted(set(values or ())) for values in found]
     # Slices in ranking order: high scores first and NULLs last, then ties from low to high.
     place = [F.when(F.col(score).isNull(), 1).otherwise(-_slice(score, cuts[0]))]
     if tie_break:
-        tie = F.when(F.col(tie_break[0]).isNull(), 2 * CUTS).otherwise(_slice(tie_break[0], cuts[1]))
+        tie = F.when(F.col(tie_break[0]).isNull(), 2 * SLICES).otherwise(_slice(tie_break[0], cuts[1]))
         alone = F.col(score).isin(cuts[0]) | F.col(score).isNull()
         place.append(F.when(alone, tie).otherwise(0))
-    # A struct makes NULL keys equal, and lets the join below reuse the window's partitioning.
-    sliced = df.select(*df.columns, F.struct(*keys).alias("_key"), F.struct(*place).alias("_slice"))
+    sliced = marked.withColumn("_slice", F.when(F.col("_large"), F.struct(*place)))
     earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (sliced.groupBy("_key", "_slice").agg(F.count(F.lit(1)).alias("_rows"))
-                     .select("_key", "_slice", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")))
+    before = (sliced.where("_large").groupBy("_key", "_slice").agg(F.count(F.lit(1)).alias("_rows"))
+                    .select("_key", "_slice", F.sum("_rows").over(earlier).alias("_before")))
     inside = F.row_number().over(Window.partitionBy("_key", "_slice").orderBy(*order))
-    return (sliced.withColumn("_inside", inside).join(offsets, ["_key", "_slice"])
-                  .select(*df.columns, (F.col("_before") + F.col("_inside")).cast("long").alias(name)))
+    return (sliced.withColumn("_inside", inside).join(before, ["_key", "_slice"], "left")
+                  .select(*df.columns, (F.coalesce("_before", F.lit(0)) + F.col("_inside")).cast("long").alias(name)))
 
 
 def top_k(df: DataFrame, keys, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:

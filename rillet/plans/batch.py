@@ -139,25 +139,6 @@ def approx_distinct_items_per_user(spark: SparkSession, tables_dir: str) -> Data
     return agg.approx_distinct_by(ub, "user_id", "item_id", "est_items")
 
 
-def items_scored_together(spark: SparkSession, tables_dir: str, support_percent: int = 1) -> DataFrame:
-    """Item pairs that at least ``support_percent`` of users both scored, as 'who scored this also scored that' rules.
-
-    A pair can only qualify if both items do, so each user's items are first
-    reduced to the frequent ones; what is left to pair up per user is small.
-    """
-    scored = table(spark, tables_dir, "user_behavior").select("user_id", "item_id").dropna().distinct()
-    users = scored.agg(F.count_distinct("user_id").alias("all_users"))
-    items = scored.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_users"))
-    enough = F.col("all_users") * support_percent
-    frequent = items.join(F.broadcast(users), F.col("item_users") * 100 >= enough)  # users is one row
-    left = scored.join(frequent.select("item_id"), "item_id")
-    right = left.select("user_id", F.col("item_id").alias("other_item_id"))
-    pairs = (left.join(right, "user_id").where("item_id <> other_item_id")
-                 .groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("users")))
-    return pairs.join(frequent, "item_id").where(F.col("users") * 100 >= enough).select(
-        "item_id", "other_item_id", "users", (F.col("users") / F.col("item_users")).alias("confidence"))
-
-
 # ---------------------------------------------------------------- dictionary
 
 def codebook_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -113,11 +113,3 @@ ORDERS_PER_HOUR = """
     FROM (SELECT DISTINCT order_number, order_time, price FROM buyer_orders)
     WHERE order_time IS NOT NULL GROUP BY 1
 """
-
-ITEMS_SCORED_TOGETHER = """
-    WITH scored AS (SELECT DISTINCT user_id, item_id FROM user_behavior WHERE user_id IS NOT NULL AND item_id IS NOT NULL),
-         items AS (SELECT item_id, count(*) AS n FROM scored GROUP BY 1)
-    SELECT a.item_id, b.item_id AS other_item_id, count(*) AS users, count(*) / any_value(items.n)::DOUBLE AS confidence
-    FROM scored a JOIN scored b ON a.user_id = b.user_id AND a.item_id <> b.item_id JOIN items ON items.item_id = a.item_id
-    GROUP BY 1, 2 HAVING 100 * count(*) >= (SELECT count(DISTINCT user_id) FROM scored)
-"""

@@ -166,6 +166,14 @@ def topic_current_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read(spark).where(~F.col("deleted")).drop("deleted")
 
 
+def device_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity sessions of every device in source_topic, split at more than 30 minutes of silence."""
+    work = run_dir(spark, "device_sessions")
+    table = sinks.CurrentTable(f"{work}/sessions", jobs.SESSIONS)
+    jobs.keep_sessions(topics.read_topic(spark, source_topic(tables_dir)), table, f"{work}/checkpoint")
+    return table.read(spark)
+
+
 def orders_per_hour_late(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and revenue per hour of order_time, late orders counted in their own hour."""
     work = run_dir(spark, "orders_per_hour")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -268,15 +268,17 @@ def keep_current_records(stream: DataFrame, table: sinks.CurrentTable, dead_lett
     """
     dead = sinks.BatchFolder(dead_letters)
 
+    def latest(rows: DataFrame) -> DataFrame:
+        record = F.max_by(F.struct("offset", "timestamp", "a", "b", "deleted"), "offset").alias("record")
+        return rows.groupBy("partition", "key").agg(record).select("partition", "key", "record.*")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_records(batch)
         dead.write(decoded.where(is_dead_letter()).select(*dead_letter_columns()), batch_id)
         rows = decoded.where(F.col("key").isNotNull() & ~F.coalesce(is_dead_letter(), F.lit(False))).select(
             "partition", "key", "offset", "timestamp", F.col("_f.a_text").alias("a"), F.col("_f.b_int").alias("b"),
             F.col("value").isNull().alias("deleted"))
-        latest = F.max_by(F.struct("offset", "timestamp", "a", "b", "deleted"), "offset").alias("latest")
-        both = rows.unionByName(table.before(batch.sparkSession, batch_id))
-        table.replace(both.groupBy("partition", "key").agg(latest).select("partition", "key", "latest.*"), batch_id)
+        table.merge(latest(rows), ["partition", "key"], batch_id, latest)
 
     return sinks.start(stream.writeStream.foreachBatch(handle), checkpoint, interval)
 
@@ -298,10 +300,51 @@ def hourly_revenue(stream: DataFrame, table: sinks.CurrentTable, checkpoint: str
     time = F.col("order_time")
     hour = F.make_timestamp_ntz(F.year(time), F.month(time), F.dayofmonth(time), F.hour(time), F.lit(0), F.lit(0))
 
+    def per_hour(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("hour").agg(F.sum("orders").alias("orders"),
+                                        F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(time.isNotNull()).select(hour.alias("hour"), F.lit(1).cast("long").alias("orders"),
                                                     F.col("price").cast("decimal(38,2)").alias("revenue"))
-        both = rows.unionByName(table.before(batch.sparkSession, batch_id))
-        table.replace(both.groupBy("hour").agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")), batch_id)
+        table.merge(per_hour(rows), ["hour"], batch_id, per_hour)
 
     return sinks.start(stream.dropDuplicates(["order_number"]).writeStream.foreachBatch(handle), checkpoint, interval)
+
+
+# ---------------------------------------------------------------- sessions
+
+SESSIONS = "key BINARY, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, records BIGINT"
+
+
+def joined_sessions(ranges: DataFrame, *keys: str, pause: str = "30 minutes") -> DataFrame:
+    """Sessions of each key, those that follow one another within ``pause`` made one."""
+    earlier = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    reach = F.max("session_end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.coalesce(F.col("session_start") > reach + F.expr(f"INTERVAL {pause}"), F.lit(True)).cast("int")
+    return (ranges.withColumn("_new", new)
+                  .withColumn("_session", F.sum("_new").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+                  .groupBy(*keys, "_session")
+                  .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                       F.sum("records").alias("records")).drop("_session"))
+
+
+def keep_sessions(stream: DataFrame, table: sinks.CurrentTable, checkpoint: str, pause: str = "30 minutes",
+                  interval: str | None = None) -> StreamingQuery:
+    """Keep each message key's sessions in ``table`` (see ``SESSIONS``), split at silences longer than ``pause``.
+
+    A late record may extend a session, join two or make one of its own,
+    however late it comes.  Redelivered records count once.  A batch's records
+    become sessions per key and hour first, so that a busy key is spread over
+    many tasks and only its sessions meet in one.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        time = F.col("timestamp")
+        moments = (batch.where(F.col("key").isNotNull()).groupBy("key", time.alias("session_start"))
+                        .agg(F.count(F.lit(1)).alias("records")).withColumn("session_end", F.col("session_start"))
+                        .withColumn("_day", F.to_date("session_start")).withColumn("_hour", F.hour("session_start")))
+        per_hour = joined_sessions(moments, "key", "_day", "_hour", pause=pause).drop("_day", "_hour")
+        table.merge(per_hour, ["key"], batch_id, lambda rows: joined_sessions(rows, "key", pause=pause))
+
+    handle = once_per_record(handle, f"{checkpoint}/seen_offsets")
+    return sinks.start(stream.writeStream.foreachBatch(handle), checkpoint, interval)

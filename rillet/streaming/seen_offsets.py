@@ -27,19 +27,14 @@ def unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
     return joined.where(~F.coalesce(known, F.lit(False))).select(*batch.columns)
 
 
-def with_offsets(seen: DataFrame, batch: DataFrame, block: int = 1_000_000) -> DataFrame:
-    """The ``seen`` ranges extended by the batch's offsets; ranges that touch become one.
-
-    Offsets become ranges in blocks first, so that one partition is spread over
-    many tasks and only its ranges meet in one.
-    """
+def offset_ranges(batch: DataFrame, block: int = 1_000_000) -> DataFrame:
+    """The batch's offsets as ranges inside blocks, so that one partition is spread over many tasks."""
     offsets = batch.select("topic", "partition", F.expr(f"offset div {block}").alias("block"),
                            F.col("offset").alias("first"), F.col("offset").alias("last")).distinct()
-    inside = _joined(offsets, "topic", "partition", "block").drop("block")
-    return _joined(seen.unionByName(inside), "topic", "partition")
+    return joined_ranges(offsets, "topic", "partition", "block").drop("block")
 
 
-def _joined(ranges: DataFrame, *keys: str) -> DataFrame:
+def joined_ranges(ranges: DataFrame, *keys: str) -> DataFrame:
     """The ranges of each key, those that touch or overlap made one."""
     earlier = Window.partitionBy(*keys).orderBy("first", "last")
     reach = F.max("last").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
@@ -56,5 +51,6 @@ def once_per_record(handle: Callable[[DataFrame, int], None], folder: str) -> Ca
     def run(batch: DataFrame, batch_id: int) -> None:
         seen = table.before(batch.sparkSession, batch_id)
         handle(unseen(batch, seen), batch_id)
-        table.replace(with_offsets(seen, batch), batch_id)
+        table.merge(offset_ranges(batch), ["topic", "partition"], batch_id,
+                    lambda ranges: joined_ranges(ranges, "topic", "partition"))
     return run

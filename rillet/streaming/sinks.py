@@ -44,32 +44,65 @@ class BatchFolder:
 
 @dataclass
 class CurrentTable:
-    """A table that every micro-batch replaces as a whole.
+    """A table that a stream keeps up to date, a batch rewriting only the parts it touches.
 
-    Two folders take turns: batch n reads what batch n - 1 wrote and
-    overwrites the other one, so a replayed batch starts from the same rows.
+    Rows are dealt into ``parts`` by a hash of their keys, so a part should fit
+    one task.  Each part has two folders that take turns: a batch reads the one
+    and overwrites the other.  A small list, itself in two folders by turns,
+    says which one holds each part, so a replayed batch starts from the same
+    rows as at first.
     """
 
     path: str
     schema: str
+    parts: int = 32
 
-    def _turn(self, batch_id: int) -> str:
-        return f"{self.path}/turn={batch_id % 2}"
+    def _turns(self, spark: SparkSession, batch_id: int) -> dict[int, int]:
+        """The folder in use per part, as the batch before ``batch_id`` left them; at most ``parts`` rows."""
+        if batch_id == 0:
+            return {}
+        listed = spark.read.schema(f"part INT, turn INT, {BATCH_COLUMN} BIGINT").parquet(
+            f"{self.path}/turns/after={(batch_id - 1) % 2}")
+        return {row["part"]: row["turn"] for row in listed.collect()}
+
+    def _rows(self, spark: SparkSession, turns: dict[int, int]) -> DataFrame:
+        folders = [f"{self.path}/rows/part={part}/turn={turn}" for part, turn in sorted(turns.items())]
+        return spark.read.schema(self.schema).parquet(*folders) if folders else spark.createDataFrame([], self.schema)
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The table as the batch before ``batch_id`` left it."""
-        if batch_id == 0:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(self._turn(batch_id - 1))
-
-    def replace(self, df: DataFrame, batch_id: int) -> None:
-        df.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite").parquet(self._turn(batch_id))
+        return self._rows(spark, self._turns(spark, batch_id))
+
+    def merge(self, rows: DataFrame, keys: Sequence[str], batch_id: int,
+              combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Bring ``rows`` in: ``combine`` gets them with the table's rows of the same parts and returns what stays.
+
+        It must treat keys apart from one another and keep at least one row of each.
+        """
+        spark = rows.sparkSession
+        part = F.pmod(F.xxhash64(*keys), F.lit(self.parts)).cast("int")
+        before = self._turns(spark, batch_id)
+        rows = rows.persist()  # as large as a batch at most
+        try:
+            touched = [row["part"] for row in rows.select(part.alias("part")).distinct().collect()]
+            after = before | {n: 1 - before.get(n, 1) for n in touched}
+            if touched:
+                known = self._rows(spark, {n: before[n] for n in touched if n in before})
+                turn = F.element_at(F.create_map(*[F.lit(v) for n in touched for v in (n, after[n])]), F.col("part"))
+                (combine(rows.unionByName(known)).withColumn("part", part).withColumn("turn", turn).repartition("part")
+                    .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part", "turn")
+                    .parquet(f"{self.path}/rows"))
+        finally:
+            rows.unpersist()
+        listed = spark.createDataFrame([(*item, batch_id) for item in after.items()],
+                                       f"part INT, turn INT, {BATCH_COLUMN} BIGINT")
+        listed.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/turns/after={batch_id % 2}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as the last batch left it."""
-        both = spark.read.schema(f"{self.schema}, {BATCH_COLUMN} BIGINT").parquet(self.path).drop("turn")
-        last = both.agg(F.max(BATCH_COLUMN)).first()[0]
-        return both.where(F.col(BATCH_COLUMN) == F.lit(last)).drop(BATCH_COLUMN)
+        listed = spark.read.schema(f"part INT, turn INT, {BATCH_COLUMN} BIGINT").parquet(f"{self.path}/turns").collect()
+        last = max((row[BATCH_COLUMN] for row in listed), default=None)
+        return self._rows(spark, {row["part"]: row["turn"] for row in listed if row[BATCH_COLUMN] == last})
 
 
 def text_folder(path: str) -> BatchFolder:

@@ -1,7 +1,7 @@
 """Per-key top-k rows maintained over a stream, in a table keyed by the caller's key.
 
-Each micro-batch is ranked together with the rows kept so far, and the best k
-rows of every key replace the table.  Ranking is Spark's own ``top_k``, which
+The best k rows of every key in a micro-batch are ranked together with the rows
+kept so far, and only the table's parts that hold such keys are written anew.  Ranking is Spark's own ``top_k``, which
 limits rows before and after its one shuffle, so a key with a large share of
 a batch forwards k rows per task.
 """
@@ -16,9 +16,11 @@ from .sinks import CurrentTable
 
 def keep_top_k(table: CurrentTable, key: str, score: str, item: str, k: int):
     """A foreachBatch function that merges each batch into ``table`` (key, score, item)."""
+    def best(rows: DataFrame) -> DataFrame:
+        return top_k(rows, key, score_order(score, [item]), k, "_rank").drop("_rank")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(key, score, item).unionByName(table.before(batch.sparkSession, batch_id))
-        table.replace(top_k(rows, key, score_order(score, [item]), k, "_rank").drop("_rank"), batch_id)
+        table.merge(best(batch.select(key, score, item)), [key], batch_id, best)
     return handle
 
 

@@ -134,6 +134,15 @@ EDGE_PAYLOADS = [
     (30, '{"item_id":0.0,"tag":"\\ud83d\\ude00"}', None, {"item_id": "0.0", "tag": "\U0001F600"}),
 ]
 
+# Made-up payloads of sizes that parsers refuse by default: a long number, and deep nesting in a value that is read.
+DEEP = '{"x":[' * 50000 + "1" + "]}" * 50000
+EDGE_PAYLOADS += [
+    (40, '{"item_id":' + "7" * 5000 + ',"tag":-0}', None, {"item_id": "7" * 5000, "tag": "0"}),
+    (41, '{"tag":"a","item_id": ' + DEEP + "}", None, {"item_id": DEEP, "tag": "a"}),
+    (42, "[" * 100000 + "]" * 100000, "not_object", None),
+    (43, '{"tag":' + "[" * 100000, "malformed", None),
+]
+
 
 def test_edge_payloads(spark):
     from pyspark.sql import functions as F
@@ -151,6 +160,8 @@ def test_edge_payloads(spark):
 
 def test_edge_payloads_brute_force_agrees():
     for i, text, reason, content in EDGE_PAYLOADS:
+        if i >= 40:
+            continue  # beyond the built-in parser
         r, obj = ref.parse_object(text)
         assert r == reason
         if obj is not None and i not in (29, 31):
@@ -221,3 +232,13 @@ def test_python_fallback_runs_once_per_row(spark):
     plan = batch.json_attr_filter(spark, tables("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
     assert plan.count("parseJson") == 1
+
+
+def test_topics_and_user_functions_take_large_json(spark):
+    from rillet.functions.json_fields import with_binary_object_fields
+
+    text = '{"a":' + "1" * 5000 + ',"b":12,"c":' + "[" * 100000 + "]" * 100000 + "}"
+    row = with_binary_object_fields(spark.createDataFrame([(bytearray(text.encode()),)], "value BINARY"), "value", ["a", "b"])
+    found = row.first()["_f"]
+    assert (found["reason"], found["a_text"], found["b_int"]) == (None, "1" * 5000, 12)
+    assert udf_jobs.parse_payload('{"tag":' + DEEP + ',"item_id":null}') == {"tag": DEEP, "item_id": "None"}

@@ -32,7 +32,6 @@ CASES = {
     "table_like": sql.TABLE_LIKE,
     "csv_sink": sql.CSV_SINK,
     "topic_offset_gaps": sql.TOPIC_OFFSET_GAPS,
-    "items_scored_together": sql.ITEMS_SCORED_TOGETHER,
     "approx_top_words": sql.APPROX_TOP_WORDS,
 }
 

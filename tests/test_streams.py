@@ -8,11 +8,12 @@ import shutil
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from rillet.plans.inputs import table_stream
 from rillet.sources import files, topics
 from rillet.streaming import jobs, sinks
-from rillet.streaming.seen_offsets import RANGES, unseen, with_offsets
+from rillet.streaming.seen_offsets import RANGES, joined_ranges, offset_ranges, unseen
 from rillet.streaming.topk_state import current_lists
 from rillet.workspace import run_dir
 
@@ -20,6 +21,11 @@ from . import brute_force
 from .conftest import assert_same_rows, duck, duck_rows, spark_rows
 
 
+def with_offsets(seen, batch, **options):
+    """The seen ranges extended by a batch's offsets."""
+    return joined_ranges(seen.unionByName(offset_ranges(batch, **options)), "topic", "partition")
+
+
 def fresh(spark) -> str:
     return f"{run_dir(spark, 'tests_streams')}/{uuid.uuid4().hex}"
 
@@ -309,3 +315,41 @@ def test_current_records_across_restarts(spark):
     assert run() == {(1, "z")}
     add_parquet(spark, [record(0, 6, b'{"a":"back"}')], topics.RECORD_SCHEMA, src, "part3")
     assert run() == {(0, "back"), (1, "z")}
+
+
+def test_a_batch_rewrites_only_the_parts_it_touches(spark):
+    table = sinks.CurrentTable(f"{fresh(spark)}/table", "k BIGINT, n BIGINT")
+    total = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    table.merge(spark.range(100).select(F.col("id").alias("k"), F.lit(1).cast("long").alias("n")), ["k"], 0, total)
+    before = table._turns(spark, 1)
+    one = spark.createDataFrame([(7, 5)], "k BIGINT, n BIGINT")
+    for _ in range(2):  # the second time as after a failure
+        table.merge(one, ["k"], 1, total)
+        assert {r.k: r.n for r in table.read(spark).collect()} == {n: 6 if n == 7 else 1 for n in range(100)}
+    after = table._turns(spark, 2)
+    assert len(before) > 20 and sum(before[part] != after[part] for part in before) == 1
+    table.merge(one.limit(0), ["k"], 2, total)
+    assert table._turns(spark, 3) == after and table.read(spark).count() == 100
+
+
+def test_sessions_do_not_depend_on_arrival(spark):
+    """Made-up records of two devices, in three orders and batch layouts, with redelivered copies and restarts."""
+    import random
+    from datetime import datetime, timedelta
+
+    rng, start = random.Random(3), datetime(2026, 3, 2, 23, 40)
+    times = [(key, start + timedelta(minutes=m)) for key in (b"a", b"b") for m in (0, 30, 60, 91, 500, 500, 530, 561, 590)]
+    rows = [(bytearray(key), None, "source_topic", n % 2, n, time, 0) for n, (key, time) in enumerate(times)]
+    rows.append((None, None, "source_topic", 0, 99, start, 0))
+    minutes = [(0, 60, 3), (91, 91, 1), (500, 530, 3), (561, 590, 2)]
+    want = sorted((key, start + timedelta(minutes=a), start + timedelta(minutes=b), n) for key in (b"a", b"b")
+                  for a, b, n in minutes)
+    for parts in (1, 2, 5):
+        base = fresh(spark)
+        table = sinks.CurrentTable(f"{base}/sessions", jobs.SESSIONS)
+        shuffled = rng.sample(rows, len(rows)) + rng.sample(rows, 3)
+        for n in range(parts):
+            add_parquet(spark, shuffled[n::parts], topics.RECORD_SCHEMA, f"{base}/topic", f"part{n}")
+            spec = topics.TopicSpec(topic="source_topic", folder=f"{base}/topic")
+            jobs.keep_sessions(topics.read_topic(spark, spec), table, f"{base}/cp")
+        assert sorted((bytes(r[0]), *r[1:]) for r in table.read(spark).collect()) == want
