@@ -58,20 +58,25 @@ def edit_search(pattern: str, text: str, budget: int) -> tuple[int, int] | None:
     return best
 
 
-def _whole_words(text: str, start: int, end: int) -> bool:
-    """Whether no word of ``text`` goes on across ``start`` or ``end``."""
-    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+def _cut_letters(text: str, start: int, end: int) -> tuple[int, int]:
+    """How many characters of a word of ``text`` lie before ``start`` and after ``end``."""
+    before, after = start, end
+    if start < end and text[start].isalnum():
+        while before > 0 and text[before - 1].isalnum():
+            before -= 1
+    if start < end and text[end - 1].isalnum():
+        while after < len(text) and text[after].isalnum():
+            after += 1
+    return start - before, after - end
 
 
 class Items:
     """Pieces of a block of benchmark items and the automaton that finds them."""
 
-    def __init__(self, items: list[tuple[int, str]], error_percent: int, min_chars: int):
+    def __init__(self, items: list[tuple[int, str]], error_percent: int):
         import ahocorasick
 
-        self.min_chars = min_chars
-        self.items = [(ident, text, len(text) * error_percent // 100) if len(text) >= min_chars else (ident, text.strip(), 0)
-                      for ident, text in items]
+        self.items = [(ident, text.strip(), len(text.strip()) * error_percent // 100) for ident, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, budget) in enumerate(self.items):
             edges = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -95,7 +100,7 @@ class Items:
             ident, item, budget = self.items[n]
             covered = -1
             for start in sorted(places):
-                if start < covered or len(item) < self.min_chars and not _whole_words(text, start, start + len(item)):
+                if start < covered:
                     continue
                 hit = self._verify(item, text, start, budget)
                 if hit:
@@ -105,14 +110,21 @@ class Items:
     @staticmethod
     def _verify(item: str, text: str, start: int, budget: int) -> tuple[int, int, int] | None:
         if start >= 0 and text.startswith(item, start):
-            return 0, start, start + len(item)
+            return Items._whole_words(text, (0, start, start + len(item)), budget)
         low = max(0, start - budget)
         window = text[low:start + len(item) + 2 * budget]
         ahead = edit_search(item, window, budget)
         if ahead is None:
             return None
         back = edit_search(item[::-1], window[:ahead[1]][::-1], ahead[0])
-        return ahead[0], low + ahead[1] - back[1], low + ahead[1]
+        return Items._whole_words(text, (ahead[0], low + ahead[1] - back[1], low + ahead[1]), budget)
+
+    @staticmethod
+    def _whole_words(text: str, hit: tuple[int, int, int], budget: int) -> tuple[int, int, int] | None:
+        """The match with the words that it cuts made whole, each added character being an edit."""
+        edits, start, end = hit
+        before, after = _cut_letters(text, start, end)
+        return (edits + before + after, start - before, end + after) if edits + before + after <= budget else None
 
 
 @lru_cache(maxsize=1)
@@ -121,14 +133,12 @@ def _items(shared) -> Items:
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               item_col: str = "item_id", item_text_col: str = "text", error_percent: int = 5,
-               min_chars: int = 40) -> DataFrame:
+               item_col: str = "item_id", item_text_col: str = "text", error_percent: int = 5) -> DataFrame:
     """One row per occurrence: (id, item_id, edits, start, end), in characters of the original text.
 
     A match may differ in letter case, in the kind of blanks, and by edits up
-    to ``error_percent`` of the item's length.  Items shorter than
-    ``min_chars`` match only as whole words and without edits, since a few
-    edits make them other phrases.  Items and documents without an id are not
+    to ``error_percent`` of the item's length, rounded down.  It covers whole words: the rest of a
+    word that it would cut counts as edits.  Items and documents without an id are not
     searched.  NULL and blank texts match nothing.
     Repeated rows are reported each; empty tables give no rows.
     """
@@ -141,7 +151,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     found = []
     for n in range(blocks):
         block = items.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == n).orderBy("id", "text").collect()
-        shared = spark.sparkContext.broadcast(([(i, plain(t)) for i, t in block], error_percent, min_chars))
+        shared = spark.sparkContext.broadcast(([(i, plain(t)) for i, t in block], error_percent))
         found.append(map_batches(rows, _search(shared), schema))
     return reduce(DataFrame.unionByName, found)
 

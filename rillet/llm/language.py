@@ -25,10 +25,14 @@ UNITS = 8
 BLOCK = 2048
 SAMPLE_ROWS = 1000
 SAMPLE_WINDOWS = 8
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = re.compile(r"[^\W\d_]")  # also finds numbers such as ½
 UNKNOWN = "und"
 
 
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in LETTER.finditer(text))
+
+
 def windows(text: bytes) -> np.ndarray:
     """The text as rows of ``WINDOW`` bytes, the last one filled up with zeros."""
     rows = -(-len(text) // WINDOW)
@@ -205,7 +209,7 @@ def identify_languages(docs: DataFrame, network: Network | None, id_col: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data = texts(batch["text"])
-            known = np.array([network is not None and LETTER.search(t) is not None for t in batch["text"].to_pylist()], bool)
+            known = np.array([network is not None and has_letter(t) for t in batch["text"].to_pylist()], bool)
             langs, scores = np.full(len(data), UNKNOWN, object), np.zeros(len(data))
             if known.any():
                 found = network.label([data[n] for n in np.flatnonzero(known)])

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from .common import id_text, map_batches
 
 SPACE = "▁"
-CACHED_WORDS = 1 << 20
+CACHED_WORDS, CACHED_LETTERS = 1 << 19, 32  # remembered words are short, which bounds their size
 CACHED_PAIRS = 1 << 21
 NEVER = float("inf")
 
@@ -95,9 +95,11 @@ class _Words(dict):
         self.make = make
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = found = array("i", self.make(word)).tobytes()
+        found = array("i", self.make(word)).tobytes()
+        if len(word) <= CACHED_LETTERS:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = found
         return found
 
 

@@ -24,31 +24,25 @@ from pyspark.sql import functions as F
 
 from .common import id_text, map_batches, texts
 
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 5_000
 HIDDEN = 16
-LETTERS = np.zeros(256, bool)
-LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
-
-
-def features(text: bytes) -> list[float]:
-    """Shares and ratios of a whole text that do not depend on its language."""
-    counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-    size = max(1, len(text))
+BUCKETS = 128  # of hashed trigrams
+# Small letters, capitals and digits are one kind each, so that trigrams show how a text is written in any language.
+KINDS = np.arange(256, dtype=np.uint32)
+KINDS[[*range(97, 123), *range(128, 256)]] = ord("a")
+KINDS[65:91], KINDS[48:58] = ord("A"), ord("0")
+
+
+def features(text: bytes) -> np.ndarray:
+    """How a whole text is written: trigrams of the kinds of its bytes, hashed, and its length, repetition and lines."""
+    kinds = KINDS[np.frombuffer(text, np.uint8)]
+    grams = kinds[:-2] << np.uint32(16) | kinds[1:-1] << np.uint32(8) | kinds[2:]
+    counts = np.bincount(grams * np.uint32(2654435761) >> np.uint32(25), minlength=BUCKETS)
     words = text.split()
     total = max(1, len(words))
-    lines = text.count(b"\n") + 1
-    repeated = sum(map(bytes.__eq__, words, words[1:]))
-    upper, digits, blanks = counts[65:91].sum(), counts[48:58].sum(), counts[32] + counts[9:14].sum()
-    symbols = counts[33:48].sum() + counts[58:65].sum() + counts[91:97].sum() + counts[123:127].sum()
-    marks = counts[[33, 44, 46, 63]].sum()
-    share = counts[counts > 0] / size
-    return [np.log1p(len(text)), np.log1p(total), counts[LETTERS].sum() / size, upper / size, digits / size,
-            blanks / size, symbols / size, (symbols - marks) / size, counts[33] / total, counts[124] / total,
-            counts[46] / total, counts[44] / total, len(set(words)) / total, len(set(words)) / total ** 0.8,
-            repeated / total, size / total, lines / total, float(-(share * np.log(share)).sum())]
-
-
-WIDTH = len(features(b""))
+    shape = [np.log1p(len(text)), np.log1p(total), len(set(words)) / total, len(set(words)) / total ** 0.8,
+             sum(map(bytes.__eq__, words, words[1:])) / total, len(text) / total, (text.count(b"\n") + 1) / total]
+    return np.concatenate([shape, np.sqrt(counts / max(1, len(text)))]).astype(np.float32)
 
 
 @dataclass
@@ -79,7 +73,8 @@ def _train(good: np.ndarray, rest: np.ndarray, prior: float | None, rounds: int
            batch: int = 256) -> list[np.ndarray]:
     """Adam on the non-negative risk; without a prior, on plain good-against-unlabelled loss."""
     random = np.random.default_rng(5)
-    weights = [random.normal(0, 0.3, (WIDTH, HIDDEN)), np.zeros(HIDDEN), random.normal(0, 0.3, HIDDEN), np.zeros(1)]
+    width = good.shape[1]
+    weights = [random.normal(0, width ** -0.5, (width, HIDDEN)), np.zeros(HIDDEN), random.normal(0, 0.3, HIDDEN), np.zeros(1)]
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     for step in range(1, rounds + 1):
         p, u = good[random.integers(0, len(good), batch)], rest[random.integers(0, len(rest), batch)]
@@ -139,8 +134,8 @@ def fit(good: np.ndarray, rest: np.ndarray) -> Scorer:
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [features(text) for text in texts(batch["text"])]
-        yield pa.record_batch([batch["good"], pa.array(found, pa.list_(pa.float64()))], names=["good", "features"])
+        found = [features(text).tobytes() for text in texts(batch["text"])]
+        yield pa.record_batch([batch["good"], pa.array(found, pa.binary())], names=["good", "features"])
 
 
 def learn_quality(docs: DataFrame, good: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -160,10 +155,11 @@ def learn_quality(docs: DataFrame, good: DataFrame, id_col: str = "doc_id", text
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20)
     share = F.when(F.col("good"), min(1.0, sample_rows / counts[True])).otherwise(min(1.0, sample_rows / counts[False]))
     picked = F.broadcast(marks.where(draw < share))  # bounded by sample_rows
-    sample = map_batches(rows.join(picked, "id"), _measure, "good boolean, features array<double>").collect()
-    data = np.array(sorted([float(r["good"]), *r["features"]] for r in sample))
-    trusted_rows, rest = data[data[:, 0] == 1, 1:], data[data[:, 0] == 0, 1:]
-    return fit(trusted_rows, rest) if len(trusted_rows) and len(rest) else None
+    sample = map_batches(rows.join(picked, "id"), _measure, "good boolean, features binary").collect()
+    kinds = [sorted(bytes(r["features"]) for r in sample if r["good"] == kind) for kind in (True, False)]
+    if not all(kinds):
+        return None
+    return fit(*(np.frombuffer(b"".join(rows), np.float32).reshape(len(rows), -1) for rows in kinds))
 
 
 def score_quality(docs: DataFrame, scorer: Scorer | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

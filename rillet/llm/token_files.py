@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from .common import id_text, map_batches
 
 ENCODED = "id long, part_start long, n_tokens long, ids array<int>"
-ROW_GROUP = 1000                    # documents per row group, the unit that a search can skip
+ROW_GROUP = 1000                    # documents per row group, the unit that a search can skip; ORC's least
 TEXTS = 256                         # texts encoded together
 BEFORE_WORD = re.compile(r"(?= \S)")
 LONGEST_WORD, MOST_WORDS = 32, 1 << 19  # remembered words: at most some 120 MB per worker
@@ -90,7 +90,7 @@ def _encoder(shared) -> WordEncoder:
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, id_col: str = "doc_id",
-                      text_col: str = "text", row_group: int = ROW_GROUP) -> None:
+                      text_col: str = "text") -> None:
     """Encode documents with a tokenizer's JSON file, add ``end_id`` to each, and write them under ``path``.
 
     ``path`` must not exist yet.  NULL text is empty text and has only the
@@ -116,7 +116,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     sorted_docs = id_text(docs, id_col, text_col).repartitionByRange(*order).sortWithinPartitions(*order)
     encoded = map_batches(sorted_docs, run, ENCODED).withColumn("part", F.spark_partition_id())
     (encoded.write.option("orc.bloom.filter.columns", "id").option("orc.bloom.filter.fpp", "0.01")
-            .option("orc.row.index.stride", str(row_group)).orc(f"{path}/tokens"))
+            .option("orc.row.index.stride", str(ROW_GROUP)).orc(f"{path}/tokens"))
     tokens = docs.sparkSession.read.schema(encoded.schema).orc(f"{path}/tokens")
     sums = tokens.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -83,11 +83,15 @@ def test_benchmark_items_with_edits(spark):
 
 
 def test_short_benchmark_items_match_as_whole_words(spark):
+    """One edit is allowed from 20 characters on, also one that lengthens a word; two are not."""
     rows = [(1, "So: what is\tTWO plus two? Four."), (2, "what is two plus twos"), (3, "somewhat is two plus two"),
-            (4, "what is two plus tow"), (5, "twos, then what is two plus two"), (6, None)]
-    benchmark = spark.createDataFrame([(1, " What is two plus two "), (2, " \t"), (3, "")], "item_id BIGINT, text STRING")
+            (4, "what is two plus tow"), (5, "twos, then what is two plus two"), (6, None), (7, "what is 2plus two"),
+            (8, "what is tvo plus two."), (9, "two and two"), (10, "two and twos"), (11, "what is two plus twofold")]
+    benchmark = spark.createDataFrame([(1, " What is two plus two "), (2, " \t"), (3, ""), (4, "two and two")],
+                                      "item_id BIGINT, text STRING")
     found = find_items(table(spark, rows), benchmark).collect()
-    assert sorted(tuple(r) for r in found) == [(1, 1, 0, 4, 24), (5, 1, 0, 11, 31)]
+    assert sorted(tuple(r) for r in found) == [(1, 1, 0, 4, 24), (2, 1, 1, 0, 21), (5, 1, 0, 11, 31), (8, 1, 1, 0, 20),
+                                               (9, 4, 0, 0, 11)]
 
 
 def test_network_slopes_match_differences():
@@ -129,6 +133,20 @@ def test_quality_learns_from_good_and_unlabelled_rows():
     assert (scorer.scores(good[2000:]) >= 0.5).mean() > 0.95 and (scorer.scores(bad[500:]) < 0.5).mean() > 0.95
 
 
+def test_quality_on_held_out_documents(spark):
+    """Good and bad texts apart, since most labelled texts are good."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    scorer = learn_quality(docs.where("doc_id % 3 <> 1"), labels.where("quality = 1").select(F.col("doc_id").alias("id")))
+    scores = score_quality(docs.where("doc_id % 3 = 1"), scorer).join(labels, F.col("id") == F.col("doc_id"))
+    right = scores.groupBy("quality").agg(F.avg(((F.col("score") >= 0.5).cast("int") == F.col("quality")).cast("int")))
+    assert all(share > 0.95 for _, share in right.collect()) and right.count() == 2
+
+
+def test_letters():
+    assert language.has_letter("1 é") and language.has_letter("½中") and not language.has_letter("½ ² Ⅷ ① 12_!")
+
+
 def test_quality_of_odd_rows(spark):
     good = spark.createDataFrame([(6,), (8,), (9,), (12,)], "id BIGINT")
     docs = table(spark, odd_texts())
