@@ -88,11 +88,12 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     and each gets its own answer row.  An empty table gives no rows.
     """
     spark = docs.sparkSession
-    rows = id_text(docs, id_col, text_col).select("id", F.split("text", "\n", -1).alias("lines"))
+    # Rows that share an id can hold different texts, so the text's hash tells their lines apart.
+    rows = id_text(docs, id_col, text_col).select("id", F.xxhash64("text").alias("row"), F.split("text", "\n", -1).alias("lines"))
     key = F.btrim(F.col("line"), F.lit(BLANKS))
-    keyed = (rows.select("id", F.posexplode("lines").alias("at", "line"))
-                 .select("id", "at", key.alias("line")).where(F.char_length("line") >= min_chars)
-                 .select("id", "at", F.unhex(F.md5(ascii_lower(F.col("line")))).alias("key")))
+    keyed = (rows.select("id", "row", F.posexplode("lines").alias("at", "line"))
+                 .select("id", "row", "at", key.alias("line")).where(F.char_length("line") >= min_chars)
+                 .select("id", "row", "at", F.unhex(F.md5(ascii_lower(F.col("line")))).alias("key")))
     lines = staged(keyed, "line_keys")
     low, high = lines.agg(F.min("id"), F.max("id")).first()
     runs = LineRuns(spark, min_docs)
@@ -100,10 +101,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     for above, below in zip(edges, edges[1:], strict=False):
         runs.add(lines.where((F.col("id") < above) & (F.col("id") >= below)))
     gone = (lines.join(runs.frequent(), "key").where("id <> owner")
-                 .groupBy("id").agg(F.collect_set("at").alias("gone")))
+                 .groupBy("id", "row").agg(F.collect_set("at").alias("gone")))
     every = F.sequence(F.lit(0), F.size("lines") - 1)
     stay = F.when(F.col("gone").isNull(), F.col("lines")).otherwise(
         F.transform(F.array_except(every, F.col("gone")), lambda i: F.get(F.col("lines"), i)))
-    return rows.join(gone, "id", "left").select(
+    return rows.join(gone, ["id", "row"], "left").select(
         "id", F.array_join(stay, "\n").alias("kept"), F.size("lines").cast("long").alias("n_lines"),
         F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_dropped"))

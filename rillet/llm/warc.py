@@ -20,7 +20,10 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
-from collections.abc import Iterator
+import pickle
+import tempfile
+from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -34,6 +37,7 @@ EMPTY_MEMBER = gzip.compress(b"", mtime=0).decode("latin-1")
 FILE_OPTIONS = {"lineSep": EMPTY_MEMBER, "encoding": "ISO-8859-1"}
 UNKNOWN_TIME = "1970-01-01T00:00:00Z"
 RUN_ROWS = 1 << 19
+CHUNK_ROWS = 1000  # of a run, in memory while runs are merged
 CAPTURE = "url_key string, captured_at string, id long, record_type string, refers_to long, digest string, bytes long"
 FIELDS = [part.split()[0] for part in CAPTURE.split(", ")]
 
@@ -120,7 +124,31 @@ def _captures(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=FIELDS)
 
 
-def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
+class Pieces:
+    """Sorted runs kept in a temporary file, each read back a chunk at a time."""
+
+    def __init__(self, file: BinaryIO):
+        self.file = file
+        self.chunks: list[list[tuple[int, int]]] = []
+
+    def add(self, rows: list[tuple], new_run: bool) -> None:
+        """Append rows to the last run, or begin another one with them."""
+        if new_run:
+            self.chunks.append([])
+        start = self.file.seek(0, 2)
+        pickle.dump(rows, self.file)
+        self.chunks[-1].append((start, self.file.tell() - start))
+
+    def runs(self) -> list[Iterator[tuple]]:
+        return [self._read(chunks) for chunks in self.chunks]
+
+    def _read(self, chunks: list[tuple[int, int]]) -> Iterator[tuple]:
+        for start, size in chunks:
+            self.file.seek(start)
+            yield from pickle.loads(self.file.read(size))
+
+
+def merge_runs(runs: Iterable[Iterable[tuple]]) -> Iterator[tuple]:
     """Merge sorted runs with a loser tree: each inner node keeps the loser of its last match."""
     streams = [iter(run) for run in runs]
     size = len(streams)
@@ -152,20 +180,31 @@ def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the sorted pieces of one range; a piece ends where the order steps back."""
-    runs: list[list[tuple]] = []
-    for batch in batches:
-        for row in zip(*(batch[c].to_pylist() for c in FIELDS), strict=True):
-            if not runs or _order(row) < _order(runs[-1][-1]):
-                runs.append([])
-            runs[-1].append(row)
-    part: list[tuple] = []
-    for row in merge_runs(runs):
-        part.append(row)
-        if len(part) == 10_000:
-            yield _captures(part)
-            part = []
-    yield _captures(part)
+    """Merge the sorted pieces of one range; a piece ends where the order steps back.
+
+    Pieces wait in a temporary file, so a range need not fit in memory.
+    """
+    with tempfile.TemporaryFile() as file:
+        pieces, last, rows = Pieces(file), None, []
+        for batch in batches:
+            for row in zip(*(batch[c].to_pylist() for c in FIELDS), strict=True):
+                steps_back = last is not None and _order(row) < last
+                if rows and (steps_back or len(rows) == CHUNK_ROWS):
+                    pieces.add(rows, begins)
+                    rows = []
+                if not rows:
+                    begins = last is None or steps_back
+                last = _order(row)
+                rows.append(row)
+        if rows:
+            pieces.add(rows, begins)
+        part: list[tuple] = []
+        for row in merge_runs(pieces.runs()):
+            part.append(row)
+            if len(part) == 10_000:
+                yield _captures(part)
+                part = []
+        yield _captures(part)
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
@@ -182,12 +221,14 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     rows = pages.select(pages[id_col].cast("long").alias("id"), F.coalesce(pages[url_col], F.lit("")).alias("url"),
                         F.coalesce(time, F.lit(UNKNOWN_TIME)).alias("time"),
                         F.coalesce(pages[html_col].cast("binary"), F.lit(b"")).alias("payload")).where("id IS NOT NULL")
-    digests = rows.select(F.col("id").alias("copy"), F.unhex(F.sha1("payload")).alias("digest"),
-                          F.octet_length("payload").alias("bytes")).where(F.col("bytes") >= min_bytes)
+    rows = rows.withColumn("digest", F.unhex(F.sha1("payload")))
+    digests = rows.select(F.col("id").alias("copy"), "digest", F.octet_length("payload").alias("bytes")).where(
+        F.col("bytes") >= min_bytes)
     groups = (digests.groupBy("digest", "bytes").agg(F.max("copy").alias("refers_to"), F.min("copy").alias("least"))
                      .where("least < refers_to").drop("least"))
-    revisits = digests.join(groups, ["digest", "bytes"]).where("copy < refers_to").select("copy", "refers_to").distinct()
-    full = rows.join(revisits, rows["id"] == revisits["copy"], "left").drop("copy")
+    revisits = digests.join(groups, ["digest", "bytes"]).where("copy < refers_to").select(
+        F.col("copy").alias("id"), "digest", "refers_to").distinct()
+    full = rows.join(revisits, ["id", "digest"], "left").drop("digest")
     members = map_batches(full, _write, "member binary")
     members.select(F.col("member").cast("string")).write.options(**FILE_OPTIONS).text(folder)
 

@@ -73,6 +73,13 @@ def test_repeated_lines(spark):
     assert drop_repeated_lines(table(spark, rows[:0])).isEmpty()
 
 
+def test_repeated_ids_with_different_texts_lose_their_own_lines(spark):
+    line, other = "A line of boilerplate that is long enough to count.", "Another line of its own, long enough to count too."
+    rows = [*((n, line) for n in range(1, 7)), (1, other)]
+    found = sorted((r.id, r.kept) for r in drop_repeated_lines(table(spark, rows)).collect())
+    assert found == [(1, ""), (1, other), (2, ""), (3, ""), (4, ""), (5, ""), (6, line)]
+
+
 def test_components(spark):
     rng = random.Random(2)
     links = [(rng.randint(0, 80), rng.randint(0, 80)) for _ in range(45)] + [(n, n + 1) for n in range(100, 120)]

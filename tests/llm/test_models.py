@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.llm import language
+from rillet.llm import language, warc
 from rillet.llm.decontaminate import drop_contaminated, edit_search, find_items
 from rillet.llm.piece_tokenizer import Encoder, Vocabulary, encode_and_decode
 from rillet.llm.quality import fit, learn_quality, score_quality
@@ -164,6 +164,24 @@ def test_loser_tree_merges_like_sorting():
         assert list(merge_runs(runs)) == sorted(row for run in runs for row in run)
 
 
+def test_pieces_come_back_in_chunks(tmp_path, monkeypatch):
+    """The merge of one range, with runs longer and shorter than a chunk and equal rows at their borders."""
+    monkeypatch.setattr(warc, "CHUNK_ROWS", 3)
+    rng = random.Random(8)
+    for _ in range(60):
+        runs = [sorted((str(rng.randint(0, 9)), "", n, "response", None, "", 0) for n in rng.choices(range(5), k=rng.randint(1, 12)))
+                for _ in range(rng.randint(0, 6))]
+        rows = [row for run in runs for row in run]
+        found = [tuple(r.values()) for part in warc._merge(iter([warc._captures(rows)])) for r in part.to_pylist()]
+        assert found == sorted(rows, key=lambda row: row[:3])
+
+
+def test_repeated_page_ids_keep_their_payloads(spark):
+    pages = spark.createDataFrame([(1, "u", "same"), (1, "u", "own"), (2, "v", "same")], "page_id BIGINT, url STRING, html STRING")
+    found = archive_pages(pages).collect()
+    assert sorted((r.id, r.bytes, r.record_type) for r in found) == [(1, 3, "response"), (1, 4, "revisit"), (2, 4, "response")]
+
+
 def test_archives_round_trip_in_order(spark):
     schema = "page_id BIGINT, url STRING, html STRING, seen TIMESTAMP, digest STRING"
     rows = [(1, "http://www.b.example/x?Q=1", "<p>é</p>"), (2, "https://a.example:8080/", "<p>é</p>"), (3, None, None),
