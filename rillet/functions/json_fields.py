@@ -37,7 +37,7 @@ import sys
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -276,6 +276,13 @@ def field_types(text: str) -> list[tuple[str, str]] | None:
     return list({utf8_safe(name): (utf8_safe(name), kinds[type(v)]) for name, v in value.items()}.values())
 
 
+def _variant_type(value: Column) -> Column:
+    kind = F.schema_of_variant(value)
+    return (F.when(value.isNull() | (kind == "VOID"), "null").when(kind == "STRING", "string")
+             .when(kind == "BOOLEAN", "boolean").when(F.startswith(kind, F.lit("ARRAY")), "array")
+             .when(F.startswith(kind, F.lit("OBJECT")), "object").otherwise("number"))
+
+
 def with_field_types(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add ``out``: every top-level field of the JSON object in ``text`` with its type, NULL if it is no object.
 
@@ -289,12 +296,10 @@ def with_field_types(df: DataFrame, text: str, out: str) -> DataFrame:
     def python_types(texts: pd.Series) -> pd.Series:
         return pd.Series([field_types(t) if isinstance(t, str) else None for t in texts], dtype=object)
 
-    staged = _parsed(df, text).withColumn("_json_object", F.when(F.col("_json_shape"), F.col("_json_v").cast("map<string,variant>")))
+    staged = _parsed(df, text).withColumn(
+        "_json_object", F.when(F.col("_json_shape"), F.col("_json_v").cast("map<string,variant>")))
     rest = F.when(F.col("_json_v").isNull() & (F.length(text) > 0), F.col(text))
     staged = staged.withColumn("_json_slow", python_types.asNondeterministic()(rest))
-    kind = F.schema_of_variant
-    type_of = lambda v: (F.when(v.isNull() | (kind(v) == "VOID"), "null").when(kind(v) == "STRING", "string")
-                          .when(kind(v) == "BOOLEAN", "boolean").when(F.startswith(kind(v), F.lit("ARRAY")), "array")
-                          .when(F.startswith(kind(v), F.lit("OBJECT")), "object").otherwise("number"))
-    fast = F.transform(F.map_entries("_json_object"), lambda e: F.struct(e["key"].alias("field"), type_of(e["value"]).alias("type")))
+    fast = F.transform(F.map_entries("_json_object"),
+                       lambda field: F.struct(field["key"].alias("field"), _variant_type(field["value"]).alias("type")))
     return staged.select(*[F.col(c) for c in df.columns], F.coalesce(fast, F.col("_json_slow")).alias(out))
