@@ -24,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,13 +32,15 @@ from .common import id_text, map_batches
 
 ENCODED = "id long, part_start long, n_tokens long, ids array<int>"
 ROW_GROUP = 1000                    # documents per row group, the unit that a search can skip; ORC's least
-TEXTS = 256                         # texts encoded together
-BEFORE_WORD = re.compile(r"(?= \S)")
+TEXTS = 2000                        # texts encoded together
+CUT = "\U0010ffff"                  # no character of any text; texts that hold it all the same are not cut
+BEFORE_WORD = r" ([!-~\p{L}])"      # a space and what begins a word
+WORD = re.compile(r" [^\s]")
 LONGEST_WORD, MOST_WORDS = 32, 1 << 19  # remembered words: at most some 120 MB per worker
 
 
 class WordEncoder(dict):
-    """A tokenizer's ids, packed as 32-bit integers, with the ids of short words remembered."""
+    """A tokenizer that encodes each distinct word of many texts once and remembers short ones, as packed 32-bit ids."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
@@ -63,15 +66,25 @@ class WordEncoder(dict):
         for word, end in zip(words, (4 * ends).tolist(), strict=True):
             self[word], start = packed[start:end], end
 
-    def packed(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text; short words that are new are encoded together."""
-        cut = [BEFORE_WORD.split(text) for text in texts] if self.by_word else [[text] for text in texts]
-        words = set().union(*cut)
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts laid end to end, and the number of ids of each text."""
+        if self.by_word and not pc.any(pc.match_substring(texts, CUT)).as_py():
+            cut = pc.split_pattern(pc.replace_substring_regex(texts, BEFORE_WORD, CUT + r" \1"), CUT)
+        else:
+            cut = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts)
+        coded = cut.flatten().dictionary_encode()
+        words, places = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         if len(self) + len(words) > MOST_WORDS:
             self.clear()
-        if new := [word for word in words if len(word) <= LONGEST_WORD and word not in self and BEFORE_WORD.match(word)]:
+        if new := [word for word in words if word not in self and len(word) <= LONGEST_WORD and WORD.match(word)]:
             self._learn(new)
-        return [b"".join(map(self.__getitem__, words)) for words in cut]
+        packed = [self[word] for word in words]
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        starts, counts = np.cumsum(sizes) - sizes, sizes[places]
+        before = np.concatenate([[0], np.cumsum(counts)])
+        at = np.repeat(starts[places] - before[:-1], counts) + np.arange(before[-1])
+        borders = np.concatenate([[0], np.cumsum(pc.list_value_length(cut).to_numpy())])
+        return np.frombuffer(b"".join(packed), np.int32)[at], np.diff(before[borders])
 
 
 def splits_at_spaces(definition: dict) -> bool:
@@ -101,12 +114,12 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, before = _encoder(shared), np.int32(end_id).tobytes(), 0
+        encoder, before = _encoder(shared), 0
         for batch in batches:
-            found = batch["text"].to_pylist()
-            packed = [ids + end for n in range(0, len(found), TEXTS) for ids in encoder.packed(found[n:n + TEXTS])]
-            ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)])
-            ids = np.frombuffer(b"".join(packed), np.int32)
+            parts = [encoder.encode(batch["text"].slice(n, TEXTS)) for n in range(0, max(1, len(batch)), TEXTS)]
+            ids, sizes = map(np.concatenate, zip(*parts, strict=True))
+            ids = np.insert(ids, np.cumsum(sizes), end_id)
+            ends = np.concatenate([[0], np.cumsum(sizes + 1)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.record_batch([batch["id"], pa.array(before + ends[:-1]), pa.array(np.diff(ends)), lists],
                                   names=["id", "part_start", "n_tokens", "ids"])

@@ -6,6 +6,7 @@ import os
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rillet.llm.filter_audit import TEXT_FILTERS, audit_filters, survivors, text_failures
@@ -66,9 +67,11 @@ def test_words_encode_like_whole_texts():
     assert encoder.by_word and not splits_at_spaces({"normalizer": {"type": "NFC"}})
     rng = np.random.default_rng(4)
     parts = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "　", "a", "it's", "'ll", "12", "½", "é", "<|endoftext|>", "!", "中", "word"]
-    texts = ["".join(rng.choice(parts, rng.integers(0, 12))) for _ in range(4000)]
-    for text, packed in zip(texts, encoder.packed(texts), strict=True):
-        assert np.frombuffer(packed, np.int32).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    texts = ["".join(rng.choice(parts, rng.integers(0, 12))) for _ in range(8000)]
+    for some in (texts[:4000], texts[4000:], ["a \U0010ffff b", " c d"], [" e" * 50, "x" * 99]):
+        ids, sizes = encoder.encode(pa.array(some))
+        for text, found in zip(some, np.split(ids, np.cumsum(sizes)[:-1]), strict=True):
+            assert found.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
 @pytest.fixture(scope="module")
