@@ -36,6 +36,8 @@ TEXTS = 2000                        # texts encoded together
 CUT = "\U0010ffff"                  # no character of any text; texts that hold it all the same are not cut
 BEFORE_WORD = r" ([!-~\p{L}])"      # a space and what begins a word
 WORD = re.compile(r" [^\s]")
+# Words of letters and stops, also across line ends; tokens never cross the borders of these parts.
+PLAIN, PARTS = re.compile(r" [A-Za-z]+[.,]?(?:\n[A-Za-z]+[.,]?)*"), re.compile(r" ?[A-Za-z]+|[.,\n]")
 LONGEST_WORD, MOST_WORDS = 32, 1 << 19  # remembered words: at most some 120 MB per worker
 
 
@@ -51,6 +53,7 @@ class WordEncoder(dict):
         self.by_word = splits_at_spaces(json.loads(definition))
         # Byte-level tokens are spelt with one character per byte.
         self.width = np.array([len(self.tokenizer.id_to_token(n) or "") for n in range(self.tokenizer.get_vocab_size())])
+        self.stops = {stop: self[stop] for stop in ".,\n"}
 
     def __missing__(self, word: str) -> bytes:
         return self._encoded(word).tobytes()
@@ -59,12 +62,23 @@ class WordEncoder(dict):
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
     def _learn(self, words: list[str]) -> None:
-        """Encode words that start with a space as one text, and cut its ids where each word ends."""
-        ids = self._encoded("".join(words))
-        ends = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum([len(word.encode()) for word in words])) + 1
+        """Encode words that start with a space; plain ones are put together from their letters and stops."""
+        parts = {word: PARTS.findall(word) if PLAIN.fullmatch(word) else [word] for word in words}
+        fresh = [part for part in set().union(*parts.values()) if part not in self]
+        self._encode_all([part for part in fresh if part[0] == " "], "")
+        self._encode_all([part for part in fresh if part[0] != " " and part.isalpha()], "\n")
+        for word, found in parts.items():
+            if len(found) > 1:
+                self[word] = b"".join(map(self.__getitem__, found))
+
+    def _encode_all(self, words: list[str], gap: str) -> None:
+        """Encode words as one text with ``gap``, empty or one token, after each, and cut its ids where each word ends."""
+        ids = self._encoded("".join([word + gap for word in words]))
+        sizes = [len(word.encode()) + len(gap) for word in words]
+        ends = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum(sizes)) + 1
         packed, start = ids.tobytes(), 0
         for word, end in zip(words, (4 * ends).tolist(), strict=True):
-            self[word], start = packed[start:end], end
+            self[word], start = packed[start:end - 4 * len(gap)], end
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and the number of ids of each text."""
@@ -76,6 +90,7 @@ class WordEncoder(dict):
         words, places = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         if len(self) + len(words) > MOST_WORDS:
             self.clear()
+        self.update(self.stops)
         if new := [word for word in words if word not in self and len(word) <= LONGEST_WORD and WORD.match(word)]:
             self._learn(new)
         packed = [self[word] for word in words]
