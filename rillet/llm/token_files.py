@@ -6,8 +6,8 @@ largest id of every stripe and row group, and here a Bloom filter on ids as
 well.  So readers take stripes in parallel, and a search for some ids skips
 all row groups that cannot hold them.
 
-Byte-level vocabularies split a text before every space that a word follows, so
-such words can be encoded one at a time and remembered.
+Byte-level vocabularies split a text before every space that a word follows, and
+between letters and stops, so each distinct word of many texts is encoded once.
 
 A document's place in the whole sequence of tokens is its place in the part
 that one task wrote, plus the tokens of all earlier parts.  The parts' sums
@@ -18,9 +18,9 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,83 +32,85 @@ from .common import id_text, map_batches
 
 ENCODED = "id long, part_start long, n_tokens long, ids array<int>"
 ROW_GROUP = 1000                    # documents per row group, the unit that a search can skip; ORC's least
-TEXTS = 2000                        # texts encoded together
+TEXT_BYTES, WORD_BYTES = 16 << 20, 1 << 20  # bytes cut into words together, and encoded together
 CUT = "\U0010ffff"                  # no character of any text; texts that hold it all the same are not cut
-BEFORE_WORD = r" ([!-~\p{L}])"      # a space and what begins a word
-WORD = re.compile(r" [^\s]")
-# Words of letters and stops, also across line ends; tokens never cross the borders of these parts.
-PLAIN, PARTS = re.compile(r" [A-Za-z]+[.,]?(?:\n[A-Za-z]+[.,]?)*"), re.compile(r" ?[A-Za-z]+|[.,\n]")
-LONGEST_WORD, MOST_WORDS = 32, 1 << 19  # remembered words: at most some 120 MB per worker
+# Tokens never cross the border before a space and what begins a word, nor that between a letter and a stop.
+BORDER = r" [!-~\p{L}]"
+BORDERS = rf"({BORDER})|([A-Za-zÀ-ÖØ-öø-ÿ])([.,\n])"
+LETTER = " a"
 
 
-class WordEncoder(dict):
-    """A tokenizer that encodes each distinct word of many texts once and remembers short ones, as packed 32-bit ids."""
+def portions(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbouring items, each of some ``limit`` bytes or less, or with one longer item."""
+    part = np.cumsum(sizes) // limit
+    return pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)])
+
+
+class WordEncoder:
+    """A tokenizer that encodes each distinct word of many texts once."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.by_word = splits_at_spaces(json.loads(definition))
         # Byte-level tokens are spelt with one character per byte.
         self.width = np.array([len(self.tokenizer.id_to_token(n) or "") for n in range(self.tokenizer.get_vocab_size())])
-        self.stops = {stop: self[stop] for stop in ".,\n"}
-
-    def __missing__(self, word: str) -> bytes:
-        return self._encoded(word).tobytes()
 
-    def _encoded(self, text: str) -> np.ndarray:
+    def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode words that start with a space; plain ones are put together from their letters and stops."""
-        parts = {word: PARTS.findall(word) if PLAIN.fullmatch(word) else [word] for word in words}
-        fresh = [part for part in set().union(*parts.values()) if part not in self]
-        self._encode_all([part for part in fresh if part[0] == " "], "")
-        self._encode_all([part for part in fresh if part[0] != " " and part.isalpha()], "\n")
-        for word, found in parts.items():
-            if len(found) > 1:
-                self[word] = b"".join(map(self.__getitem__, found))
-
-    def _encode_all(self, words: list[str], gap: str) -> None:
-        """Encode words as one text with ``gap``, empty or one token, after each, and cut its ids where each word ends."""
-        ids = self._encoded("".join([word + gap for word in words]))
-        sizes = [len(word.encode()) + len(gap) for word in words]
-        ends = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum(sizes)) + 1
-        packed, start = ids.tobytes(), 0
-        for word, end in zip(words, (4 * ends).tolist(), strict=True):
-            self[word], start = packed[start:end - 4 * len(gap)], end
+    def _encode_joined(self, words: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """Ids of words that start at a border, and where each word's ids start and how many they are.
+
+        The words are one text, cut again where each ends.  A stop is put behind a letter, as only that is a border.
+        """
+        led = pc.replace_substring_regex(words, r"\A([.,\n])", rf"{LETTER}\1")
+        sizes = pc.binary_length(led).to_numpy()
+        found, counts = [], [np.zeros(0, np.int64)]
+        for start, end in portions(sizes, WORD_BYTES):
+            text = pc.binary_join(pa.ListArray.from_arrays([0, end - start], led[start:end]), "")
+            ids = self._ids(text[0].as_py())
+            ends = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum(sizes[start:end]), "right")
+            found.append(ids)
+            counts.append(np.diff(ends, prepend=0))
+        counts = np.concatenate(counts)
+        letter = np.where(sizes > pc.binary_length(words).to_numpy(), len(self._ids(LETTER)), 0)
+        return found, np.cumsum(counts) - counts + letter, counts - letter
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and the number of ids of each text."""
         if self.by_word and not pc.any(pc.match_substring(texts, CUT)).as_py():
-            cut = pc.split_pattern(pc.replace_substring_regex(texts, BEFORE_WORD, CUT + r" \1"), CUT)
+            cut = pc.split_pattern(pc.replace_substring_regex(texts, BORDERS, rf"\2{CUT}\1\3"), CUT)
         else:
             cut = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts)
         coded = cut.flatten().dictionary_encode()
-        words, places = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        if len(self) + len(words) > MOST_WORDS:
-            self.clear()
-        self.update(self.stops)
-        if new := [word for word in words if word not in self and len(word) <= LONGEST_WORD and WORD.match(word)]:
-            self._learn(new)
-        packed = [self[word] for word in words]
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        starts, counts = np.cumsum(sizes) - sizes, sizes[places]
-        before = np.concatenate([[0], np.cumsum(counts)])
-        at = np.repeat(starts[places] - before[:-1], counts) + np.arange(before[-1])
+        words, places = coded.dictionary, coded.indices.to_numpy()
+        joined = pc.and_(pc.match_substring_regex(words, rf"\A({BORDER}|[.,\n])"), self.by_word)
+        found, *inner = self._encode_joined(words.filter(joined))
+        single = [self._ids(word) for word in words.filter(pc.invert(joined)).to_pylist()]
+        joined = joined.to_numpy(zero_copy_only=False)
+        starts, sizes = np.zeros((2, len(words)), np.int64)
+        starts[joined], sizes[joined] = inner
+        sizes[~joined] = [len(ids) for ids in single]
+        starts[~joined] = sum(map(len, found)) + np.cumsum(sizes[~joined]) - sizes[~joined]
+        lengths = sizes[places]
+        before = np.concatenate([[0], np.cumsum(lengths)])
+        at = np.arange(before[-1], dtype=np.int32)
+        at += np.repeat((starts[places] - before[:-1]).astype(np.int32), lengths)
         borders = np.concatenate([[0], np.cumsum(pc.list_value_length(cut).to_numpy())])
-        return np.frombuffer(b"".join(packed), np.int32)[at], np.diff(before[borders])
+        return np.concatenate([np.zeros(0, np.int32), *found, *single])[at], np.diff(before[borders])
 
 
 def splits_at_spaces(definition: dict) -> bool:
-    """Whether encoding a text equals encoding its parts, cut before each space that a word follows."""
+    """Whether encoding a text equals encoding its parts, cut at each border."""
     split = definition.get("pre_tokenizer") or {}
     marks = definition.get("added_tokens") or []
     return (definition.get("normalizer") is None and split.get("type") == "ByteLevel" and split.get("use_regex", True)
             and not split.get("add_prefix_space", True)
-            and not any(mark["lstrip"] or mark["rstrip"] or mark["single_word"] or " " in mark["content"] for mark in marks))
+            and not any(mark["lstrip"] or mark["rstrip"] or mark["single_word"] or set(" .,\n") & set(mark["content"])
+                        for mark in marks))
 
 
 @lru_cache(maxsize=1)
@@ -131,7 +133,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, before = _encoder(shared), 0
         for batch in batches:
-            parts = [encoder.encode(batch["text"].slice(n, TEXTS)) for n in range(0, max(1, len(batch)), TEXTS)]
+            lengths = pc.binary_length(batch["text"]).to_numpy()
+            parts = [encoder.encode(batch["text"][start:end]) for start, end in portions(lengths, TEXT_BYTES)]
             ids, sizes = map(np.concatenate, zip(*parts, strict=True))
             ids = np.insert(ids, np.cumsum(sizes), end_id)
             ends = np.concatenate([[0], np.cumsum(sizes + 1)])
@@ -144,7 +147,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     sorted_docs = id_text(docs, id_col, text_col).repartitionByRange(*order).sortWithinPartitions(*order)
     encoded = map_batches(sorted_docs, run, ENCODED).withColumn("part", F.spark_partition_id())
     (encoded.write.option("orc.bloom.filter.columns", "id").option("orc.bloom.filter.fpp", "0.01")
-            .option("orc.row.index.stride", str(ROW_GROUP)).orc(f"{path}/tokens"))
+            .option("orc.row.index.stride", str(ROW_GROUP)).option("compression", "snappy")
+            .orc(f"{path}/tokens"))
     tokens = docs.sparkSession.read.schema(encoded.schema).orc(f"{path}/tokens")
     sums = tokens.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

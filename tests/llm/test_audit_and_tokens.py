@@ -66,11 +66,13 @@ def test_words_encode_like_whole_texts():
         encoder = WordEncoder(file.read())
     assert encoder.by_word and not splits_at_spaces({"normalizer": {"type": "NFC"}})
     rng = np.random.default_rng(4)
-    parts = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "　", "a", "it's", "'ll", "12", "½", "é", "<|endoftext|>", "!", "中", "word", " Two", " words.", "\nLine", " end,"]
+    parts = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "　", "a", "it's", "'ll", "12", "½", "é", "<|endoftext|>", "!", "中", "word", " Two", " words.", "\nLine", " end,",
+             '".', "é.", "Ж,", ",\n"]
     texts = ["".join(rng.choice(parts, rng.integers(0, 12))) for _ in range(8000)]
-    for some in (texts[:4000], texts[4000:], ["a \U0010ffff b", " c d"], [" e" * 50, "x" * 99]):
-        ids, sizes = encoder.encode(pa.array(some))
-        for text, found in zip(some, np.split(ids, np.cumsum(sizes)[:-1]), strict=True):
+    for some in (texts[:4000], texts[4000:], ["a \U0010ffff b", " c d"], [" e" * 50, "x" * 99], [""], []):
+        ids, sizes = encoder.encode(pa.array(some, pa.string()))
+        assert len(sizes) == len(some)
+        for text, found in zip(some, np.split(ids, np.cumsum(sizes))[:-1], strict=True):
             assert found.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
