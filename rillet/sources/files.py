@@ -13,9 +13,9 @@ all-NULL one-column row would be an empty line, which CSV readers skip;
 ``absent_marker`` picks a marker that the data itself never contains.
 
 Strict reads (``mode=FAILFAST``) fail on a line with too many or too few
-fields or a value that does not fit its declared type.  Spark validates only
-the columns a query reads, so ``read_csv(..., strict=True)`` is meant to be
-consumed whole.
+fields or a value that does not fit its declared type.  They do so whichever
+columns a query uses, even for a bare ``count()``; the price is that every
+column is parsed.  ``strict=False`` lets Spark leave out unused columns.
 """
 
 from __future__ import annotations
@@ -71,6 +71,13 @@ def as_schema(schema) -> T.StructType:
     return T.StructType.fromDDL(schema)
 
 
+def _every_column(df: DataFrame) -> DataFrame:
+    """``df``, planned so that its scan parses and so validates every column: all rows pass the filter."""
+    values = [df[f"`{f.name}`"] if isinstance(f.dataType, (T.NumericType, T.StringType))
+              else df[f"`{f.name}`"].cast("string") for f in df.schema]  # maps have no hash
+    return df.where(F.hash(*values) >= -2**31)
+
+
 def read_csv(spark: SparkSession, schema, path: str, null_text: str = "", strict: bool = True,
              multi_line: bool | None = None) -> DataFrame:
     """Headerless CSV bound by position to ``schema``.
@@ -82,7 +89,8 @@ def read_csv(spark: SparkSession, schema, path: str, null_text: str = "", strict
     schema = as_schema(schema)
     if multi_line is None:
         multi_line = any(isinstance(f.dataType, T.StringType) for f in schema.fields)
-    return spark.read.schema(schema).options(**csv_read_options(null_text, strict, multi_line)).csv(path)
+    rows = spark.read.schema(schema).options(**csv_read_options(null_text, strict, multi_line)).csv(path)
+    return _every_column(rows) if strict else rows
 
 
 def write_csv(df: DataFrame, path: str, null_text: str = "", mode: str = "errorifexists") -> None:
@@ -113,7 +121,8 @@ def json_read_options(strict: bool = True) -> dict:
 
 def read_json_lines(spark: SparkSession, schema, path: str, strict: bool = True) -> DataFrame:
     """JSON lines bound by field name; a string field keeps embedded JSON as text."""
-    return spark.read.schema(as_schema(schema)).options(**json_read_options(strict)).json(path)
+    rows = spark.read.schema(as_schema(schema)).options(**json_read_options(strict)).json(path)
+    return _every_column(rows) if strict else rows
 
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

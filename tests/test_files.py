@@ -68,6 +68,26 @@ def test_strict_csv_rejects_bad_lines(spark):
         files.read_csv(spark, "user_id BIGINT, item_id BIGINT, score BIGINT", base).collect()
 
 
+@pytest.mark.parametrize(("kind", "bad"), [
+    ("csv", "1,2\n3\n"), ("csv", "1,2\n3,4,5\n"), ("csv", "1,2\nx,4\n"),
+    ("json", '{"a": 1, "b": 2}\n{"a": "x", "b": 4}\n'), ("json", '{"a": 1, "b": 2}\n{"a": 3\n')])
+def test_strict_reads_fail_whichever_columns_are_used(spark, tmp_path, kind, bad):
+    path = tmp_path / "rows.txt"
+    path.write_text(bad)
+    read = files.read_csv if kind == "csv" else files.read_json_lines
+    for use in (lambda df: df.count(), lambda df: df.select("b").collect()):
+        with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED"):
+            use(read(spark, "a INT, b INT", str(path)))
+    assert read(spark, "a INT, b INT", str(path), strict=False).count() == 2
+
+
+def test_strict_reads_keep_every_row(spark, tmp_path):
+    path = tmp_path / "rows.json"
+    path.write_text('{"m": {"k": 1}, "t": "2026-03-02 00:00:00", "l": [1]}\n{}\n')
+    rows = files.read_json_lines(spark, "m MAP<STRING, INT>, t TIMESTAMP, l ARRAY<INT>, `a.b` STRING", str(path))
+    assert rows.count() == 2 and rows.where("m['k'] = 1").count() == 1
+
+
 def test_json_lines_round_trip(spark):
     df = spark.createDataFrame([(1, '{"item_id":1,"tag":"a"}'), (2, None), (3, '{bad'), (4, 'x\n"y"')],
                                "id BIGINT, contentstr STRING")
