@@ -32,7 +32,7 @@ from .common import id_text, map_batches
 
 ENCODED = "id long, part_start long, n_tokens long, ids array<int>"
 ROW_GROUP = 1000                    # documents per row group, the unit that a search can skip; ORC's least
-TEXT_BYTES, WORD_BYTES = 16 << 20, 1 << 20  # bytes cut into words together, and encoded together
+TEXT_BYTES, WORD_BYTES = 6 << 20, 1 << 20  # bytes cut into words together, and encoded together
 CUT = "\U0010ffff"                  # no character of any text; texts that hold it all the same are not cut
 # Tokens never cross the border before a space and what begins a word, nor that between a letter and a stop.
 BORDER = r" [!-~\p{L}]"
