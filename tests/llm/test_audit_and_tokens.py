@@ -76,6 +76,21 @@ def test_words_encode_like_whole_texts():
             assert found.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+def test_known_words_are_not_encoded_again(monkeypatch, limit):
+    """Later texts reuse the ids of earlier words until those exceed their limit; the ids are the same either way."""
+    monkeypatch.setattr("rillet.llm.token_files.KNOWN_BYTES", limit)
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    encoded, encode = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: encoded.append(text) or encode(text))
+    for text, new in (("one two, three", True), ("one three two, two,", limit == 0), ("one four", True)):
+        encoded.clear()
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert any("two" in part or "four" in part for part in encoded) == new
+
+
 @pytest.fixture(scope="module")
 def token_folder(spark):
     """Documents in shuffled order and many parts, every second id missing."""
