Repeated passages: search each distinct word of many texts once

Symptom: op6_substring_dedup spends most of its CPU time in Python, cutting texts into words and hashing them one by one.
Evidence: over 0.51 GB of documents 781 CPU seconds a GB, 495 of them in Python; the two steps that read the texts took 183 and 85 of the task seconds. In a profile of one process 70% of that was the regular expression and the look-up of each word's hash.
Fix: Arrow cuts some 1 MB of texts at spaces, and only the distinct pieces are searched for words and hashed. Runs of words are then formed over all these texts at once instead of text by text. Hashes, places and results are unchanged.
Effect: at 0.6 GB of input CPU 1071 -> 939 s, shuffle 2.77 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 2.36 GB, longest task 40 -> 27 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 9322 -> 6919 s, shuffle 28.55 -> 28.55 GB, spill 0.00 -> 0.00 GB, read 24.23 -> 24.23 GB, longest task 99 -> 68 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 0.6 GB of input CPU 732 -> 520 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -21,15 +21,18 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .anchors import mix
 from .common import id_text, map_batches, staged
+from .token_files import portions
 
 UNIT = re.compile(r"([^\W_]+)([^\w\s]*\s*)")
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BASE = 0x9E3779B97F4A7C15
+TEXT_BYTES = 1 << 20  # bytes of text whose words are looked up together
 STRETCHES = "id long, at int, stop int, start long, end long, anchor long, digest long"
 NAMES = ["id", "at", "stop", "start", "end", "anchor", "digest"]
 KINDS = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
@@ -84,54 +87,96 @@ def _least(values: np.ndarray, size: int) -> np.ndarray:
     return values
 
 
-def stretches(text: str, min_words: int, inside: list[int] | None = None) -> list[np.ndarray]:
-    """Columns at, stop (in words), start, end (in characters), anchor and digest of the text's stretches.
+class _Words:
+    """The words of several texts, with their places in characters.
 
-    With ``inside``, every single run of the stretches that begin at these words instead.
+    Texts are cut at every space, and each distinct piece is searched for
+    words once, however often it occurs.  ``hashes`` has every word's hash and
+    ``text`` the number of the text that it stands in.
     """
-    starts, ends, words = _split(text)
-    if len(words) < min_words:
-        return [np.zeros(0, np.int64)] * 6
-    size = max(1, min_words // 3)
-    hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
-    groups, runs = _groups(hashes, size), _groups(hashes, min_words)
+
+    def __init__(self, texts: pa.Array):
+        cut = pc.split_pattern(texts, " ")
+        coded = cut.flatten().dictionary_encode()
+        self.kind = kind = coded.indices.to_numpy()
+        kinds = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.length = length = np.fromiter(map(len, kinds), np.int64, len(kinds))
+
+        # The words of each distinct piece, with their places in it.
+        starts, ends, words = _split(" ".join([*kinds, ""]))
+        kind_start = np.cumsum(length + 1) - length - 1
+        owner = np.searchsorted(kind_start, starts, "right") - 1
+        self.starts, self.ends = starts - kind_start[owner], ends - kind_start[owner]
+        held = np.bincount(owner, minlength=len(kinds))
+
+        # The words of all pieces: ``word`` is a word's number among those of the distinct pieces.
+        count = held[kind]
+        self.piece = np.repeat(np.arange(len(kind)), count)
+        self.word = np.arange(len(self.piece)) + np.repeat((np.cumsum(held) - held)[kind] - np.cumsum(count) + count, count)
+        self.hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))[self.word]
+        pieces = pc.list_value_length(cut).to_numpy()
+        self.text = np.repeat(np.arange(len(texts)), pieces)[self.piece]
+
+        # Pieces and texts follow one another with one character between them.
+        self.piece_start = np.cumsum(length[kind] + 1) - length[kind] - 1
+        self.text_start = np.append(self.piece_start[np.cumsum(pieces) - pieces], np.sum(length[kind] + 1))
+        blank = length - np.fromiter(map(len, map(str.lstrip, kinds)), np.int64, len(kinds))
+        self.solid = np.flatnonzero((blank < length)[kind])  # pieces that are not blank, and where their blanks end
+        self.solid_start = np.append((self.piece_start + blank[kind])[self.solid], self.text_start[-1])
+
+    def start(self, at: np.ndarray) -> np.ndarray:
+        """Where the words numbered ``at`` start in their texts."""
+        return self.piece_start[self.piece[at]] + self.starts[self.word[at]] - self.text_start[self.text[at]]
+
+    def end(self, at: np.ndarray) -> np.ndarray:
+        """Where they end, with the marks and blanks that follow, also those in later pieces."""
+        piece, text, inside = self.piece[at], self.text[at], self.ends[self.word[at]]
+        beyond = np.minimum(self.solid_start[np.searchsorted(self.solid, piece, "right")], self.text_start[text + 1] - 1)
+        end = np.where(inside > self.length[self.kind[piece]], beyond, self.piece_start[piece] + inside)
+        return end - self.text_start[text]
+
+
+def stretches(ids: np.ndarray, texts: pa.Array, min_words: int, insides: list[list[int]] | None = None) -> list[np.ndarray]:
+    """Columns id, at, stop (in words), start, end (in characters), anchor and digest of the texts' stretches.
+
+    With ``insides``, every single run of the stretches that begin at these words of each text instead.
+    """
+    words = _Words(texts)
+    text, size = words.text, max(1, min_words // 3)
+    whole = np.flatnonzero(text[min_words - 1:] == text[:max(0, len(text) - min_words + 1)])  # runs that stay in one text
+    if not len(whole):
+        return [np.zeros(0, np.int64)] * len(NAMES)
+    groups, runs = _groups(words.hashes, size), _groups(words.hashes, min_words)
     # The last of equal smallest hashes is the anchor: low bits count down with the position.
     low = np.uint64(0xFFFFFFFF)
     ranked = (groups | low) - np.arange(len(groups), dtype=np.uint64)
-    least = _least(ranked, min_words - size + 1)
+    least = _least(ranked, min_words - size + 1)[whole]
     place = (low - (least & low)).astype(np.int64)
-    first = np.flatnonzero(np.diff(place, prepend=-1))
-    last = np.append(first[1:], len(runs)) - 1
-    if inside is not None:
-        first = last = np.flatnonzero(np.repeat(np.isin(first, inside), last - first + 1))
-    stop = last + min_words
+    first, last = np.flatnonzero(np.diff(place, prepend=-1)), np.flatnonzero(np.diff(place, append=-1))
+    text_word = np.searchsorted(text, np.arange(len(texts) + 1))  # each text's first word
+    if insides is not None:
+        of = np.repeat(np.arange(len(texts)), list(map(len, insides)))
+        inside = text_word[of] + np.concatenate(insides).astype(np.int64)
+        inside = inside[inside < text_word[of + 1]]  # rows that share an id may differ in length
+        first = last = np.flatnonzero(np.repeat(np.isin(whole[first], inside), last - first + 1))
+    anchor, first, last = groups[place[first]], whole[first], whole[last]
+    stop, text = last + min_words, text[first]
     digest = mix(runs[first] * np.uint64(BASE) + runs[last])
-    return [first, stop, starts[first], ends[stop - 1],
-            groups[place[first]].view(np.int64), digest.view(np.int64)]
+    return [ids[text], first - text_word[text], stop - text_word[text], words.start(first), words.end(stop - 1),
+            anchor.view(np.int64), digest.view(np.int64)]
 
 
 def _stretches(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out, rows = [], 0
-            insides = batch["inside"].to_pylist() if "inside" in batch.schema.names else [None] * len(batch)
-            for ident, text, inside in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), insides, strict=True):
-                columns = stretches(text, min_words, inside)
-                out.append([np.full(len(columns[0]), ident, np.int64), *columns])
-                rows += len(columns[0])
-                if rows > 50_000:
-                    yield _record(out)
-                    out, rows = [], 0
-            if out:
-                yield _record(out)
+            for start, end in portions(pc.binary_length(batch["text"]).to_numpy(), TEXT_BYTES):
+                part = batch.slice(start, end - start)
+                insides = part["inside"].to_pylist() if "inside" in part.schema.names else None
+                columns = stretches(part["id"].to_numpy(), part["text"], min_words, insides)
+                yield pa.record_batch([pa.array(c).cast(k) for c, k in zip(columns, KINDS, strict=True)], names=NAMES)
     return run
 
 
-def _record(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
-    columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
-    return pa.record_batch([pa.array(c).cast(k) for c, k in zip(columns, KINDS, strict=True)], names=NAMES)
-
-
 def _settled(df: DataFrame, job: str) -> DataFrame:
     """``staged``, with the shuffle files that led there deleted once the table is written."""
     conf = df.sparkSession.conf

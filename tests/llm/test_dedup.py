@@ -7,8 +7,10 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from rillet.llm import passage_dedup
 from rillet.llm.components import components
 from rillet.llm.exact_dedup import RadixTrie, drop_exact_duplicates, exact_duplicates
 from rillet.llm.line_dedup import drop_repeated_lines
@@ -137,6 +139,30 @@ def test_units_cover_the_text():
     assert "".join(text[a:b] for a, b, _ in units(text)) == text
 
 
+def test_distinct_words_of_many_texts_are_searched_once(monkeypatch):
+    """Also with odd blanks, joined words, marks and empty texts, every word has the place that its own text gives it."""
+    texts = ["", " ", "a", " a  b ", "well-known_word, \n\t next ", "A ,b", "É\u3000é\u2003 .", "..", "a" * 50, *["la la, la"] * 90]
+    searched, split = [], passage_dedup._split
+    monkeypatch.setattr(passage_dedup, "_split", lambda text: searched.append(text) or split(text))
+    words = passage_dedup._Words(pa.array(texts))
+    assert sum(map(len, searched)) < 150
+    monkeypatch.undo()
+    every = np.arange(len(words.hashes))
+    want = [(n, start, end, word.lower()) for n, text in enumerate(texts) for start, end, word in units(text)]
+    assert list(zip(words.text, words.start(every), words.end(every), strict=True)) == [w[:3] for w in want]
+    assert len(set(zip(words.hashes, (w[3] for w in want)))) == len(set(words.hashes)) == len({w[3] for w in want})
+
+
+@pytest.mark.parametrize("insides", [None, [[0, 40], [0, 40], [3]]])
+def test_texts_searched_together_give_what_each_gives_alone(insides):
+    """Texts of one id may differ in length, so a place may lie beyond the shorter one."""
+    ids, texts = np.array([5, 5, 6]), pa.array([prose(20, 30), prose(21, 90), prose(22, 9)])
+    together = passage_dedup.stretches(ids, texts, 4, insides)
+    alone = [passage_dedup.stretches(ids[n:n + 1], texts[n:n + 1], 4, insides and insides[n:n + 1]) for n in range(3)]
+    assert [column.tolist() for column in together] == [np.concatenate(columns).tolist() for columns in zip(*alone)]
+    assert not len(passage_dedup.stretches(ids, texts, 95, insides)[0])
+
+
 def test_repeated_passages(spark):
     passage = prose(7, 70)
     rows = [*odd_texts(), (30, f"{prose(8, 40)} {passage} {prose(9, 40)}"), (31, f"{prose(10, 40)} {passage.lower()}"),
