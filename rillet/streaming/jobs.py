@@ -11,6 +11,7 @@ or lose a row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -338,13 +339,18 @@ def keep_sessions(stream: DataFrame, table: sinks.CurrentTable, checkpoint: str,
     become sessions per key and hour first, so that a busy key is spread over
     many tasks and only its sessions meet in one.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, finish: Callable[[DataFrame], None]) -> None:
         time = F.col("timestamp")
+        batch = batch.select("topic", "partition", "offset", "key", "timestamp").persist()  # read once for both uses
         moments = (batch.where(F.col("key").isNotNull()).groupBy("key", time.alias("session_start"))
                         .agg(F.count(F.lit(1)).alias("records")).withColumn("session_end", F.col("session_start"))
                         .withColumn("_day", F.to_date("session_start")).withColumn("_hour", F.hour("session_start")))
         per_hour = joined_sessions(moments, "key", "_day", "_hour", pause=pause).drop("_day", "_hour")
-        table.merge(per_hour, ["key"], batch_id, lambda rows: joined_sessions(rows, "key", pause=pause))
+        try:
+            table.merge(per_hour, ["key"], batch_id, lambda rows: joined_sessions(rows, "key", pause=pause))
+            finish(batch)
+        finally:
+            batch.unpersist()
 
     handle = once_per_record(handle, f"{checkpoint}/seen_offsets")
     return sinks.start(stream.writeStream.foreachBatch(handle), checkpoint, interval)

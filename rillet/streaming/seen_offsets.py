@@ -44,13 +44,19 @@ def joined_ranges(ranges: DataFrame, *keys: str) -> DataFrame:
                   .drop("_range"))
 
 
-def once_per_record(handle: Callable[[DataFrame, int], None], folder: str) -> Callable[[DataFrame, int], None]:
-    """Give ``handle`` only records not seen in earlier batches; a replayed batch is judged as at first."""
+def once_per_record(handle: Callable[[DataFrame, int, Callable[[DataFrame], None]], None],
+                    folder: str) -> Callable[[DataFrame, int], None]:
+    """Give ``handle`` only records not seen in earlier batches; a replayed batch is judged as at first.
+
+    Once its outputs are written, ``handle`` passes these records, cached if it
+    can, to the function that it gets as its third argument, which notes their offsets.
+    """
     table = CurrentTable(folder, RANGES)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        seen = table.before(batch.sparkSession, batch_id)
-        handle(unseen(batch, seen), batch_id)
-        table.merge(offset_ranges(batch), ["topic", "partition"], batch_id,
-                    lambda ranges: joined_ranges(ranges, "topic", "partition"))
+        def note(records: DataFrame) -> None:
+            table.merge(offset_ranges(records), ["topic", "partition"], batch_id,
+                        lambda ranges: joined_ranges(ranges, "topic", "partition"))
+
+        handle(unseen(batch, table.before(batch.sparkSession, batch_id)), batch_id, note)
     return run

@@ -115,18 +115,22 @@ def fan_out(outputs: Sequence[tuple[BatchFolder, Callable[[DataFrame], DataFrame
 
     ``prepare`` runs once per batch and its result is cached while each
     output's projection is written, so the source is read once per batch.
-    The sources' limit per trigger bounds what is cached.
+    The sources' limit per trigger bounds what is cached.  The function's
+    ``finish`` gets the same cached rows after the last output.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, finish: Callable[[DataFrame], None] | None = None) -> None:
         ready = prepare(batch) if prepare else batch
-        if len(outputs) > 1:
+        shared = len(outputs) > 1 or finish
+        if shared:
             ready = ready.persist()
         try:
             for folder, project in outputs:
                 folder.write(project(ready), batch_id)
+            if finish:
+                finish(ready)
         finally:
-            if len(outputs) > 1:
+            if shared:
                 ready.unpersist()
 
     return handle

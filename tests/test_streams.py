@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rillet.plans.inputs import table_stream
 from rillet.sources import files, topics
 from rillet.streaming import jobs, sinks
-from rillet.streaming.seen_offsets import RANGES, joined_ranges, offset_ranges, unseen
+from rillet.streaming.seen_offsets import RANGES, joined_ranges, offset_ranges, once_per_record, unseen
 from rillet.streaming.topk_state import current_lists
 from rillet.workspace import run_dir
 
@@ -86,6 +86,31 @@ def test_seen_offsets_stay_ranges(spark):
     assert sorted(tuple(r)[1:] for r in with_offsets(seen, batch).collect()) == [(0, 0, 6), (0, 8, 9), (0, 12, 12), (1, 0, 0)]
 
 
+def test_each_record_is_read_once_and_passed_on_once(spark, tmp_path):
+    """Over batches of made-up records with copies in and across batches, and a NULL value."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(offset):
+        read.add(1)
+        return offset
+
+    def batch(*offsets):
+        rows = spark.createDataFrame([("t", 0, n, None if n == 3 else f"v{n}") for n in offsets],
+                                     "topic STRING, partition INT, offset BIGINT, value STRING")
+        return rows.withColumn("offset", F.udf(counted, "long").asNondeterministic()("offset"))
+
+    out = sinks.BatchFolder(f"{tmp_path}/out")
+    handle = once_per_record(sinks.fan_out([(out, lambda b: b.select("offset", "value"))]), f"{tmp_path}/seen")
+    for batch_id, offsets in enumerate([(1, 2, 2, 3), (2, 3, 4), (1, 2), (9, 4)]):
+        handle(batch(*offsets), batch_id)
+    handle(batch(9, 4), 3)  # the last batch again, as after a stop
+    assert read.value == 4 + 3 + 2 + 2 + 2
+    found = out.read(spark, "offset BIGINT, value STRING").select("offset", "value").collect()
+    assert sorted(map(tuple, found)) == [(1, "v1"), (2, "v2"), (3, None), (4, "v4"), (9, "v9")]
+    seen = sinks.CurrentTable(f"{tmp_path}/seen", RANGES).read(spark).select("first", "last").collect()
+    assert sorted(map(tuple, seen)) == [(1, 4), (9, 9)]
+
+
 def test_seen_offsets_join_across_blocks(spark):
     seen = spark.createDataFrame([("t", 0, 3, 11), ("t", 0, 30, 30)], RANGES)
     batch = spark.createDataFrame([("t", 0, n) for n in [*range(12, 29), 31, 40, 41]], "topic STRING, partition INT, offset BIGINT")
